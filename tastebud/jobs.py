@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastebud.plans import affinity, products, users
-from tastebud.sources.tables import read_feed, read_reviews, table_path
+from tastebud.plans import affinity, products, quality, synth, users
+from tastebud.sources import delivered
+from tastebud.sources.tables import read_feed, read_lines, read_reviews, table_path
 
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,3 +158,53 @@ def affinity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.similar_users_approx(_reviews(spark, folder))
+
+
+# Data quality, cleaning and scale-up.
+def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedupe_reviews(_reviews(spark, folder))
+
+
+def review_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_id_conflicts(_reviews(spark, folder))
+
+
+def variant_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.variant_duplicate_reviews(_reviews(spark, folder))
+
+
+def review_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.review_quality_summary(_reviews(spark, folder))
+
+
+def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.clean_reviews(_reviews(spark, folder))
+
+
+def scale_up_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return synth.scale_up_reviews(_reviews(spark, folder), factor=5, seed=42)
+
+
+# Delivered CSV files, as a table of lines.
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_lines(spark, table_path(folder, "review_lines"))
+
+
+def ingest_review_csv(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered.ingest_review_csv(_lines(spark, folder))
+
+
+def review_csv_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered.review_csv_fields(_lines(spark, folder))
+
+
+def review_lines_no_header(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered.review_lines_no_header(_lines(spark, folder))
+
+
+def valid_review_records(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered.valid_review_records(_lines(spark, folder))
+
+
+def quarantine_review_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return delivered.quarantine_review_rejects(_lines(spark, folder))
