@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastebud.plans import affinity, products, quality, synth, users
+from tastebud.plans import affinity, approx, products, quality, synth, users
 from tastebud.sources import delivered
+from tastebud.session import run_folder
 from tastebud.sources.tables import read_feed, read_lines, read_reviews, table_path
+from tastebud.streaming import feed
 
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,3 +210,71 @@ def valid_review_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_review_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.quarantine_review_rejects(_lines(spark, folder))
+
+
+# Approximate statistics.
+def approx_reviewers_per_product_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_reviewers_per_product_year(_reviews(spark, folder))
+
+
+def approx_users_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_users_per_year(_reviews(spark, folder))
+
+
+def approx_top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_products_per_year(_reviews(spark, folder))
+
+
+def approx_appreciation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_appreciation_quantiles(_reviews(spark, folder))
+
+
+# The live feed, replayed as a stream until every delivered row is processed.
+def _feed_job(spark: SparkSession, folder: str, job: str, start, read) -> DataFrame:
+    run = run_folder(spark, job)
+    stream = feed.feed_stream(spark, table_path(folder, "review_stream"))
+    query = start(stream, f"{run}/out", f"{run}/checkpoint")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"{job} failed: {query.exception()}")
+    return read(spark, f"{run}/out")
+
+
+def stream_ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_ingest_reviews", feed.start_landing,
+                     feed.read_landing)
+
+
+def stream_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_latest_reviews", feed.start_latest,
+                     feed.read_latest)
+
+
+def stream_product_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_product_year_counts",
+                     feed.start_product_year_counts, feed.read_product_year_counts)
+
+
+def stream_user_appreciation(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_user_appreciation",
+                     feed.start_user_appreciation, feed.read_user_appreciation)
+
+
+def stream_daily_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_daily_review_counts",
+                     feed.start_daily_review_counts, feed.read_daily_review_counts)
+
+
+def stream_top_product_words(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_top_product_words",
+                     feed.start_top_product_words, feed.read_top_product_words)
+
+
+def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_quarantine", feed.start_quarantine,
+                     feed.read_quarantine)
+
+
+def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_trending_products",
+                     feed.start_trending_products, feed.read_trending_products)

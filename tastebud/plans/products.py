@@ -220,11 +220,13 @@ def _sql_tokens(tokenizer: str) -> str:
     return f"list_filter({split}, lambda x: x <> '')"
 
 
-def _top_product_words_sql(tokenizer: str, require_tokens: bool = False) -> str:
+def top_product_words_sql(tokenizer: str = "spaced", require_tokens: bool = False,
+                          source: str = "food_reviews") -> str:
+    """The yearly top products and words as DuckDB SQL over table ``source``."""
     keep = f" AND len({_sql_tokens(tokenizer)}) > 0" if require_tokens else ""
     return f"""
 WITH dated AS (
-  SELECT {_SQL_YEAR} AS year, product_id, text FROM food_reviews
+  SELECT {_SQL_YEAR} AS year, product_id, text FROM {source}
   WHERE unix_time IS NOT NULL AND product_id IS NOT NULL{keep}
 ), counts AS (
   SELECT year, product_id, count(*) AS review_count FROM dated GROUP BY year, product_id
@@ -250,10 +252,10 @@ FROM top t JOIN ranked r ON t.year = r.year AND t.product_id = r.product_id
 """
 
 
-TOP_PRODUCT_WORDS_SQL = _top_product_words_sql("spaced")
-TOP_PRODUCT_WORDS_STRIPPED_SQL = _top_product_words_sql("stripped")
-TOP_PRODUCT_WORDS_RAW_SQL = _top_product_words_sql("raw")
-TOP_PRODUCT_WORDS_NONEMPTY_SQL = _top_product_words_sql("spaced", require_tokens=True)
+TOP_PRODUCT_WORDS_SQL = top_product_words_sql("spaced")
+TOP_PRODUCT_WORDS_STRIPPED_SQL = top_product_words_sql("stripped")
+TOP_PRODUCT_WORDS_RAW_SQL = top_product_words_sql("raw")
+TOP_PRODUCT_WORDS_NONEMPTY_SQL = top_product_words_sql("spaced", require_tokens=True)
 
 PRODUCT_YEAR_REVIEW_COUNTS_SQL = f"""
 SELECT {_SQL_YEAR} AS year, product_id, count(*) AS review_count FROM food_reviews
