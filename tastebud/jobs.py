@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastebud.plans import affinity, approx, products, quality, synth, users
+from tastebud.plans import affinity, approx, learn, products, quality, synth, users
 from tastebud.sources import delivered
 from tastebud.session import run_folder
 from tastebud.sources.tables import read_feed, read_lines, read_reviews, table_path
@@ -278,3 +278,13 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
     return _feed_job(spark, folder, "stream_trending_products",
                      feed.start_trending_products, feed.read_trending_products)
+
+
+# Learned jobs.
+def liked_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    model_path = f"{run_folder(spark, 'liked_review_classifier')}/model"
+    return learn.liked_review_classifier(_reviews(spark, folder), model_path=model_path)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learn.product_recommendations(_reviews(spark, folder))
