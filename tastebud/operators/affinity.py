@@ -60,7 +60,7 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
-                rounds: int = 2) -> DataFrame:
+                rounds: int = 1) -> DataFrame:
     """Drop likes that cannot be part of a shared set of ``min_common`` products.
 
     A shared product needs ``min_likers`` likers and a sharing user needs
@@ -68,7 +68,6 @@ def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
     aggregations joined back as semi joins, never windows, so no product's or
     user's rows are gathered into one task.
     """
-    liked = materialize(liked)
     for _ in range(rounds):
         shared = _count_by(liked, "product_id", "n").where(F.col("n") >= min_likers)
         liked = liked.join(shared.select("product_id"), "product_id", "left_semi")
@@ -109,7 +108,7 @@ def shared_products(pairs: DataFrame, liked: DataFrame, min_common: int = 3) ->
 def affine_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
     """Every user pair sharing at least ``min_common`` liked products."""
     pruned = prune_likes(liked, min_common)
-    return materialize(shared_products(candidate_pairs(pruned, min_common), pruned, min_common))
+    return shared_products(candidate_pairs(pruned, min_common), pruned, min_common)
 
 
 def pair_members(pairs: DataFrame) -> DataFrame:

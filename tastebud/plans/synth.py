@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tastebud.schema import REVIEW_COLUMNS
 
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 FALLBACK_TEXT = "I like it"
 _WORDLIKE = r"\A[\p{L}\p{N}]+\z"
 
@@ -38,11 +37,20 @@ def _between(d: Column, lo: Column | int, hi: Column | int) -> Column:
 
 
 def _random_id(seed: int, copy_no: Column, row_key: Column, field: str,
-               prefix: str, length: int) -> Column:
-    chars = [F.substring(F.lit(ALPHABET),
-                         (F.pmod(draw(seed, copy_no, row_key, f"{field}{i}"), 36) + 1).cast("int"), 1)
-             for i in range(length)]
-    return F.concat(F.lit(prefix), *chars)
+               length: int) -> Column:
+    """``length`` characters from A-Z0-9: one 128-bit draw, read as two 64-bit
+    numbers written in base 36 (up to 12 digits from each)."""
+    if length > 24:
+        raise ValueError("ids longer than 24 characters need more draws")
+    key = F.concat_ws(":", F.lit(str(seed)), copy_no.cast("string"), row_key, F.lit(field))
+    digest = F.md5(key)
+    left, right = (length + 1) // 2, length // 2
+    parts = []
+    for offset, width in ((1, left), (17, right)):
+        if width:
+            base36 = F.conv(F.substring(digest, offset, 16), 16, 36)
+            parts.append(F.substring(F.lpad(base36, 13, "0"), 14 - width, width))
+    return F.concat(*parts)
 
 
 def _text_after(seed: int, text: Column, upto: Column, row_key: Column) -> Column:
@@ -63,15 +71,16 @@ def scale_up_reviews(reviews: DataFrame, factor: int = 5, seed: int = 42,
     """The input plus ``factor - 1`` perturbed copies, with ``copy_no`` 0..factor-1."""
     if factor < 1:
         raise ValueError("factor must be at least 1")
-    row_key = F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
+    row_key = F.concat_ws("-", F.xxhash64(*REVIEW_COLUMNS).cast("string"),
+                          F.hash(*REVIEW_COLUMNS).cast("string"))
     copies = reviews.select(*REVIEW_COLUMNS, row_key.alias("row_key"),
                             F.explode(F.sequence(F.lit(0), F.lit(factor - 1))).alias("copy_no"))
     c, k = F.col("copy_no"), F.col("row_key")
     original = c == 0
     den = _between(draw(seed, c, k, "den"), 0, 100)
     out = {
-        "product_id": _random_id(seed, c, k, "product", "", product_length),
-        "user_id": _random_id(seed, c, k, "user", "", user_length),
+        "product_id": _random_id(seed, c, k, "product", product_length),
+        "user_id": _random_id(seed, c, k, "user", user_length),
         "helpful_den": den,
         "helpful_num": _between(draw(seed, c, k, "num"), 0, den),
         "score": _between(draw(seed, c, k, "score"), 1, 5),
