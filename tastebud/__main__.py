@@ -4,7 +4,8 @@
     spark-submit -m tastebud user-appreciation --input reviews.csv --output out/
 
 ``--input`` is the review export as Parquet, or as CSV files with the ten
-declared columns (``--csv``). The result replaces whatever ``--output`` held.
+declared columns (``--csv``); for ``ingest-csv`` it is a folder of delivered
+CSV files. The result replaces whatever ``--output`` held.
 """
 
 from __future__ import annotations
@@ -60,9 +61,20 @@ COMMANDS = {
 }
 
 
+def ingest_csv(spark: SparkSession, folder: str, output: str) -> None:
+    """Typed reviews and rejected records from a folder of delivered CSV files,
+    written as two Parquet tables beside each other (replacing earlier ones)."""
+    from tastebud.sources import delivered
+
+    checked = delivered.checked_records(files.read_delivered_lines(spark, folder))
+    checked.select(*delivered.REVIEW_OUTPUT).write.mode("overwrite").parquet(f"{output}/reviews")
+    (checked.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "record")
+        .write.mode("overwrite").parquet(f"{output}/rejects"))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tastebud", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(COMMANDS))
+    parser.add_argument("job", choices=sorted([*COMMANDS, "ingest-csv"]))
     parser.add_argument("--input", required=True, help="review export (Parquet or CSV)")
     parser.add_argument("--output", help="output folder (replaced); for clean-reviews, "
                         "defaults to the input name with a _cleaned suffix")
@@ -74,6 +86,9 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--output is required")
         output = writers.default_output_name(args.input)
     spark = build_session(f"tastebud-{args.job}")
+    if args.job == "ingest-csv":
+        ingest_csv(spark, args.input, output)
+        return 0
     job, sink = COMMANDS[args.job]
     sink(job(_read(spark, args.input, args.csv)), output)
     return 0
