@@ -91,6 +91,14 @@ def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return products.review_tokens(_reviews(spark, folder))
 
 
+def top_reviewers_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return products.top_reviewers_per_year(_reviews(spark, folder))
+
+
+def product_score_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_score_summary(_reviews(spark, folder))
+
+
 # User appreciation.
 def user_appreciation(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_appreciation(_reviews(spark, folder))

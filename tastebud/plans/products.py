@@ -190,6 +190,27 @@ def score_distribution_per_year(reviews: DataFrame) -> DataFrame:
             .groupBy("year", "score").agg(F.count(F.lit(1)).alias("reviews")))
 
 
+
+def top_reviewers_per_year(reviews: DataFrame, n_users: int = 10) -> DataFrame:
+    """The ``n_users`` users who wrote the most reviews each year, ranked 1..n
+    (ties by user id); repeats count."""
+    counts = (reviews.where(F.col("unix_time").isNotNull() & F.col("user_id").isNotNull())
+              .groupBy(epoch_year("unix_time").alias("year"), "user_id")
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    ranked = top_n_per_group(counts, ["year"], [F.desc("reviews"), F.asc("user_id")],
+                             n_users, "reviewer_rank")
+    return ranked.select("year", F.col("reviewer_rank").cast("int"), "user_id", "reviews")
+
+
+def product_score_summary(reviews: DataFrame, min_score: int = 4) -> DataFrame:
+    """Per (year, product): reviews, reviews with a score, their mean score and
+    how many liked the product (score of ``min_score`` or more)."""
+    return (dated_reviews(reviews).groupBy(*KEYS)
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("score").alias("scored"),
+                 F.avg("score").alias("mean_score"),
+                 F.count_if(F.col("score") >= min_score).alias("liked")))
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the jobs above
 # return; the test suite runs it beside the Spark jobs. DuckDB's lower() maps
 # only single characters, so the full mappings Spark applies (dotted capital I
@@ -343,3 +364,18 @@ def review_text_cleaned(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", "product_id",
                           spaced_text("text").alias("text_spaced"),
                           stripped_text("text").alias("text_stripped"))
+
+TOP_REVIEWERS_PER_YEAR_SQL = f"""
+SELECT year, CAST(reviewer_rank AS INTEGER) AS reviewer_rank, user_id, reviews FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY reviews DESC, user_id)
+    AS reviewer_rank
+  FROM (SELECT {_SQL_YEAR} AS year, user_id, count(*) AS reviews FROM food_reviews
+        WHERE unix_time IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL))
+WHERE reviewer_rank <= 10
+"""
+
+PRODUCT_SCORE_SUMMARY_SQL = f"""
+SELECT {_SQL_YEAR} AS year, product_id, count(*) AS reviews, count(score) AS scored,
+       avg(score) AS mean_score, count(*) FILTER (WHERE score >= 4) AS liked
+FROM food_reviews WHERE unix_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+"""
