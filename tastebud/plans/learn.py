@@ -26,7 +26,8 @@ def _labelled(reviews: DataFrame, min_score: int = 4) -> DataFrame:
                     (F.col("score") >= min_score).cast("double").alias("label")))
 
 
-def text_pipeline(num_features: int = 1 << 18, reg_param: float = 0.02) -> Pipeline:
+def text_pipeline(num_features: int = 1 << 18, reg_param: float = 0.1,
+                  max_iter: int = 30) -> Pipeline:
     """Clean text, words and word pairs hashed to ``num_features``, TF-IDF,
     logistic regression."""
     clean = SQLTransformer(statement=(
@@ -38,7 +39,7 @@ def text_pipeline(num_features: int = 1 << 18, reg_param: float = 0.02) -> Pipel
     joined = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=reg_param, elasticNetParam=0.0)
     return Pipeline(stages=[clean, words, pairs, joined, tf, idf, lr])
 
