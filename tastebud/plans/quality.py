@@ -52,23 +52,28 @@ def variant_duplicate_reviews(reviews: DataFrame) -> DataFrame:
 def review_quality_summary(reviews: DataFrame) -> DataFrame:
     """Data-quality counts as (metric, value) rows.
 
-    Column-level counts come from one aggregation over the scan; repeated rows
-    and shared ids each need one more aggregation over whole rows or ids.
+    The export is scanned once and reduced to its distinct rows with their
+    number of copies (one shuffle of whole rows, which counting repeats needs
+    anyway). Every per-row metric is then a copy-weighted sum over distinct
+    rows, and shared ids one more aggregation over (review_id, copies).
     """
-    row_counts = [F.count(F.lit(1)).alias("rows")]
-    row_counts += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in REVIEW_COLUMNS]
-    row_counts += [
-        F.count_if(~valid_votes()).alias("invalid_helpfulness"),
-        F.count_if(F.col("score").isNotNull() & ~F.col("score").between(1, 5))
+    versions = reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+    def weighted(cond):
+        return F.sum(F.when(cond, F.col("copies")).otherwise(0))
+
+    metrics = [F.sum("copies").alias("rows")]
+    metrics += [weighted(F.col(c).isNull()).alias(f"null_{c}") for c in REVIEW_COLUMNS]
+    metrics += [
+        weighted(~valid_votes()).alias("invalid_helpfulness"),
+        weighted(F.col("score").isNotNull() & ~F.col("score").between(1, 5))
         .alias("score_out_of_range"),
-        F.count_if(F.col("text").isNotNull() & (trim_space("text") == "")).alias("empty_text"),
+        weighted(F.col("text").isNotNull() & (trim_space("text") == "")).alias("empty_text"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
     ]
-    repeated = (reviews.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-                .agg(F.sum(F.col("copies") - 1).alias("repeated_rows")))
-    shared = (reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
+    shared = (versions.groupBy("review_id").agg(F.sum("copies").alias("n"))
               .agg(F.count_if(F.col("n") > 1).alias("shared_ids")))
-    parts = [reviews.agg(*row_counts), repeated, shared]
-    return _stack(parts[0]).unionByName(_stack(parts[1])).unionByName(_stack(parts[2]))
+    return _stack(versions.agg(*metrics)).unionByName(_stack(shared))
 
 
 def _stack(one_row: DataFrame) -> DataFrame:
