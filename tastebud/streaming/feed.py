@@ -315,14 +315,36 @@ _FIRSTS = T.StructType([T.StructField("review_id", T.LongType()),
                         T.StructField("arrived_at", T.TimestampType())])
 
 
-def start_trending_products(feed: DataFrame, out: str, checkpoint: str,
+def start_trending_products(feed: DataFrame, out: str, checkpoint: str, n: int = 3,
                             available_now: bool = True) -> StreamingQuery:
-    """Log each batch's earliest arrival per review id."""
+    """Log each batch's earliest arrival per review id, and emit the top
+    products of every hour the feed has moved past since the previous batch.
+
+    The feed arrives in order, so an hour whose end lies before the latest
+    arrival can no longer change; each such hour is written once, to
+    ``out/emitted``, by the batch that closes it.
+    """
+    spark = feed.sparkSession
+    firsts_log, emitted = f"{out}/firsts", f"{out}/emitted"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.where(F.col("product_id").isNotNull()).groupBy("review_id")
                   .agg(F.min_by("product_id", "arrived_at").alias("product_id"),
                        F.min("arrived_at").alias("arrived_at")))
-        write_batch(firsts, out, batch_id)
+        write_batch(firsts, firsts_log, batch_id)
+        log = read_log(spark, firsts_log, _FIRSTS).where(F.col("batch_id") <= batch_id)
+        bounds = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("arrived_at")))
+                         .alias("before"), F.max("arrived_at").alias("now")).first()
+        if bounds.now is None:
+            return
+        end = hour_start("arrived_at") + F.expr("INTERVAL 1 HOUR")
+        closing = end <= F.lit(bounds.now)
+        if bounds.before is not None:
+            closing = closing & (end > F.lit(bounds.before))
+        earliest = (log.groupBy("review_id")
+                    .agg(F.min_by("product_id", "arrived_at").alias("product_id"),
+                         F.min("arrived_at").alias("arrived_at")))
+        write_batch(trending(earliest.where(closing), n), emitted, batch_id)
 
     return _start(feed, handle, checkpoint, available_now)
 
@@ -332,28 +354,36 @@ def hour_start(ts: str) -> F.Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
 
 
-def read_trending_products(spark: SparkSession, out: str, n: int = 3,
-                           closed_only: bool = False) -> DataFrame:
-    """Per arrival hour, the ``n`` products with most first arrivals.
-
-    With ``closed_only`` only hours the feed has moved past are reported; they
-    can no longer change because the feed arrives in order.
-    """
-    log = read_log(spark, out, _FIRSTS)
-    firsts = (log.groupBy("review_id")
-              .agg(F.min_by("product_id", "arrived_at").alias("product_id"),
-                   F.min("arrived_at").alias("arrived_at")))
+def trending(firsts: DataFrame, n: int = 3) -> DataFrame:
+    """Per arrival hour, the ``n`` products with most first arrivals."""
     counts = (firsts.groupBy(hour_start("arrived_at").alias("hour_start"), "product_id")
               .agg(F.count(F.lit(1)).alias("reviews")))
-    if closed_only:
-        latest = log.agg(F.max("arrived_at")).first()[0]
-        counts = counts.where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(latest))
     ranked = top_n_per_group(counts, ["hour_start"], [F.desc("reviews"), F.asc("product_id")],
                              n, "product_rank")
     return ranked.select("hour_start", F.col("product_rank").cast("int"), "product_id",
                          "reviews")
 
 
+_TRENDING = T.StructType([T.StructField("hour_start", T.TimestampType()),
+                          T.StructField("product_rank", T.IntegerType()),
+                          T.StructField("product_id", T.StringType()),
+                          T.StructField("reviews", T.LongType())])
+
+
+def read_trending_products(spark: SparkSession, out: str, n: int = 3) -> DataFrame:
+    """Every hour with arrivals so far, the still-open last hour included."""
+    log = read_log(spark, f"{out}/firsts", _FIRSTS)
+    firsts = (log.groupBy("review_id")
+              .agg(F.min_by("product_id", "arrived_at").alias("product_id"),
+                   F.min("arrived_at").alias("arrived_at")))
+    return trending(firsts, n)
+
+
+def read_trending_emitted(spark: SparkSession, out: str) -> DataFrame:
+    """The closed hours, as the stream emitted them."""
+    return read_log(spark, f"{out}/emitted", _TRENDING).drop("batch_id")
+
+
 # Reference SQL (DuckDB dialect, tables as views): what each job's table holds
 # once the whole feed has been processed, stated over the feed as a table.
 _SQL_LATEST = """

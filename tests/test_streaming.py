@@ -69,7 +69,8 @@ def test_restart_resumes_without_loss_or_double_counting(spark, feed_files, name
         query = start(feed.feed_stream(spark, landing, max_files_per_trigger=1), out, checkpoint)
         query.awaitTermination()
         assert query.exception() is None
-    batches = {int(d.split("=")[1]) for root in (out, os.path.join(out, "versions"))
+    batches = {int(d.split("=")[1])
+               for root in (out, os.path.join(out, "versions"), os.path.join(out, "firsts"))
                if os.path.isdir(root) for d in os.listdir(root) if d.startswith("batch_id=")}
     assert len(batches) >= N_FILES
     assert_same(read(spark, out), duck(os.path.dirname(source)), sql)
@@ -111,3 +112,20 @@ def test_daily_counts_stay_within_the_late_row_bounds(spark, feed_files):
             continue
         assert low <= got[day] <= high, (day, low, got[day], high)
     assert set(got) <= set(everything)
+
+
+def test_trending_hours_are_emitted_once_when_closed(spark, feed_files):
+    source, _, slices = feed_files
+    landing = tempfile.mkdtemp(prefix="landing-trend-")
+    work = tempfile.mkdtemp(prefix="job-trend-")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for upto in (2, N_FILES):
+        deliver(landing, slices, upto)
+        q = feed.start_trending_products(feed.feed_stream(spark, landing, 1), out, checkpoint)
+        q.awaitTermination()
+    emitted = feed.read_trending_emitted(spark, out)
+    full = feed.read_trending_products(spark, out)
+    last_hour = full.agg({"hour_start": "max"}).first()[0]
+    assert emitted.where(emitted.hour_start == last_hour).count() == 0
+    expected = full.where(full.hour_start < last_hour)
+    assert emitted.exceptAll(expected).count() == 0 and expected.exceptAll(emitted).count() == 0
