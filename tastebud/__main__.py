@@ -16,7 +16,6 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tastebud.plans import affinity, products, quality, synth, users
-from tastebud.schema import REVIEW_SCHEMA
 from tastebud.session import build_session
 from tastebud.sources import files, writers
 from tastebud.sources.tables import read_reviews
@@ -24,8 +23,7 @@ from tastebud.sources.tables import read_reviews
 
 def _read(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     if csv:
-        return (spark.read.schema(REVIEW_SCHEMA).options(**files.CSV_READ_OPTIONS)
-                .csv(path))
+        return files.read_csv_declared(spark, path)
     return read_reviews(spark, path)
 
 

@@ -61,3 +61,9 @@ def with_position(df: DataFrame, order_cols: Sequence[Column],
     columns = [c for c in df.columns]
     return (tagged.join(F.broadcast(offsets), part == F.col(_PART))
                   .select((F.col("__offset") + in_part + 1).alias(name), *columns))
+
+
+def shuffle_rows(df: DataFrame, seed: int, key_cols: Sequence[str]) -> DataFrame:
+    """Rows in a seeded random order that does not depend on partitioning:
+    sorted by a hash of the seed and each row's key columns."""
+    return df.orderBy(F.xxhash64(F.lit(seed), *key_cols), *key_cols)

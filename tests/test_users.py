@@ -60,3 +60,12 @@ def test_global_position_does_not_depend_on_partitioning(spark, parts):
     got = [(r.position, r.id) for r in ranked.orderBy("position").collect()]
     want = sorted(((-k, i) for k, i in df.collect()))
     assert got == [(n + 1, i) for n, (_, i) in enumerate(want)]
+
+
+def test_seeded_shuffle_ignores_partitioning(spark):
+    from tastebud.operators.ranking import shuffle_rows
+
+    df = spark.range(0, 500)
+    a = [r.id for r in shuffle_rows(df.repartition(1), 7, ["id"]).collect()]
+    b = [r.id for r in shuffle_rows(df.repartition(9), 7, ["id"]).collect()]
+    assert a == b and sorted(a) == list(range(500)) and a != sorted(a)
