@@ -15,7 +15,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastebud.functions.text import spaced_text
 from tastebud.operators.affinity import materialize
 from tastebud.operators.ranking import top_n_per_group, with_position
 

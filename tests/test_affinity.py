@@ -8,7 +8,6 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tastebud.plans import affinity
 from tastebud.schema import REVIEW_SCHEMA
