@@ -8,8 +8,8 @@ probability 1 - (1 - J^rows)^bands. Only candidates are verified exactly, so no
 step compares all pairs.
 
 Hash values come from Spark's xxhash64 with the function index mixed in, so
-signatures are reproducible and independent of partitioning. The per-user
-minimum is an ordinary partial aggregation.
+signatures are reproducible and independent of partitioning. The per-key
+minimums are ordinary partial aggregations.
 """
 
 from __future__ import annotations
@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 
 
 def minhash_bands(sets: DataFrame, key: str, item: str, bands: int, rows: int) -> DataFrame:
-    """(key, band, signature): one band signature per key and band."""
+    """(key, band, signature): one band signature per key and band.
+
+    All ``bands * rows`` minimums are computed in one grouped aggregation (one
+    ``min`` per hash function), which Spark combines on the map side, so each
+    task sends one row per key it saw rather than one row per hash function.
+    """
     n_hashes = bands * rows
-    hashed = sets.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_hashes - 1))).alias("h"),
-                         item)
-    mins = (hashed.groupBy(key, "h")
-                  .agg(F.min(F.xxhash64(F.col("h"), F.col(item))).alias("v")))
-    return (mins.groupBy(key, (F.col("h") / rows).cast("int").alias("band"))
-                .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("h", "v"))))
-                     .alias("signature")))
+    mins = sets.groupBy(key).agg(*[F.min(F.xxhash64(F.lit(h), F.col(item))).alias(f"m{h}")
+                                   for h in range(n_hashes)])
+    signatures = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)])
+                           for b in range(bands)])
+    return (mins.select(key, F.posexplode(signatures).alias("band", "signature"))
+                .select(key, F.col("band").cast("int"), "signature"))
 
 
 def lsh_candidates(signatures: DataFrame, key: str) -> DataFrame:

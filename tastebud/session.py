@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoint files of unreachable DataFrames are removed by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
