@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,8 @@ COMMANDS = {
     "top-product-words": (products.top_product_words, _delimited),
     "top-product-words-nested": (products.top_product_words_nested, _delimited),
     "user-appreciation": (users.user_appreciation, _ranked_text),
+    "appreciation-sums": (users.user_appreciation_sums,
+                          lambda df, out: df.write.mode("overwrite").parquet(out)),
     "appreciation-lines": (users.appreciation_text_lines,
                            lambda df, out: writers.write_text_lines(df, out)),
     "affinity-pairs": (affinity.affinity_pairs, _delimited),
@@ -70,13 +73,29 @@ def ingest_csv(spark: SparkSession, folder: str, output: str) -> None:
         .write.mode("overwrite").parquet(f"{output}/rejects"))
 
 
+def merge_feed(spark: SparkSession, feed_path: str, sums_path: str, output: str) -> None:
+    """Update stored per-user sums with the feed's current reviews; write the
+    new sums (``output/sums``) and the ranking (``output/appreciation``)."""
+    from tastebud.sources.tables import read_feed
+
+    merged = users.merge_feed_sums(spark.read.parquet(sums_path), read_feed(spark, feed_path))
+    merged.write.mode("overwrite").parquet(f"{output}/sums")
+    stored = spark.read.parquet(f"{output}/sums")
+    _ranked_text(users.rank_users(users.appreciation_from_sums(stored)), f"{output}/appreciation")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tastebud", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*COMMANDS, "ingest-csv"]))
+    parser.add_argument("job", choices=sorted([*COMMANDS, "ingest-csv", "merge-feed"]))
     parser.add_argument("--input", required=True, help="review export (Parquet or CSV)")
     parser.add_argument("--output", help="output folder (replaced); for clean-reviews, "
                         "defaults to the input name with a _cleaned suffix")
     parser.add_argument("--csv", action="store_true", help="the input is CSV with a header")
+    parser.add_argument("--tokenizer", choices=["spaced", "stripped", "raw"], default="spaced",
+                        help="text cleaning for the word jobs")
+    parser.add_argument("--require-tokens", action="store_true",
+                        help="word jobs: drop reviews whose text yields no token")
+    parser.add_argument("--sums", help="merge-feed: folder of stored per-user sums")
     args = parser.parse_args(argv)
     output = args.output
     if output is None:
@@ -87,7 +106,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "ingest-csv":
         ingest_csv(spark, args.input, output)
         return 0
+    if args.job == "merge-feed":
+        if not args.sums:
+            parser.error("--sums is required")
+        merge_feed(spark, args.input, args.sums, output)
+        return 0
     job, sink = COMMANDS[args.job]
+    if args.job.startswith("top-product-words"):
+        job = partial(job, tokenizer=args.tokenizer)
+        if args.require_tokens and args.job == "top-product-words":
+            job = partial(job, require_tokens=True)
     sink(job(_read(spark, args.input, args.csv)), output)
     return 0
 

@@ -101,21 +101,27 @@ def latest_versions(feed: DataFrame) -> DataFrame:
                 .select("review_id", *[F.col("r")[c].alias(c) for c in cols]))
 
 
+def merge_feed_sums(stored_sums: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored per-user (ratio_sum, valid_reviews) updated with the current
+    version of every review in ``feed``; only the feed is aggregated."""
+    current = latest_versions(feed).select("review_id", "user_id", "helpful_num",
+                                           "helpful_den")
+    delta = user_appreciation_sums(current)
+    return (stored_sums.select("user_id", "ratio_sum", "valid_reviews").unionByName(delta)
+            .groupBy("user_id")
+            .agg(F.sum("ratio_sum").alias("ratio_sum"),
+                 F.sum("valid_reviews").alias("valid_reviews")))
+
+
 def user_appreciation_merged(reviews: DataFrame, feed: DataFrame,
                              stored_sums: DataFrame | None = None) -> DataFrame:
     """Appreciation over the export plus the current version of each feed review.
 
     The export's per-user sums are the stored state (pass ``stored_sums`` to
-    reuse a saved table); the feed's current rows add their own sums, and the
-    two are merged by user before the division.
+    reuse a saved table instead of aggregating the export again).
     """
     base = stored_sums if stored_sums is not None else user_appreciation_sums(reviews)
-    current = latest_versions(feed).select(*reviews.columns)
-    delta = user_appreciation_sums(current)
-    merged = (base.unionByName(delta).groupBy("user_id")
-              .agg(F.sum("ratio_sum").alias("ratio_sum"),
-                   F.sum("valid_reviews").alias("valid_reviews")))
-    return rank_users(appreciation_from_sums(merged))
+    return rank_users(appreciation_from_sums(merge_feed_sums(base, feed)))
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the jobs above.

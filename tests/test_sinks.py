@@ -74,3 +74,28 @@ def test_command_line_writes_delimited_output(spark, sf0001, tmp_path):
     rows = spark.read.csv(out, schema="year int, product_rank int, product_id string, "
                           "review_count long, word_rank int, word string, word_count long")
     assert rows.count() > 0 and rows.where(F.col("word_rank") > 5).count() == 0
+
+
+def test_command_line_merges_the_feed_into_stored_sums(spark, sf001, tmp_path):
+    from tastebud.plans import users
+    from tastebud.sources.tables import read_feed, read_reviews
+
+    sums = str(tmp_path / "sums")
+    out = str(tmp_path / "merged")
+    reviews = os.path.join(sf001, "food_reviews.parquet")
+    feed_path = os.path.join(sf001, "review_stream.parquet")
+    assert main(["appreciation-sums", "--input", reviews, "--output", sums]) == 0
+    assert main(["merge-feed", "--input", feed_path, "--sums", sums, "--output", out]) == 0
+    got = spark.read.csv(f"{out}/appreciation", schema="user_id string, appreciation double")
+    want = users.user_appreciation_merged(read_reviews(spark, reviews),
+                                          read_feed(spark, feed_path))
+    g = {r.user_id: r.appreciation for r in got.collect()}
+    w = {r.user_id: r.appreciation for r in want.collect()}
+    assert g.keys() == w.keys() and all(abs(g[k] - w[k]) < 1e-12 for k in w)
+
+
+def test_command_line_tokenizer_variant(spark, sf0001, tmp_path):
+    out = str(tmp_path / "stripped")
+    assert main(["top-product-words", "--tokenizer", "stripped", "--input",
+                 os.path.join(sf0001, "food_reviews.parquet"), "--output", out]) == 0
+    assert spark.read.csv(out).count() > 0
