@@ -43,6 +43,10 @@ def _conf_value(spark: SparkSession, key: str) -> str | None:
         return None
 
 
+# Private folders of local sessions that have no shared folder configured.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream progress and job tables.
 
@@ -55,8 +59,8 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tastebud-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _LOCAL_ROOTS.setdefault(id(spark.sparkContext),
+                                       tempfile.mkdtemp(prefix="tastebud-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
