@@ -28,7 +28,7 @@ from tastebud.plans.products import top_product_words, top_product_words_sql
 from tastebud.plans.users import appreciation_from_sums, latest_versions, rank_users
 from tastebud.schema import FEED_SCHEMA, REVIEW_COLUMNS
 from tastebud.streaming.log import (
-    before_batch, latest_per_key, read_log, write_batch)
+    batch_path, before_batch, latest_per_key, read_log, write_batch)
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -78,6 +78,10 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 
 
 # Landing: one row per event, with its earliest arrival.
+_SPAN = T.StructType([T.StructField("first", T.TimestampType()),
+                      T.StructField("last", T.TimestampType())])
+
+
 def start_landing(feed: DataFrame, out: str, checkpoint: str, horizon_hours: int = 48,
                   available_now: bool = True) -> StreamingQuery:
     """Append each new event (rows equal in all ten review columns) once.
@@ -85,25 +89,36 @@ def start_landing(feed: DataFrame, out: str, checkpoint: str, horizon_hours: int
     Within a batch, copies collapse to their earliest arrival; copies landed by
     earlier batches are found by a null-safe anti join against the landed rows
     of the last ``horizon_hours`` before the batch, the window in which the feed
-    redelivers.
+    redelivers. A one-row-per-batch index of arrival spans (``out/_spans``)
+    tells which earlier batches can hold such rows, so only those are read.
     """
     spark = feed.sparkSession
+    events_log, spans_log = f"{out}/events", f"{out}/_spans"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = batch.groupBy(*REVIEW_COLUMNS).agg(F.min("arrived_at").alias("arrived_at"))
-        first = batch.agg(F.min("arrived_at")).first()[0]
-        landed = before_batch(read_log(spark, out, FEED_SCHEMA), batch_id)
+        span = batch.agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+        first = span.first()["first"]
+        new = events
         if first is not None:
-            landed = landed.where(F.col("arrived_at") >= F.lit(first)
-                                  - F.expr(f"INTERVAL {int(horizon_hours)} HOURS"))
-        same = [events[c].eqNullSafe(landed[c]) for c in REVIEW_COLUMNS]
-        write_batch(events.join(landed, same, "left_anti"), out, batch_id)
+            since = F.lit(first) - F.expr(f"INTERVAL {int(horizon_hours)} HOURS")
+            recent = [r.batch_id for r in before_batch(read_log(spark, spans_log, _SPAN),
+                                                       batch_id)
+                      .where(F.col("last") >= since).select("batch_id").collect()]
+            if recent:
+                landed = (spark.read.schema(FEED_SCHEMA)
+                          .parquet(*[batch_path(events_log, b) for b in recent])
+                          .where(F.col("arrived_at") >= since))
+                same = [events[c].eqNullSafe(landed[c]) for c in REVIEW_COLUMNS]
+                new = events.join(landed, same, "left_anti")
+        write_batch(new, events_log, batch_id)
+        write_batch(span, spans_log, batch_id)
 
     return _start(feed, handle, checkpoint, available_now)
 
 
 def read_landing(spark: SparkSession, out: str) -> DataFrame:
-    return read_log(spark, out, FEED_SCHEMA).select(*REVIEW_COLUMNS, "arrived_at")
+    return read_log(spark, f"{out}/events", FEED_SCHEMA).select(*REVIEW_COLUMNS, "arrived_at")
 
 
 # Current version of every review (an upserted table).

@@ -70,7 +70,8 @@ def test_restart_resumes_without_loss_or_double_counting(spark, feed_files, name
         query.awaitTermination()
         assert query.exception() is None
     batches = {int(d.split("=")[1])
-               for root in (out, os.path.join(out, "versions"), os.path.join(out, "firsts"))
+               for root in (out, os.path.join(out, "versions"), os.path.join(out, "firsts"),
+                            os.path.join(out, "events"))
                if os.path.isdir(root) for d in os.listdir(root) if d.startswith("batch_id=")}
     assert len(batches) >= N_FILES
     assert_same(read(spark, out), duck(os.path.dirname(source)), sql)
