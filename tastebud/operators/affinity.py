@@ -175,17 +175,41 @@ def product_subsets(pairs: DataFrame, min_size: int = 3, max_size: int | None =
                    .distinct())
 
 
-def closed_sets(groups: DataFrame) -> DataFrame:
-    """Keep the product sets no product can extend without losing a user.
-
-    ``groups`` must hold every shared set of every size with its users. A set
-    S is closed when no S + {p} in ``groups`` has as many users (its users are
-    then the same, as they can only shrink).
+def set_likers(sets: DataFrame, liked: DataFrame) -> DataFrame:
+    """(products, user_id, common): for each product set, every user liking at
+    least one of its products, with the sorted products of the set they like."""
+    items = sets.select("products", F.explode("products").alias("product_id"))
+    return (items.join(liked, "product_id")
+                 .groupBy("products", "user_id")
+                 .agg(F.array_sort(F.collect_list("product_id")).alias("common")))
+
+
+def closed_sets(pairs: DataFrame, liked: DataFrame, min_size: int = 3) -> DataFrame:
+    """Every product set of ``min_size`` or more that is exactly what its
+    likers (two or more) all like: the maximal shared sets, with their users.
+
+    Such sets are intersections of the liked sets of two or more users. The
+    pairs' shared lists are the intersections of two users; every further one
+    is an intersection X ∩ L(w) of a known set X with the likes of a user w who
+    likes some but not all of X. Each round finds, for the sets new in the last
+    round, the users sharing at least ``min_size`` of their products, and keeps
+    the intersections not seen before; rounds stop when none is new. Each
+    round's sets are checkpointed to the shared folder.
     """
-    grown = (groups.where(F.col("n_products") >= 4)
-             .select("n_users", "products",
-                     F.posexplode("products").alias("drop_at", "dropped"))
-             .select(F.filter("products", lambda x, i: i != F.col("drop_at"))
-                     .alias("products"), "n_users")
-             .distinct())
-    return groups.join(grown, ["products", "n_users"], "left_anti")
+    known = materialize(pairs.select("products").distinct())
+    frontier = known
+    while True:
+        hits = set_likers(frontier, liked)
+        grown = (hits.where((F.size("common") >= min_size)
+                            & (F.size("common") < F.size("products")))
+                 .select(F.col("common").alias("products")).distinct())
+        fresh = materialize(grown.join(known, "products", "left_anti"))
+        if fresh.limit(1).count() == 0:
+            break
+        known = materialize(known.unionByName(fresh))
+        frontier = fresh
+    members = (set_likers(known, liked)
+               .where(F.size("common") == F.size("products")).select("products", "user_id"))
+    return (group_users(members)
+            .select("products", F.size("products").cast("int").alias("n_products"),
+                    "users", "n_users"))

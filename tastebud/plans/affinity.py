@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebud.operators.affinity import (
-    affine_pairs, closed_sets, group_users, likes, product_subsets, product_triples)
+    affine_pairs, candidate_pairs, closed_sets, group_users, likes, product_subsets,
+    product_triples, prune_likes, shared_products)
 from tastebud.operators.graph import connected_components
 from tastebud.operators.ranking import with_position
 from tastebud.operators.sketches import lsh_candidates, minhash_bands
@@ -68,12 +69,19 @@ def affinity_groups_all_sizes(reviews: DataFrame, min_score: int = 4, min_size:
                          "users", "n_users")
 
 
-def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4, min_size: int = 3,
-                            max_products: int = 20) -> DataFrame:
+def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4,
+                            min_size: int = 3) -> DataFrame:
     """Only the shared sets that no further product extends: for each, the full
-    set of products its users all like."""
-    groups = affinity_groups_all_sizes(reviews, min_score, min_size, None, max_products)
-    return closed_sets(groups).select("products", "users", "n_products", "n_users")
+    set of products its users all like.
+
+    Built by intersecting liked sets (see
+    :func:`tastebud.operators.affinity.closed_sets`), so the work follows the
+    number of maximal sets, not the 2^k subsets of a long shared list.
+    """
+    pruned = prune_likes(likes(reviews, min_score), min_size)
+    pairs = shared_products(candidate_pairs(pruned, min_size), pruned, min_size)
+    return closed_sets(pairs, pruned, min_size).select("products", "users", "n_products",
+                                                        "n_users")
 
 
 def affinity_components(reviews: DataFrame, min_score: int = 4,

@@ -180,3 +180,12 @@ def test_subset_guard_refuses_huge_lists(spark):
     df = liked(spark, [(u, f"p{i:02d}", 5) for u in "xy" for i in range(8)])
     with pytest.raises(ValueError):
         affinity.affinity_groups_all_sizes(df, max_products=5)
+
+
+def test_maximal_sets_beyond_the_subset_limit(spark):
+    # Two users share 30 products: far too many subsets to list, one maximal set.
+    prods = [f"p{i:02d}" for i in range(30)]
+    rows = [(u, p, 5) for u in "xy" for p in prods] + [("z", p, 5) for p in prods[:4]]
+    got = {(tuple(r.products), tuple(r.users))
+           for r in affinity.maximal_affinity_groups(liked(spark, rows)).collect()}
+    assert got == {(tuple(prods), ("x", "y")), (tuple(prods[:4]), ("x", "y", "z"))}
