@@ -9,8 +9,8 @@ pair of likers of every product: quadratic in the likers of the most popular
 product. Instead this module uses prefix filtering (Chaudhuri, Ganti and
 Kaushik, ICDE 2006; Vernica, Carey and Li, SIGMOD 2010):
 
-1. prune likes that cannot matter: products with one liker, users with fewer
-   than ``min_common`` likes (repeated, since each pruning feeds the other);
+1. prune likes that cannot matter: products with one liker, then users with
+   fewer than ``min_common`` likes left;
 2. order products globally from rarest to most popular and drop each user's
    ``min_common - 1`` most popular likes; what remains is the user's prefix;
 3. two users sharing ``min_common`` products always share a prefix product
@@ -19,6 +19,10 @@ Kaushik, ICDE 2006; Vernica, Carey and Li, SIGMOD 2010):
    never in a prefix, so the hot product generates no candidates at all;
 4. verify candidates by joining back each side's likes.
 
+Shared product sets are built from the verified pairs: triples and larger
+subsets per user over the products that user shares with some partner, and
+maximal sets by intersecting liked sets round by round.
+
 All steps are joins and aggregations; skewed join partitions (a user or product
 with very many rows) are split by adaptive execution.
 """
