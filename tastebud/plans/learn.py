@@ -82,25 +82,34 @@ def _numbered(values: DataFrame, col: str, name: str) -> DataFrame:
             .select(col, (F.col("pos") - 1).cast("int").alias(name)))
 
 
-def product_recommendations(reviews: DataFrame, n: int = 10, rank: int = 10,
-                            max_iter: int = 10, reg_param: float = 0.1,
-                            seed: int = 42) -> DataFrame:
-    """Per reviewer, the ``n`` unreviewed products with the highest predicted score.
-
-    Scores are averaged per (user, product) before fitting. Recommendations are
-    asked for ``n`` plus a margin; the few users whose top list is mostly
-    products they already reviewed are asked again with a doubled margin until
-    every user has ``n`` unreviewed products or none are left.
+def fit_recommender(reviews: DataFrame, rank: int = 10, max_iter: int = 10,
+                    reg_param: float = 0.1, seed: int = 42):
+    """Fit ALS on mean scores per (user, product).
+
+    Returns the model, the ratings it was fitted on (integer ids ``u``, ``i``)
+    and the id tables (``user_id``, ``u``) and (``product_id``, ``i``).
     """
     rated = (reviews.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                            & F.col("score").isNotNull())
              .groupBy("user_id", "product_id").agg(F.avg("score").alias("rating")))
-    users = _numbered(rated, "user_id", "u")
-    items = _numbered(rated, "product_id", "i")
-    ratings = rated.join(users, "user_id").join(items, "product_id").select("u", "i", "rating")
+    users = materialize(_numbered(rated, "user_id", "u"))
+    items = materialize(_numbered(rated, "product_id", "i"))
+    ratings = materialize(rated.join(users, "user_id").join(items, "product_id")
+                          .select("u", "i", "rating"))
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="u", itemCol="i",
                 ratingCol="rating", seed=seed, coldStartStrategy="drop",
                 nonnegative=False).fit(ratings)
+    return model, ratings, users, items
+
+
+def recommend(model, ratings: DataFrame, users: DataFrame, items: DataFrame,
+              n: int = 10) -> DataFrame:
+    """Per user, the ``n`` products without a rating that score highest.
+
+    Recommendations are asked for ``n`` plus a margin; the few users whose top
+    list is mostly products they already rated are asked again with a doubled
+    margin until every user has ``n`` unrated products or none are left.
+    """
     n_items = items.count()
     seen = ratings.select("u", "i")
     pending = users.select("u")
@@ -128,3 +137,10 @@ def product_recommendations(reviews: DataFrame, n: int = 10, rank: int = 10,
     ranked = top_n_per_group(recs, ["u"], [F.desc("predicted"), F.asc("i")], n, "rec_rank")
     return (ranked.join(users, "u").join(items, "i")
             .select("user_id", F.col("rec_rank").cast("int"), "product_id", "predicted"))
+
+
+def product_recommendations(reviews: DataFrame, n: int = 10, **params) -> DataFrame:
+    """Per reviewer, the ``n`` unreviewed products with the highest predicted
+    score from a factor model (ALS) of their scores."""
+    model, ratings, users, items = fit_recommender(reviews, **params)
+    return recommend(model, ratings, users, items, n)

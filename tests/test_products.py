@@ -91,3 +91,16 @@ def test_plan_limits_groups_before_the_shuffle_and_stays_in_the_jvm(spark, sf001
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # Only the columns the job reads reach the scan.
     assert "ReadSchema: struct<product_id:string,unix_time:bigint,text:string>" in plan
+
+
+def test_nested_equals_flat_result(spark, sf001):
+    from tastebud import jobs
+
+    flat = {(r.year, r.product_id, r.word_rank, r.word, r.word_count, r.product_rank,
+             r.review_count) for r in jobs.top_product_words(spark, sf001).collect()}
+    nested = set()
+    for r in jobs.top_product_words_nested(spark, sf001).collect():
+        for k, w in enumerate(r.top_words, start=1):
+            nested.add((r.year, r.product_id, k, w.word, w.word_count, r.product_rank,
+                        r.review_count))
+    assert nested == flat

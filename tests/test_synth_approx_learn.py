@@ -100,3 +100,29 @@ def test_classifier_beats_the_required_auc_and_reloads(spark, reviews, tmp_path)
         "label", learn.vector_to_array("probability")[1].alias("p"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label").evaluate(both)
     assert auc >= 0.75
+
+
+def test_recommendations_are_the_best_unrated_products(spark, reviews):
+    import numpy as np
+
+    model, ratings, users, items = learn.fit_recommender(reviews)
+    recs = learn.recommend(model, ratings, users, items, n=10)
+    uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    itf = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    seen = {}
+    for r in ratings.select("u", "i").collect():
+        seen.setdefault(r.u, set()).add(r.i)
+    uid = {r.user_id: r.u for r in users.collect()}
+    iid = {r.product_id: r.i for r in items.collect()}
+    got = {}
+    for r in recs.collect():
+        got.setdefault(uid[r.user_id], []).append((r.rec_rank, iid[r.product_id], r.predicted))
+    item_ids = sorted(itf)
+    matrix = np.stack([itf[i] for i in item_ids])
+    for u, rows in list(got.items())[:200]:
+        rows.sort()
+        assert [rank for rank, _, _ in rows] == list(range(1, len(rows) + 1))
+        scores = matrix @ uf[u]
+        best = sorted(((-s, i) for s, i in zip(scores, item_ids) if i not in seen[u]))[:10]
+        assert all(i not in seen[u] for _, i, _ in rows)
+        assert np.allclose([p for _, _, p in rows], [-s for s, _ in best], atol=1e-4)
