@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastebud.functions.calendar import epoch_year
 from tastebud.plans.products import KEYS, TOP_PRODUCTS_PER_YEAR_SQL, top_products
-from tastebud.plans.users import appreciation_from_sums, user_appreciation_sums
+from tastebud.plans.users import appreciation_from_sums, exact_sums, review_helpfulness_ratios
 
 
 def approx_reviewers_per_product_year(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -57,7 +57,7 @@ def approx_top_products_per_year(reviews: DataFrame, n_products: int = 10) -> Da
 def approx_appreciation_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Percentiles 1..99 of user appreciation."""
     levels = [p / 100.0 for p in range(1, 100)]
-    appreciation = appreciation_from_sums(user_appreciation_sums(reviews))
+    appreciation = appreciation_from_sums(exact_sums(review_helpfulness_ratios(reviews)))
     values = appreciation.agg(
         F.percentile_approx("appreciation", levels, accuracy).alias("values"))
     return values.select(F.posexplode("values").alias("i", "appreciation")).select(

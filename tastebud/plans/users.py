@@ -5,6 +5,10 @@ allow one (``0 <= num <= den``, ``den > 0``). A user's appreciation is the plain
 mean of their reviews' ratios, not a ratio of sums. The mean is built from the
 mergeable pair (sum of ratios, number of ratios), which Spark aggregates
 partially on every map task before the shuffle by user.
+
+Ratios are summed as ``decimal(38,18)``: the sum is exact, so it does not
+depend on the order tasks add rows (a double sum does, in its last bits), and
+sums from different sources merge and retract without drift.
 """
 
 from __future__ import annotations
@@ -22,18 +26,27 @@ def review_helpfulness_ratios(reviews: DataFrame) -> DataFrame:
                    .select("review_id", "user_id", helpfulness_ratio().alias("ratio")))
 
 
+EXACT = "decimal(38,18)"
+
+
+def exact_sums(ratios: DataFrame) -> DataFrame:
+    """Per user, the exact (decimal) sum of ``ratio`` and the number of rows."""
+    return (ratios.groupBy("user_id")
+            .agg(F.sum(F.col("ratio").cast(EXACT)).alias("ratio_sum"),
+                 F.count(F.lit(1)).alias("valid_reviews")))
+
+
 def user_appreciation_sums(reviews: DataFrame) -> DataFrame:
     """Per user, the sum of ratios and the number of valid reviews."""
-    return (review_helpfulness_ratios(reviews).groupBy("user_id")
-            .agg(F.sum("ratio").alias("ratio_sum"),
-                 F.count(F.lit(1)).alias("valid_reviews")))
+    sums = exact_sums(review_helpfulness_ratios(reviews))
+    return sums.select("user_id", F.col("ratio_sum").cast("double").alias("ratio_sum"),
+                       "valid_reviews")
 
 
 def appreciation_from_sums(sums: DataFrame) -> DataFrame:
     """``user_id, appreciation`` from summed state (users with a count only)."""
-    return (sums.where(F.col("valid_reviews") > 0)
-                .select("user_id",
-                        (F.col("ratio_sum") / F.col("valid_reviews")).alias("appreciation")))
+    mean = (F.col("ratio_sum").cast(EXACT) / F.col("valid_reviews")).cast("double")
+    return sums.where(F.col("valid_reviews") > 0).select("user_id", mean.alias("appreciation"))
 
 
 def appreciation_order(descending: bool = True) -> list:
@@ -49,12 +62,13 @@ def rank_users(appreciation: DataFrame, descending: bool = True) -> DataFrame:
 
 def user_appreciation(reviews: DataFrame, descending: bool = True) -> DataFrame:
     """Users ranked by appreciation, highest first by default."""
-    return rank_users(appreciation_from_sums(user_appreciation_sums(reviews)), descending)
+    sums = exact_sums(review_helpfulness_ratios(reviews))
+    return rank_users(appreciation_from_sums(sums), descending)
 
 
 def appreciation_preview(reviews: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most appreciated users; a top-k, planned without a full sort."""
-    top = (appreciation_from_sums(user_appreciation_sums(reviews))
+    top = (appreciation_from_sums(exact_sums(review_helpfulness_ratios(reviews)))
            .orderBy(*appreciation_order()).limit(n))
     return with_position(top, appreciation_order()).select("position", "user_id",
                                                           "appreciation")
@@ -106,9 +120,10 @@ def merge_feed_sums(stored_sums: DataFrame, feed: DataFrame) -> DataFrame:
     version of every review in ``feed``; only the feed is aggregated."""
     current = latest_versions(feed).select("review_id", "user_id", "helpful_num",
                                            "helpful_den")
-    delta = user_appreciation_sums(current)
-    return (stored_sums.select("user_id", "ratio_sum", "valid_reviews").unionByName(delta)
-            .groupBy("user_id")
+    delta = exact_sums(review_helpfulness_ratios(current))
+    stored = stored_sums.select("user_id", F.col("ratio_sum").cast(EXACT).alias("ratio_sum"),
+                                "valid_reviews")
+    return (stored.unionByName(delta).groupBy("user_id")
             .agg(F.sum("ratio_sum").alias("ratio_sum"),
                  F.sum("valid_reviews").alias("valid_reviews")))
 
@@ -120,7 +135,8 @@ def user_appreciation_merged(reviews: DataFrame, feed: DataFrame,
     The export's per-user sums are the stored state (pass ``stored_sums`` to
     reuse a saved table instead of aggregating the export again).
     """
-    base = stored_sums if stored_sums is not None else user_appreciation_sums(reviews)
+    base = stored_sums if stored_sums is not None else exact_sums(
+        review_helpfulness_ratios(reviews))
     return rank_users(appreciation_from_sums(merge_feed_sums(base, feed)))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tastebud.functions.calendar import epoch_day, epoch_year
 from tastebud.operators.ranking import top_n_per_group
 from tastebud.plans.products import top_product_words, top_product_words_sql
-from tastebud.plans.users import appreciation_from_sums, latest_versions, rank_users
+from tastebud.plans.users import EXACT, appreciation_from_sums, latest_versions, rank_users
 from tastebud.schema import FEED_SCHEMA, REVIEW_COLUMNS
 from tastebud.streaming.log import (
     batch_path, before_batch, latest_per_key, read_log, write_batch)
@@ -170,8 +170,11 @@ def read_product_year_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Running user appreciation with retraction of replaced votes.
 _DELTA = T.StructType([T.StructField("user_id", T.StringType()),
-                       T.StructField("d_sum", T.DoubleType()),
+                       T.StructField("d_sum", T.DecimalType(38, 18)),
                        T.StructField("d_count", T.LongType())])
+_RATIO_DELTA = T.StructType([T.StructField("user_id", T.StringType()),
+                             T.StructField("d_sum", T.DoubleType()),
+                             T.StructField("d_count", T.LongType())])
 _VERSION = T.StructType([T.StructField("arrived_at", T.TimestampType()),
                          T.StructField("user_id", T.StringType()),
                          T.StructField("ratio", T.DoubleType())])
@@ -215,11 +218,11 @@ def start_user_appreciation(feed: DataFrame, out: str, checkpoint: str,
     _use_rocksdb(feed.sparkSession)
     deltas = (feed.select("review_id", "user_id", "helpful_num", "helpful_den", "arrived_at")
               .groupBy("review_id")
-              .applyInPandasWithState(_retract_and_add, _DELTA, _VERSION, "append",
+              .applyInPandasWithState(_retract_and_add, _RATIO_DELTA, _VERSION, "append",
                                       GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.groupBy("user_id").agg(F.sum("d_sum").alias("d_sum"),
+        inc = batch.groupBy("user_id").agg(F.sum(F.col("d_sum").cast(EXACT)).alias("d_sum"),
                                            F.sum("d_count").alias("d_count"))
         write_batch(inc, out, batch_id)
 
@@ -228,7 +231,8 @@ def start_user_appreciation(feed: DataFrame, out: str, checkpoint: str,
 
 def read_user_appreciation(spark: SparkSession, out: str) -> DataFrame:
     sums = (read_log(spark, out, _DELTA).groupBy("user_id")
-            .agg(F.sum("d_sum").alias("ratio_sum"), F.sum("d_count").alias("valid_reviews")))
+            .agg(F.sum(F.col("d_sum").cast(EXACT)).alias("ratio_sum"),
+                 F.sum("d_count").alias("valid_reviews")))
     return rank_users(appreciation_from_sums(sums))
 
 
