@@ -69,22 +69,32 @@ def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
 
     A shared product needs ``min_likers`` likers and a sharing user needs
     ``min_common`` likes; each round applies both rules once. Counts are
-    aggregations joined back as semi joins, never windows, so no product's or
-    user's rows are gathered into one task.
+    aggregations joined back, never windows, so no product's or user's rows
+    are gathered into one task. The kept likes carry ``popularity``, their
+    product's liker count, which orders products for candidate generation.
     """
+    liked = liked.select("user_id", "product_id")
     for _ in range(rounds):
-        shared = _count_by(liked, "product_id", "n").where(F.col("n") >= min_likers)
-        liked = liked.join(shared.select("product_id"), "product_id", "left_semi")
-        active = _count_by(liked, "user_id", "n").where(F.col("n") >= min_common)
-        liked = materialize(liked.join(active.select("user_id"), "user_id", "left_semi"))
+        shared = (_count_by(liked, "product_id", "popularity")
+                  .where(F.col("popularity") >= min_likers))
+        kept = liked.join(shared, "product_id")
+        active = _count_by(kept, "user_id", "n").where(F.col("n") >= min_common)
+        liked = materialize(kept.join(active.select("user_id"), "user_id", "left_semi")
+                            .select("user_id", "product_id", "popularity"))
     return liked
 
 
 def candidate_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
     """User pairs (user_a < user_b) that share a prefix product; a superset of
-    the pairs sharing ``min_common`` products."""
-    popularity = _count_by(liked, "product_id", "popularity")
-    rated = liked.join(popularity, "product_id")
+    the pairs sharing ``min_common`` products.
+
+    Products are ordered by ``popularity`` (counted here unless the likes
+    carry it), then by id; any fixed total order keeps the guarantee.
+    """
+    if "popularity" in liked.columns:
+        rated = liked
+    else:
+        rated = liked.join(_count_by(liked, "product_id", "popularity"), "product_id")
     tail = top_n_per_group(rated, ["user_id"],
                            [F.desc("popularity"), F.desc("product_id")],
                            min_common - 1, "tail_rank")
