@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     # Checkpoint files of unreachable DataFrames are removed by Spark itself.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batch jobs need no web server; progress is read from logs or the event log.
+    "spark.ui.enabled": "false",
 }
 
 
