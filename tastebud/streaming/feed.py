@@ -24,7 +24,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tastebud.functions.calendar import epoch_day, epoch_year
 from tastebud.operators.ranking import top_n_per_group
-from tastebud.plans.products import top_product_words, top_product_words_sql
+from tastebud.functions.text import long_words, tokenize
+from tastebud.plans.products import top_product_words_sql, top_products, top_words
 from tastebud.plans.users import EXACT, appreciation_from_sums, latest_versions, rank_users
 from tastebud.schema import FEED_SCHEMA, REVIEW_COLUMNS
 from tastebud.streaming.log import (
@@ -269,19 +270,124 @@ def read_daily_review_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 # Yearly top products and words over the current versions, rewritten per batch.
-def start_top_product_words(feed: DataFrame, out: str, checkpoint: str,
+_TEXT_DELTA = T.StructType([T.StructField("year", T.IntegerType()),
+                            T.StructField("product_id", T.StringType()),
+                            T.StructField("text", T.StringType()),
+                            T.StructField("sign", T.IntegerType())])
+_TEXT_VERSION = T.StructType([T.StructField("arrived_at", T.TimestampType()),
+                              T.StructField("year", T.IntegerType()),
+                              T.StructField("product_id", T.StringType()),
+                              T.StructField("text", T.StringType())])
+_PRODUCT_COUNTS = T.StructType([T.StructField("year", T.IntegerType()),
+                                T.StructField("product_id", T.StringType()),
+                                T.StructField("n", T.LongType())])
+_WORD_COUNTS = T.StructType([T.StructField("year", T.IntegerType()),
+                             T.StructField("product_id", T.StringType()),
+                             T.StructField("word", T.StringType()),
+                             T.StructField("n", T.LongType())])
+
+
+def _none(v):
+    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
+
+
+def _replace_version(key: tuple, frames: Iterator[pd.DataFrame],
+                     state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per review id: when a newer version arrives whose year, product or text
+    differ from the counted one, retract the old one (sign -1) and add the new
+    one (sign +1). A vote update changes none of them and emits nothing."""
+    rows = pd.concat(list(frames), ignore_index=True)
+    newest = rows.loc[rows["arrived_at"].idxmax()]
+    new = (_none(newest["year"]), _none(newest["product_id"]), _none(newest["text"]))
+    new = (None if new[0] is None else int(new[0]), new[1], new[2])
+    out = []
+    if state.exists:
+        old_at, *old = state.get
+        if newest["arrived_at"] <= pd.Timestamp(old_at):
+            return
+        old = tuple(old)
+        if old == new:
+            state.update((newest["arrived_at"].to_pydatetime(), *new))
+            return
+        if old[0] is not None and old[1] is not None:
+            out.append((old[0], old[1], old[2], -1))
+    if new[0] is not None and new[1] is not None:
+        out.append((new[0], new[1], new[2], 1))
+    state.update((newest["arrived_at"].to_pydatetime(), *new))
+    if out:
+        yield pd.DataFrame(out, columns=["year", "product_id", "text", "sign"])
+
+
+def _counts_upto(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 batch_id: int, every: int) -> DataFrame:
+    """Totals of an increment log up to ``batch_id``: the last snapshot plus the
+    increments after it; every ``every`` batches a new snapshot is written."""
+    snapshots = f"{path}/snapshots"
+    base_id = (batch_id // every) * every
+    log = read_log(spark, f"{path}/increments", schema)
+    if base_id > 0 and _has_snapshot(spark, snapshots, base_id - 1):
+        start = base_id
+        base = spark.read.schema(schema).parquet(batch_path(snapshots, base_id - 1))
+        inc = log.where((F.col("batch_id") >= start) & (F.col("batch_id") <= batch_id))
+        parts = base.unionByName(inc.drop("batch_id"))
+    else:
+        parts = log.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    totals = parts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    if (batch_id + 1) % every == 0:
+        write_batch(totals, snapshots, batch_id)
+        totals = spark.read.schema(schema).parquet(batch_path(snapshots, batch_id))
+    return totals
+
+
+def _has_snapshot(spark: SparkSession, snapshots: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(batch_path(snapshots, batch_id))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def start_top_product_words(feed: DataFrame, out: str, checkpoint: str, n_products: int = 10,
+                            n_words: int = 5, min_len: int = 4, snapshot_every: int = 20,
                             available_now: bool = True) -> StreamingQuery:
-    """After each batch, upsert the current versions and rewrite the result."""
+    """Keep the yearly top products and words current, rewriting the result
+    after each batch.
+
+    The state store holds the counted version (year, product, text) of every
+    review; a batch emits a retraction and an addition only for reviews whose
+    counted fields changed, so only those texts are tokenized. Review and word
+    counts are logged as per-batch increments, summed from the last snapshot
+    (written every ``snapshot_every`` batches) when the result is rewritten.
+    """
+    _use_rocksdb(feed.sparkSession)
     spark = feed.sparkSession
-    versions, results = f"{out}/versions", f"{out}/results"
+    reviews_path, words_path = f"{out}/review_counts", f"{out}/word_counts"
+    deltas = (feed.select("review_id", epoch_year("unix_time").alias("year"), "product_id",
+                          "text", "arrived_at")
+              .groupBy("review_id")
+              .applyInPandasWithState(_replace_version, _TEXT_DELTA, _TEXT_VERSION, "append",
+                                      GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch), versions, batch_id)
-        log = read_log(spark, versions, FEED_SCHEMA).where(F.col("batch_id") <= batch_id)
-        current = latest_per_key(log, ["review_id"], "arrived_at").select(*REVIEW_COLUMNS)
-        write_batch(top_product_words(current), results, batch_id)
+        reviews = batch.groupBy("year", "product_id").agg(F.sum("sign").cast("bigint").alias("n"))
+        words = (batch.select("year", "product_id", "sign",
+                              F.explode(long_words(tokenize("text"), min_len)).alias("word"))
+                 .groupBy("year", "product_id", "word")
+                 .agg(F.sum("sign").cast("bigint").alias("n")))
+        write_batch(reviews, f"{reviews_path}/increments", batch_id)
+        write_batch(words, f"{words_path}/increments", batch_id)
+        review_totals = _counts_upto(spark, reviews_path, _PRODUCT_COUNTS,
+                                     ["year", "product_id"], batch_id, snapshot_every)
+        word_totals = _counts_upto(spark, words_path, _WORD_COUNTS,
+                                   ["year", "product_id", "word"], batch_id, snapshot_every)
+        top = top_products(review_totals.withColumnRenamed("n", "review_count"), n_products)
+        kept = word_totals.join(top.select("year", "product_id"), ["year", "product_id"],
+                                "left_semi")
+        ranked = top_words(kept.withColumnRenamed("n", "word_count"), n_words)
+        result = (top.join(ranked, ["year", "product_id"])
+                  .select("year", "product_rank", "product_id", "review_count", "word_rank",
+                          "word", "word_count"))
+        write_batch(result, f"{out}/results", batch_id)
 
-    return _start(feed, handle, checkpoint, available_now)
+    return _start(deltas, handle, checkpoint, available_now)
 
 
 _TOP_WORDS = T.StructType([

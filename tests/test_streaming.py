@@ -70,8 +70,8 @@ def test_restart_resumes_without_loss_or_double_counting(spark, feed_files, name
         query.awaitTermination()
         assert query.exception() is None
     batches = {int(d.split("=")[1])
-               for root in (out, os.path.join(out, "versions"), os.path.join(out, "firsts"),
-                            os.path.join(out, "events"))
+               for root in (out, os.path.join(out, "firsts"), os.path.join(out, "events"),
+                            os.path.join(out, "results"))
                if os.path.isdir(root) for d in os.listdir(root) if d.startswith("batch_id=")}
     assert len(batches) >= N_FILES
     assert_same(read(spark, out), duck(os.path.dirname(source)), sql)
@@ -130,3 +130,46 @@ def test_trending_hours_are_emitted_once_when_closed(spark, feed_files):
     assert emitted.where(emitted.hour_start == last_hour).count() == 0
     expected = full.where(full.hour_start < last_hour)
     assert emitted.exceptAll(expected).count() == 0 and expected.exceptAll(emitted).count() == 0
+
+
+def test_top_words_from_snapshots_after_restart(spark, feed_files):
+    from functools import partial
+
+    source, _, slices = feed_files
+    start = partial(feed.start_top_product_words, snapshot_every=2)
+    landing = tempfile.mkdtemp(prefix="landing-snap-")
+    work = tempfile.mkdtemp(prefix="job-snap-")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    for upto in (3, N_FILES):
+        deliver(landing, slices, upto)
+        q = start(feed.feed_stream(spark, landing, max_files_per_trigger=1), out, checkpoint)
+        q.awaitTermination()
+        assert q.exception() is None
+    assert os.path.isdir(os.path.join(out, "review_counts", "snapshots"))
+    assert_same(feed.read_top_product_words(spark, out), duck(os.path.dirname(source)),
+                feed.STREAM_TOP_PRODUCT_WORDS_SQL)
+
+
+def test_a_changed_review_text_is_retracted(spark):
+    import pyarrow as pa
+
+    from tastebud.schema import FEED_SCHEMA
+
+    landing = tempfile.mkdtemp(prefix="landing-change-")
+    work = tempfile.mkdtemp(prefix="job-change-")
+    out, checkpoint = os.path.join(work, "out"), os.path.join(work, "checkpoint")
+    t0 = datetime.datetime(2013, 1, 1, 12, 0, 0)
+    # Made-up feed rows: review 1 first says "alpha", then its text and product change.
+    versions = [
+        [(1, "P1", "U1", "n", 1, 2, 5, 1356998400, "s", "alpha alpha", t0),
+         (2, "P2", "U2", "n", 1, 2, 5, 1356998400, "s", "omega", t0)],
+        [(1, "P2", "U1", "n", 1, 2, 5, 1356998400, "s", "gamma", t0 + datetime.timedelta(1))],
+    ]
+    for i, rows in enumerate(versions):
+        table = pa.Table.from_pylist([dict(zip(FEED_SCHEMA.fieldNames(), r)) for r in rows])
+        pq.write_table(table, os.path.join(landing, f"{i:03d}.parquet"))
+        q = feed.start_top_product_words(feed.feed_stream(spark, landing, 1), out, checkpoint)
+        q.awaitTermination()
+    got = {(r.product_id, r.review_count, r.word, r.word_count)
+           for r in feed.read_top_product_words(spark, out).collect()}
+    assert got == {("P2", 2, "gamma", 1), ("P2", 2, "omega", 1)}
