@@ -147,21 +147,22 @@ _COUNTS = T.StructType([T.StructField("year", T.IntegerType()),
 
 def start_product_year_counts(feed: DataFrame, out: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Count each review id once, the first time the feed delivers it.
+    """Count each review once per (year, product) it is delivered under.
 
-    Seen ids are kept in the state store (RocksDB), so redeliveries and vote
-    updates are dropped before counting; each batch logs its increments.
+    Seen (review, year, product) keys are kept in the state store (RocksDB),
+    so redeliveries and vote updates are dropped before counting; each batch
+    logs its increments.
     """
     _use_rocksdb(feed.sparkSession)
-    firsts = feed.dropDuplicates(["review_id"])
+    keyed = (feed.where(F.col("unix_time").isNotNull() & F.col("product_id").isNotNull())
+             .select("review_id", epoch_year("unix_time").alias("year"), "product_id")
+             .dropDuplicates(["review_id", "year", "product_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inc = (batch.where(F.col("unix_time").isNotNull() & F.col("product_id").isNotNull())
-               .groupBy(epoch_year("unix_time").alias("year"), "product_id")
-               .agg(F.count(F.lit(1)).alias("reviews")))
+        inc = batch.groupBy("year", "product_id").agg(F.count(F.lit(1)).alias("reviews"))
         write_batch(inc, out, batch_id)
 
-    return _start(firsts, handle, checkpoint, available_now)
+    return _start(keyed, handle, checkpoint, available_now)
 
 
 def read_product_year_counts(spark: SparkSession, out: str) -> DataFrame:
