@@ -21,5 +21,14 @@ Every job is a function from DataFrames to a lazy DataFrame; nothing runs
 until a sink or an action asks for rows.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+# Functions this package hands to Python workers (grouped-map and stateful
+# pandas functions) travel with their code, so workers need not be able to
+# import the package themselves.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
