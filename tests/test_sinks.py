@@ -99,3 +99,34 @@ def test_command_line_tokenizer_variant(spark, sf0001, tmp_path):
     assert main(["top-product-words", "--tokenizer", "stripped", "--input",
                  os.path.join(sf0001, "food_reviews.parquet"), "--output", out]) == 0
     assert spark.read.csv(out).count() > 0
+
+
+def test_command_line_groups_write_json_and_text(spark, sf0001, tmp_path):
+    out = str(tmp_path / "groups")
+    assert main(["affinity-groups", "--input", os.path.join(sf0001, "food_reviews.parquet"),
+                 "--output", out]) == 0
+    as_json = spark.read.json(f"{out}/json")
+    assert as_json.count() > 0
+    assert dict(as_json.dtypes)["users"] == "array<string>"
+    text = spark.read.csv(f"{out}/text",
+                          schema="position long, products string, users string, n_users int")
+    first = text.first()
+    assert first.users.count(",") == first.n_users - 1
+
+
+def test_command_line_ingests_a_folder_of_csv_files(spark, tmp_path):
+    folder = tmp_path / "incoming" / "2012-11"
+    folder.mkdir(parents=True)
+    # Made-up delivery: a header, a good record, a cut-short one and a bad time.
+    (folder / "a.csv").write_text(
+        "Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,"
+        "Score,Time,Summary,Text\n"
+        '1,P1,U1,"Doe, J",1,2,5,1325376000,ok,"two\nlines"\n'
+        "2,P2,U2,n,1\n"
+        "3,P3,U3,n,1,2,5,abc,s,t\n", encoding="utf-8")
+    out = str(tmp_path / "tables")
+    assert main(["ingest-csv", "--input", str(tmp_path / "incoming"), "--output", out]) == 0
+    reviews = {r.line_no: r for r in spark.read.parquet(f"{out}/reviews").collect()}
+    assert reviews[2].text == "two\nlines" and reviews[2].file_name == "2012-11/a.csv"
+    rejects = {r.line_no: r.reason for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {4: "short_record", 5: "bad_unix_time"}
