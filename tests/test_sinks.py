@@ -130,3 +130,17 @@ def test_command_line_ingests_a_folder_of_csv_files(spark, tmp_path):
     assert reviews[2].text == "two\nlines" and reviews[2].file_name == "2012-11/a.csv"
     rejects = {r.line_no: r.reason for r in spark.read.parquet(f"{out}/rejects").collect()}
     assert rejects == {4: "short_record", 5: "bad_unix_time"}
+
+
+def test_command_line_scale_up_and_text_lines(spark, sf0001, tmp_path):
+    reviews = os.path.join(sf0001, "food_reviews.parquet")
+    n = spark.read.parquet(reviews).count()
+    scaled = str(tmp_path / "scaled")
+    assert main(["scale-up", "--input", reviews, "--output", scaled]) == 0
+    back = spark.read.options(**files.CSV_READ_OPTIONS).csv(scaled)
+    assert back.count() == 5 * n and "copy_no" in back.columns
+    lines = str(tmp_path / "lines")
+    assert main(["appreciation-lines", "--input", reviews, "--output", lines]) == 0
+    got = [r.value for r in spark.read.text(lines).collect()]
+    assert got and all(v.count("\t") == 1 and len(v.split("\t")[1].split(".")[1]) == 6
+                       for v in got)
