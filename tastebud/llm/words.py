@@ -7,6 +7,7 @@ Words never span two texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +46,37 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
     return space, codes
 
 
-def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hash every word of a text column.
-
-    Yields runs of consecutive texts: the index of the first text, the hashes of
-    the run's words in order, and the bounds of each text's words in them.
-    """
-    space, codes = _byte_codes()
+@dataclass
+class TokenRun:
+    """The tokens of some consecutive texts of a column."""
+
+    first: int           # index of the first text
+    bounds: np.ndarray   # of each text's tokens
+    starts: np.ndarray   # byte place of each token in the run
+    texts: np.ndarray    # byte place of each text in the run
+    data: np.ndarray     # the run's bytes
+    _letters: np.ndarray
+    _begins: np.ndarray
+
+    def letters(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens end to end, and where each token begins in them."""
+        return self._letters, self._begins
+
+    def hashes(self, letters: int | None = None) -> np.ndarray:
+        """A hash per token, of all its bytes or of its first ``letters``."""
+        if not len(self._begins):
+            return np.zeros(0, np.uint64)
+        lengths = np.diff(self._begins, append=len(self._letters))
+        place = np.arange(len(self._letters)) - np.repeat(self._begins, lengths)
+        weights = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
+        if letters:
+            weights[letters:] = 0
+        return mix(np.add.reduceat(_byte_codes()[1][self._letters] * weights[place], self._begins))
+
+
+def token_runs(column: pa.Array, between: np.ndarray | None = None) -> Iterator[TokenRun]:
+    """Tokens of a text column: runs of bytes not marked in ``between`` (white space)."""
+    space = _byte_codes()[0] if between is None else between
     data, bounds = text_bytes(column)
     first = 0
     while first < len(bounds) - 1:
@@ -62,20 +87,23 @@ def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         inside = ~space[run]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
-        begins[filled] = inside[filled]  # a text's first byte never continues a word
-        letters = run[inside]
-        starts = np.flatnonzero(begins[inside])
-        if len(starts):
-            lengths = np.diff(starts, append=len(letters))
-            place = np.arange(len(letters)) - np.repeat(starts, lengths)
-            weights = mix(np.arange(1, lengths.max() + 1, dtype=np.uint64) << np.uint64(20)) | np.uint64(1)
-            hashes = mix(np.add.reduceat(codes[letters] * weights[place], starts))
-        else:
-            hashes = np.zeros(0, np.uint64)
-        yield first, hashes, np.searchsorted(np.flatnonzero(begins), at)
+        begins[filled] = inside[filled]  # a text's first byte never continues a token
+        starts = np.flatnonzero(begins)
+        yield TokenRun(first, np.searchsorted(starts, at), starts, at, run,
+                       run[inside], np.flatnonzero(begins[inside]))
         first = last
 
 
+def word_hashes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hash every word of a text column.
+
+    Yields runs of consecutive texts: the index of the first text, the hashes of
+    the run's words in order, and the bounds of each text's words in them.
+    """
+    for run in token_runs(column):
+        yield run.first, run.hashes(), run.bounds
+
+
 def sequence_hashes(hashes: np.ndarray, size: int, places: tuple[int, ...] | None = None) -> np.ndarray:
     """A hash of every ``size`` consecutive words, of those at ``places`` only."""
     n = max(0, len(hashes) - size + 1)
