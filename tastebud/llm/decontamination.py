@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastebud.llm.filters import bit_filter, passes
 from tastebud.llm.tables import keep, read_table
 from tastebud.llm.words import sequence_hashes, word_hashes
 
@@ -27,7 +28,6 @@ MASKS = ("111010111", "110111011", "101101111")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 
-_FILTER_BITS = 26
 _SEEDS = "id long, seed long, at int"
 
 
@@ -44,9 +44,7 @@ def _seeds(masks: tuple[str, ...], bits: np.ndarray | None = None):
                     found = sequence_hashes(words + np.uint64(k), len(mask), picked)
                     hit = text[:len(found)] == text[len(mask) - 1:]
                     if bits is not None:
-                        place = found & np.uint64((1 << _FILTER_BITS) - 1)
-                        word = bits[(place >> np.uint64(6)).astype(np.int64)]
-                        hit &= (word >> (place & np.uint64(63))) & np.uint64(1) == 1
+                        hit &= passes(bits, found)
                     at = np.flatnonzero(hit)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids[first + text[at]], pa.int64()),
@@ -55,17 +53,6 @@ def _seeds(masks: tuple[str, ...], bits: np.ndarray | None = None):
     return seeds
 
 
-def _bit_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit per hash value, folded to ``2**_FILTER_BITS`` bits (8 MB) at any size."""
-    place = F.col("seed").bitwiseAND((1 << _FILTER_BITS) - 1)
-    rows = (seeds.groupBy(F.shiftright(place, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(seed & 63 as int))")).alias("bits")))
-    bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    found = rows.toArrow()
-    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _best_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int]:
     """The longest-scoring stretch whose share of equal words is ``min_equal`` at least."""
     score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_equal, -min_equal))])
@@ -116,7 +103,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     items = (benchmark.where("item_id is not null and text is not null")
              .select("item_id", F.col("text").alias("item_text")).distinct())
     known = keep(items.mapInArrow(_seeds(masks), _SEEDS))
-    bits = _bit_filter(known)
+    bits = bit_filter(known.select("seed"))
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     hits = texts.mapInArrow(_seeds(masks, bits), _SEEDS)
     pairs = (hits.withColumnRenamed("id", "doc_id")

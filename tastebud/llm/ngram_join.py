@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastebud.llm.filters import bit_filter, passes
 from tastebud.llm.tables import keep, read_table
 from tastebud.llm.words import mix, sequence_hashes, word_hashes
 from tastebud.operators.graph import connected_components
@@ -110,9 +111,27 @@ def _prefixes(size: int, percent: int, levels: np.ndarray):
     return prefixes
 
 
-def _token_sets(size: int):
+def _shared_tokens(bits: np.ndarray):
+    """Prefix shingles that may occur in another prefix, with their places."""
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            bounds, token = prefix.offsets.to_numpy(), prefix.values.to_numpy()
+            token = token[:bounds[-1]] if len(bounds) else token
+            row = np.repeat(np.arange(len(prefix)), np.diff(bounds))
+            at = np.flatnonzero(passes(bits, token[bounds[0]:]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row[at])), batch.column("n").take(pa.array(row[at])),
+                 pa.array((at + bounds[0] - bounds[row[at]]).astype(np.int32)), pa.array(token[at + bounds[0]])],
+                ["leader", "n", "at", "token"])
+    return tokens
+
+
+def _token_sets(size: int, bits: np.ndarray):
+    """Shingle sets of the documents whose id is in ``bits``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(passes(bits, batch.column(0).to_numpy())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([s.tobytes() for s in _shingle_sets(batch.column(1), size)],
                                            pa.binary())], ["node", "tokens"])
@@ -152,19 +171,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     nodes = filled.groupBy("n", "whole").agg(F.min("doc_id").alias("node"), F.first("start").alias("start"))
     groups = nodes.groupBy("n", "start").agg(F.min("node").alias("leader"))
     members = keep(nodes.join(groups, ["n", "start"]).select("node", "n", "leader"))
-    leaders = members.where("node = leader").select(F.col("node").alias("doc_id"), "n")
-    tokens = (filled.join(leaders, ["doc_id", "n"])
-              .select(F.col("doc_id").alias("leader"), "n", F.posexplode("prefix").alias("at", "token")))
-    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
-    entries = keep(tokens.join(shared, "token"))
-
-    wanted = (entries.select("leader").distinct().join(members, "leader").select("node")
-              .union(members.where("node <> leader").select("node"))
-              .union(members.where("node <> leader").select("leader")).distinct())
-    sets = keep(texts.join(wanted.withColumnRenamed("node", "doc_id"), "doc_id")
-                .mapInArrow(_token_sets(size), "node long, tokens binary"))
+    leaders = members.where("node = leader").select("leader", "n")
+
+    def common(tokens: DataFrame) -> DataFrame:
+        return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
+
+    # Most shingles occur once; a filter drops them before their rows are shuffled.
+    seen = bit_filter(common(filled.select(F.explode("prefix").alias("token"))))
+    tokens = (filled.select("doc_id", "n", "prefix")
+              .mapInArrow(_shared_tokens(seen), "leader long, n long, at int, token long")
+              .join(leaders, ["leader", "n"]))
+    entries = keep(tokens.join(common(tokens), "token"))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar. Only their documents' texts are read again."""
+        pairs = keep(pairs)
+        wanted = bit_filter(pairs.select("a").union(pairs.select("b")))
+        sets = texts.mapInArrow(_token_sets(size, wanted), "node long, tokens binary")
         sides = [sets.select(F.col("node").alias(s), F.col("tokens").alias(f"tokens_{s}")) for s in "ab"]
         return keep(pairs.join(sides[0], "a").join(sides[1], "b")
                     .mapInArrow(_similar(percent), "a long, b long"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastebud.llm.filters import bit_filter, passes
 from tastebud.llm.suffixes import suffix_array
 from tastebud.llm.tables import keep, read_table
 from tastebud.llm.words import mix, text_bytes
@@ -32,7 +33,6 @@ WINDOW = 100
 ANCHOR = 36  # leaves 65 places for an anchor in a window
 
 _RUN = 1 << 19
-_FILTER_BITS = 26
 _STEP = 0x9E3779B97F4A7C15  # odd, so powers of it have inverses
 _SEGMENT = "anchor long, content long, doc long, start long, size int"
 
@@ -78,22 +78,6 @@ def _segments(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         first = last
 
 
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys.view(np.uint64) & np.uint64((1 << _FILTER_BITS) - 1)
-    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _bit_filter(keys: DataFrame) -> np.ndarray:
-    """A bit per key, folded to ``2**_FILTER_BITS`` bits (8 MB) at any size."""
-    key = F.col(keys.columns[0])
-    rows = (keys.groupBy(F.shiftright(key.bitwiseAND((1 << _FILTER_BITS) - 1), 6).alias("word"))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int")))
-                 .alias("bits"))).toArrow()
-    bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    bits[rows.column("word").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
-    return bits
-
-
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [s[0] for s in _segments(batch.column("text"))]
@@ -108,7 +92,7 @@ def _filed(bits: np.ndarray, with_bytes: bool):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for anchor, content, text, start, size, run, begin in _segments(batch.column("text")):
-                hit = np.flatnonzero(_passes(bits, content if with_bytes else anchor))
+                hit = np.flatnonzero(passes(bits, content if with_bytes else anchor))
                 columns = [pa.array(anchor[hit]), pa.array(content[hit]), pa.array(ids[text[hit]], pa.int64()),
                            pa.array(start[hit]), pa.array(size[hit].astype(np.int32))]
                 names = ["anchor", "content", "doc", "start", "size"]
@@ -183,7 +167,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     often = (texts.mapInArrow(_anchors, "anchor long, n long")
              .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
-    filed = keep(texts.mapInArrow(_filed(_bit_filter(often), False), _SEGMENT))
+    filed = keep(texts.mapInArrow(_filed(bit_filter(often), False), _SEGMENT))
     place = F.struct("doc", "start")
     contents = keep(filed.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
@@ -192,7 +176,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .select("doc", "start", (F.col("start") + F.col("size")).alias("stop")))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     firsts = keep(contents.join(several, "anchor").select("anchor", "content", "first.doc", "first.start"))
-    fetched = texts.mapInArrow(_filed(_bit_filter(firsts.select("content")), True), _SEGMENT + ", bytes binary")
+    fetched = texts.mapInArrow(_filed(bit_filter(firsts.select("content")), True), _SEGMENT + ", bytes binary")
     partly = (fetched.join(firsts, ["anchor", "content", "doc", "start"])
               .select("anchor", "doc", "start", "bytes")
               .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "anchor")
