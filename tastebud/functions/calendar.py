@@ -9,9 +9,9 @@ SECONDS_PER_DAY = 86400
 
 
 def epoch_day(unix_time: Column | str) -> Column:
-    """The UTC date of an epoch-seconds value."""
+    """The UTC date of an epoch-seconds value; null if no date can hold it."""
     t = F.col(unix_time) if isinstance(unix_time, str) else unix_time
-    return F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(t / SECONDS_PER_DAY).try_cast("int"))
 
 
 def epoch_year(unix_time: Column | str) -> Column:

@@ -125,34 +125,37 @@ def affine_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
     return shared_products(candidate_pairs(pruned, min_common), pruned, min_common)
 
 
-def pair_members(pairs: DataFrame) -> DataFrame:
-    """Each pair's shared product list once per member: (user_id, products)."""
-    return (pairs.select(F.explode(F.array("user_a", "user_b")).alias("user_id"),
-                         "products")
-                 .distinct())
-
-
-def relevant_likes(pairs: DataFrame) -> DataFrame:
-    """(user_id, product_id) likes that some affine partner shares."""
-    return (pair_members(pairs)
-            .select("user_id", F.explode("products").alias("product_id"))
-            .distinct())
-
-
-def product_triples(pairs: DataFrame) -> DataFrame:
-    """Every 3-product set each user shares with some partner, with the user.
-
-    Triples are built per user by two self-joins on user id with ordered
-    products (p1 < p2 < p3), so a heavy user's work is split across tasks by
-    adaptive skew handling instead of exploding one large array in one task.
+def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None) -> DataFrame:
+    """(products, user_id) for every product set of at least ``min_size`` items that
+    two or more users like, with all its likers.
+
+    Sets grow by one product at a time: a set of k that two users like is extended,
+    per user, by a product that forms a shared pair with its last one. A set that
+    only one user likes is dropped at once, so no pair of users is ever formed and
+    no user's list is too long. Without ``max_size`` the result holds every subset
+    of a shared list and grows as fast as their number.
     """
-    r = materialize(relevant_likes(pairs))
-    r1 = r.select("user_id", F.col("product_id").alias("p1"))
-    r2 = r.select("user_id", F.col("product_id").alias("p2"))
-    r3 = r.select("user_id", F.col("product_id").alias("p3"))
-    return (r1.join(r2, "user_id").where(F.col("p1") < F.col("p2"))
-              .join(r3, "user_id").where(F.col("p2") < F.col("p3"))
-              .select(F.array("p1", "p2", "p3").alias("products"), "user_id"))
+    pruned = prune_likes(liked, min_size).select("user_id", "product_id")
+
+    def kept(sets: DataFrame, keys: list[str]) -> DataFrame:
+        shared = sets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return materialize(sets.join(shared.drop("n"), keys, "left_semi"))
+
+    last, following = (pruned.withColumnRenamed("product_id", c) for c in ("last", "following"))
+    pairs = kept(last.join(following, "user_id").where("last < following"), ["last", "following"])
+    sets = pairs.select("user_id", F.array("last", "following").alias("products"),
+                        F.col("following").alias("last"))
+    found, size = sets.select("products", "user_id").where(F.lit(min_size <= 2)), 2
+    while max_size is None or size < max_size:
+        sets = kept(sets.join(pairs, ["user_id", "last"]).select(
+            "user_id", F.concat("products", F.array("following")).alias("products"),
+            F.col("following").alias("last")), ["products"])
+        size += 1
+        if sets.isEmpty():
+            break
+        if size >= min_size:
+            found = found.union(sets.select("products", "user_id"))
+    return found
 
 
 def group_users(sets: DataFrame, min_users: int = 2) -> DataFrame:
@@ -163,32 +166,6 @@ def group_users(sets: DataFrame, min_users: int = 2) -> DataFrame:
                 .where(F.col("n_users") >= min_users))
 
 
-def product_subsets(pairs: DataFrame, min_size: int = 3, max_size: int | None = None,
-                    max_products: int = 20) -> DataFrame:
-    """Every subset of ``min_size``..``max_size`` products of each user's shared
-    lists, with the user: (products, user_id).
-
-    The number of subsets grows as 2^k in the length k of a shared list, so a
-    list longer than ``max_products`` raises instead of silently exploding.
-    """
-    members = materialize(pair_members(pairs))
-    longest = members.agg(F.max(F.size("products"))).first()[0] or 0
-    if longest > max_products:
-        raise ValueError(
-            f"a shared product list holds {longest} products; enumerating its "
-            f"subsets exceeds max_products={max_products}")
-    masks = F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size(products)) - 1"))
-    width = F.bit_count("mask")
-    keep = width >= min_size
-    if max_size is not None:
-        keep = keep & (width <= max_size)
-    picked = F.filter("products", lambda x, i: F.getbit(F.col("mask"), i) == 1)
-    return (members.select("user_id", "products", F.explode(masks).alias("mask"))
-                   .where(keep)
-                   .select(picked.alias("products"), "user_id")
-                   .distinct())
-
-
 def set_likers(sets: DataFrame, liked: DataFrame) -> DataFrame:
     """(products, user_id, common): for each product set, every user liking at
     least one of its products, with the sorted products of the set they like."""

@@ -40,8 +40,3 @@ def lsh_candidates(signatures: DataFrame, key: str) -> DataFrame:
     b = signatures.select(F.col(key).alias("b"), "band", "signature")
     return (a.join(b, ["band", "signature"]).where(F.col("a") < F.col("b"))
              .select("a", "b").distinct())
-
-
-def lsh_recall(similarity: float, bands: int, rows: int) -> float:
-    """Probability that a pair of the given Jaccard similarity becomes a candidate."""
-    return 1.0 - (1.0 - similarity ** rows) ** bands

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebud.operators.affinity import (
-    affine_pairs, candidate_pairs, closed_sets, group_users, likes, product_subsets,
-    product_triples, prune_likes, shared_products)
+    affine_pairs, candidate_pairs, closed_sets, group_users, likes, prune_likes,
+    shared_products, shared_sets)
 from tastebud.operators.graph import connected_components
 from tastebud.operators.ranking import with_position
 from tastebud.operators.sketches import lsh_candidates, minhash_bands
@@ -50,8 +50,7 @@ def _ordered_groups(groups: DataFrame) -> DataFrame:
 def affinity_groups(reviews: DataFrame, min_score: int | None = 4) -> DataFrame:
     """Every product triple liked by at least two users, with all its likers,
     numbered by first user and then products."""
-    pairs = affinity_pairs(reviews, min_score, 3)
-    return _ordered_groups(group_users(product_triples(pairs)))
+    return _ordered_groups(group_users(shared_sets(likes(reviews, min_score), 3, 3)))
 
 
 def affinity_groups_unfiltered(reviews: DataFrame) -> DataFrame:
@@ -60,11 +59,12 @@ def affinity_groups_unfiltered(reviews: DataFrame) -> DataFrame:
 
 
 def affinity_groups_all_sizes(reviews: DataFrame, min_score: int = 4, min_size: int = 3,
-                              max_size: int | None = None,
-                              max_products: int = 20) -> DataFrame:
-    """Every product set of ``min_size`` or more items liked by at least two users."""
-    pairs = affinity_pairs(reviews, min_score, min_size)
-    groups = group_users(product_subsets(pairs, min_size, max_size, max_products))
+                              max_size: int | None = None) -> DataFrame:
+    """Every product set of ``min_size`` or more items liked by at least two users.
+
+    ``max_size`` bounds the sets; without it a long shared list gives all its subsets.
+    """
+    groups = group_users(shared_sets(likes(reviews, min_score), min_size, max_size))
     return groups.select("products", F.size("products").cast("int").alias("n_products"),
                          "users", "n_users")
 
@@ -86,9 +86,15 @@ def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4,
 
 def affinity_components(reviews: DataFrame, min_score: int = 4,
                         min_common: int = 3) -> DataFrame:
-    """Connected components of the graph linking affine users."""
-    pairs = affinity_pairs(reviews, min_score, min_common)
-    comps = connected_components(pairs, "user_a", "user_b")
+    """Connected components of the graph linking affine users.
+
+    Users who share ``min_common`` products share a set of that size, so linking the
+    users of every such set to its first one connects the same users.
+    """
+    sets = shared_sets(likes(reviews, min_score), min_common, min_common)
+    first = sets.groupBy("products").agg(F.min("user_id").alias("first"))
+    links = sets.join(first, "products").select("first", "user_id").distinct()
+    comps = connected_components(links, "first", "user_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return (comps.join(sizes, "component")
                  .select(F.col("node").alias("user_id"),

@@ -26,7 +26,7 @@ from tastebud.plans.users import appreciation_from_sums, exact_sums, review_help
 
 def approx_reviewers_per_product_year(reviews: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct reviewers of every product in every year."""
-    return (reviews.where(F.col("unix_time").isNotNull() & F.col("product_id").isNotNull()
+    return (reviews.where(epoch_year("unix_time").isNotNull() & F.col("product_id").isNotNull()
                           & F.col("user_id").isNotNull())
             .withColumn("year", epoch_year("unix_time"))
             .groupBy(*KEYS)
@@ -35,7 +35,7 @@ def approx_reviewers_per_product_year(reviews: DataFrame, rsd: float = 0.02) ->
 
 def approx_users_per_year(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct active reviewers per year."""
-    return (reviews.where(F.col("unix_time").isNotNull() & F.col("user_id").isNotNull())
+    return (reviews.where(epoch_year("unix_time").isNotNull() & F.col("user_id").isNotNull())
             .withColumn("year", epoch_year("unix_time"))
             .groupBy("year").agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
@@ -48,7 +48,7 @@ def approx_top_products_per_year(reviews: DataFrame, n_products: int = 10) -> Da
     ``n_products`` rows per task before the final shuffle, so the exact answer
     costs no more than a sketch would and has no error at all.
     """
-    counts = (reviews.where(F.col("unix_time").isNotNull() & F.col("product_id").isNotNull())
+    counts = (reviews.where(epoch_year("unix_time").isNotNull() & F.col("product_id").isNotNull())
               .withColumn("year", epoch_year("unix_time"))
               .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("review_count")))
     return top_products(counts, n_products).select("year", "product_id", "review_count")

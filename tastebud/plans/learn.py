@@ -102,16 +102,16 @@ def fit_recommender(reviews: DataFrame, rank: int = 10, max_iter: int = 10,
     return model, ratings, users, items
 
 
-def recommend(model, ratings: DataFrame, users: DataFrame, items: DataFrame,
+def recommend(model, reviewed: DataFrame, users: DataFrame, items: DataFrame,
               n: int = 10) -> DataFrame:
-    """Per user, the ``n`` products without a rating that score highest.
+    """Per user, the ``n`` products outside ``reviewed`` (``u``, ``i``) that score highest.
 
     Recommendations are asked for ``n`` plus a margin; the few users whose top
-    list is mostly products they already rated are asked again with a doubled
-    margin until every user has ``n`` unrated products or none are left.
+    list is mostly products they already reviewed are asked again with a doubled
+    margin until every user has ``n`` such products or none are left.
     """
     n_items = items.count()
-    seen = ratings.select("u", "i")
+    seen = reviewed.select("u", "i")
     pending = users.select("u")
     chunks = []
     k = n + 10
@@ -142,5 +142,8 @@ def recommend(model, ratings: DataFrame, users: DataFrame, items: DataFrame,
 def product_recommendations(reviews: DataFrame, n: int = 10, **params) -> DataFrame:
     """Per reviewer, the ``n`` unreviewed products with the highest predicted
     score from a factor model (ALS) of their scores."""
-    model, ratings, users, items = fit_recommender(reviews, **params)
-    return recommend(model, ratings, users, items, n)
+    model, _, users, items = fit_recommender(reviews, **params)
+    # A review without a score gives no rating, but its product is not new to the user.
+    reviewed = materialize(reviews.select("user_id", "product_id").distinct()
+                           .join(users, "user_id").join(items, "product_id").select("u", "i"))
+    return recommend(model, reviewed, users, items, n)

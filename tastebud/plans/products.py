@@ -28,7 +28,7 @@ KEYS = ["year", "product_id"]
 
 def dated_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with a usable time and product, tagged with their UTC year."""
-    return (reviews.where(F.col("unix_time").isNotNull() & F.col("product_id").isNotNull())
+    return (reviews.where(epoch_year("unix_time").isNotNull() & F.col("product_id").isNotNull())
                    .withColumn("year", epoch_year("unix_time")))
 
 
@@ -175,7 +175,7 @@ def review_tokens(reviews: DataFrame, tokenizer: str = "spaced") -> DataFrame:
 
 def reviews_per_year(reviews: DataFrame) -> DataFrame:
     """Rows, distinct products and distinct reviewers per year."""
-    return (reviews.where(F.col("unix_time").isNotNull())
+    return (reviews.where(epoch_year("unix_time").isNotNull())
             .withColumn("year", epoch_year("unix_time"))
             .groupBy("year")
             .agg(F.count(F.lit(1)).alias("reviews"),
@@ -185,7 +185,7 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
 
 def score_distribution_per_year(reviews: DataFrame) -> DataFrame:
     """Reviews per (year, score), scores outside 1..5 included."""
-    return (reviews.where(F.col("unix_time").isNotNull() & F.col("score").isNotNull())
+    return (reviews.where(epoch_year("unix_time").isNotNull() & F.col("score").isNotNull())
             .withColumn("year", epoch_year("unix_time"))
             .groupBy("year", "score").agg(F.count(F.lit(1)).alias("reviews")))
 
@@ -194,7 +194,7 @@ def score_distribution_per_year(reviews: DataFrame) -> DataFrame:
 def top_reviewers_per_year(reviews: DataFrame, n_users: int = 10) -> DataFrame:
     """The ``n_users`` users who wrote the most reviews each year, ranked 1..n
     (ties by user id); repeats count."""
-    counts = (reviews.where(F.col("unix_time").isNotNull() & F.col("user_id").isNotNull())
+    counts = (reviews.where(epoch_year("unix_time").isNotNull() & F.col("user_id").isNotNull())
               .groupBy(epoch_year("unix_time").alias("year"), "user_id")
               .agg(F.count(F.lit(1)).alias("reviews")))
     ranked = top_n_per_group(counts, ["year"], [F.desc("reviews"), F.asc("user_id")],

@@ -87,11 +87,12 @@ def _stack(one_row: DataFrame) -> DataFrame:
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """The export with tags and ASCII punctuation deleted from ``text``.
 
-    Case, digits, white space and other characters stay; every row is kept.
+    Case, digits, white space and other characters stay; every row is kept. Rows are
+    ordered by review id.
     Writing it as one ordered CSV file is :func:`tastebud.sources.writers.write_single_csv`.
     """
     return reviews.select(*[strip_markup("text").alias("text") if c == "text" else F.col(c)
-                            for c in REVIEW_COLUMNS])
+                            for c in REVIEW_COLUMNS]).orderBy("review_id")
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the jobs above.

@@ -15,7 +15,7 @@ per input row and copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastebud.schema import REVIEW_COLUMNS
@@ -71,9 +71,12 @@ def scale_up_reviews(reviews: DataFrame, factor: int = 5, seed: int = 42,
     """The input plus ``factor - 1`` perturbed copies, with ``copy_no`` 0..factor-1."""
     if factor < 1:
         raise ValueError("factor must be at least 1")
-    row_key = F.concat_ws("-", F.xxhash64(*REVIEW_COLUMNS).cast("string"),
-                          F.hash(*REVIEW_COLUMNS).cast("string"))
-    copies = reviews.select(*REVIEW_COLUMNS, row_key.alias("row_key"),
+    digest = F.struct(F.xxhash64(*REVIEW_COLUMNS).alias("a"), F.hash(*REVIEW_COLUMNS).alias("b"))
+    # Equal rows are numbered, so that each draws for itself.
+    repeat = F.row_number().over(Window.partitionBy("digest").orderBy("digest"))
+    row_key = F.concat_ws("-", *(c.cast("string") for c in (
+        F.col("digest.a"), F.col("digest.b"), repeat)))
+    copies = reviews.withColumn("digest", digest).select(*REVIEW_COLUMNS, row_key.alias("row_key")).select("*",
                             F.explode(F.sequence(F.lit(0), F.lit(factor - 1))).alias("copy_no"))
     c, k = F.col("copy_no"), F.col("row_key")
     original = c == 0

@@ -61,8 +61,10 @@ def work_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
-        root = _LOCAL_ROOTS.setdefault(id(spark.sparkContext),
-                                       tempfile.mkdtemp(prefix="tastebud-"))
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tastebud-")
+        root = _LOCAL_ROOTS[key]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root

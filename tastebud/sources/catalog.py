@@ -42,11 +42,6 @@ def export_directory(spark: SparkSession, table: str, path: str, sep: str = ",")
     spark.catalog.dropTempView(view)
 
 
-def run_statement(spark: SparkSession, sql: str, **params) -> DataFrame:
-    """Run one parameterized statement; names go through ``IDENTIFIER(:name)``."""
-    return spark.sql(sql, args=params)
-
-
 def affinity_pairs_tables(spark: SparkSession, reviews_table: str, prefix: str,
                           min_score: int = 4, min_common: int = 3) -> DataFrame:
     """The affinity pairs as a warehouse script: the liked reviews and the pairs
@@ -55,9 +50,3 @@ def affinity_pairs_tables(spark: SparkSession, reviews_table: str, prefix: str,
 
     liked = save_table(likes(spark.table(reviews_table), min_score), f"{prefix}_likes")
     return save_table(affine_pairs(liked, min_common), f"{prefix}_pairs")
-
-
-def ranked_export(df: DataFrame, order_col: str = "position") -> DataFrame:
-    """Rows in ``order_col`` order without the ordering column, for exports."""
-    return df.orderBy(order_col).drop(order_col) if order_col in df.columns else df
-

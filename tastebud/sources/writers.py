@@ -54,10 +54,9 @@ def write_single_csv(df: DataFrame, path: str, order_by: list[str],
     """Write one CSV file with a header, globally ordered by ``order_by``.
 
     One task writes every row, so this is for exports that must be a single
-    file; the sort itself is distributed (range partitioning) and the single
-    task only merges the sorted runs.
+    file. That task also sorts them, spilling to disk as needed.
     """
-    (flatten_arrays(df).orderBy(*order_by).coalesce(1)
+    (flatten_arrays(df).repartition(1).sortWithinPartitions(*order_by)
         .write.mode(mode).options(**CSV_OPTIONS).option("header", "true").csv(path))
 
 

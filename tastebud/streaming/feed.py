@@ -79,41 +79,21 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoi
 
 
 # Landing: one row per event, with its earliest arrival.
-_SPAN = T.StructType([T.StructField("first", T.TimestampType()),
-                      T.StructField("last", T.TimestampType())])
-
-
-def start_landing(feed: DataFrame, out: str, checkpoint: str, horizon_hours: int = 48,
+def start_landing(feed: DataFrame, out: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Append each new event (rows equal in all ten review columns) once.
 
-    Within a batch, copies collapse to their earliest arrival; copies landed by
-    earlier batches are found by a null-safe anti join against the landed rows
-    of the last ``horizon_hours`` before the batch, the window in which the feed
-    redelivers. A one-row-per-batch index of arrival spans (``out/_spans``)
-    tells which earlier batches can hold such rows, so only those are read.
+    Within a batch, copies collapse to their earliest arrival. Copies landed by any
+    earlier batch are found by a null-safe anti join on review id and the other
+    columns, however long ago they came.
     """
     spark = feed.sparkSession
-    events_log, spans_log = f"{out}/events", f"{out}/_spans"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = batch.groupBy(*REVIEW_COLUMNS).agg(F.min("arrived_at").alias("arrived_at"))
-        span = batch.agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
-        first = span.first()["first"]
-        new = events
-        if first is not None:
-            since = F.lit(first) - F.expr(f"INTERVAL {int(horizon_hours)} HOURS")
-            recent = [r.batch_id for r in before_batch(read_log(spark, spans_log, _SPAN),
-                                                       batch_id)
-                      .where(F.col("last") >= since).select("batch_id").collect()]
-            if recent:
-                landed = (spark.read.schema(FEED_SCHEMA)
-                          .parquet(*[batch_path(events_log, b) for b in recent])
-                          .where(F.col("arrived_at") >= since))
-                same = [events[c].eqNullSafe(landed[c]) for c in REVIEW_COLUMNS]
-                new = events.join(landed, same, "left_anti")
-        write_batch(new, events_log, batch_id)
-        write_batch(span, spans_log, batch_id)
+        landed = before_batch(read_log(spark, f"{out}/events", FEED_SCHEMA), batch_id)
+        same = [events[c].eqNullSafe(landed[c]) for c in REVIEW_COLUMNS]
+        write_batch(events.join(landed, same, "left_anti"), f"{out}/events", batch_id)
 
     return _start(feed, handle, checkpoint, available_now)
 
@@ -244,12 +224,12 @@ _DAILY = T.StructType([T.StructField("day", T.DateType()),
 
 
 def start_daily_review_counts(feed: DataFrame, out: str, checkpoint: str,
-                              allowance: str = "2 days",
+                              allowance: str = "2 days 1 second",
                               available_now: bool = True) -> StreamingQuery:
     """Count distinct reviews per UTC day of writing.
 
-    The watermark trails the latest review time by ``allowance``; rows older
-    than it are dropped as late, and the de-duplication state of a day is
+    The watermark trails the latest review time by ``allowance``; rows at it or
+    older are dropped as late (so reviews exactly two days back still count), and the de-duplication state of a day is
     evicted once the watermark passes it, so state stays bounded.
     """
     _use_rocksdb(feed.sparkSession)

@@ -176,10 +176,10 @@ def test_pair_plan_has_no_cartesian_product(spark, sample):
     assert "BatchEvalPython" not in plan
 
 
-def test_subset_guard_refuses_huge_lists(spark):
-    df = liked(spark, [(u, f"p{i:02d}", 5) for u in "xy" for i in range(8)])
-    with pytest.raises(ValueError):
-        affinity.affinity_groups_all_sizes(df, max_products=5)
+def test_long_shared_lists_give_sets_up_to_a_size(spark):
+    df = liked(spark, [(u, f"p{i:02d}", 5) for u in "xy" for i in range(21)])
+    groups = affinity.affinity_groups_all_sizes(df, max_size=4)
+    assert groups.count() == 1330 + 5985  # 21 choose 3, and 4
 
 
 def test_maximal_sets_beyond_the_subset_limit(spark):
