@@ -17,8 +17,8 @@ approximate and learned variants (:mod:`tastebud.plans.approx`,
 (:mod:`tastebud.plans.synth`) and jobs over the live review feed
 (:mod:`tastebud.streaming`).
 
-Every job is a function from DataFrames to a lazy DataFrame; nothing runs
-until a sink or an action asks for rows.
+Every job is a function from DataFrames to a DataFrame. Jobs that rank, iterate
+or fit a model run Spark work when called; the others wait for a sink.
 """
 
 import sys
