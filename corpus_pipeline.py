@@ -18,7 +18,10 @@ from tastebud.session import run_folder
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept."""
     judged = quality_rules.judge(docs, quality_rules.language_references(docs))
-    return judged.where("rules.kept").select(*docs.columns)
+    # The row number keeps the optimizer from copying the rules' long expressions into
+    # the filter, once for every use, which planning does not survive.
+    numbered = judged.withColumn("__row", F.monotonically_increasing_id())
+    return numbered.where(F.col("rules.kept") & (F.col("__row") >= 0)).select(*docs.columns)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
