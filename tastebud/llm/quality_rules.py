@@ -6,9 +6,9 @@ language's reference is the median histogram of its documents. A text is rejecte
 when a histogram's Jensen-Shannon distance from the reference is too large, but
 only when the text is long enough for that histogram to mean something.
 
-Everything is built-in expressions: no Python runs on the executors. The
-documents are read twice, once for the references and once to judge them, so
-texts are never shuffled or stored.
+Everything is built-in expressions: no Python runs on the executors. Texts are
+never shuffled or stored. The query reads them once: it writes each document's
+measures, a few dozen numbers, and takes references and verdicts from those.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.llm.tables import read_table
+from tastebud.session import run_folder
 
 # Languages that get a reference of their own; all others share the pooled one.
 LANGUAGES = ("en", "de", "fr", "es")
@@ -41,19 +42,22 @@ _POOLED = "*"
 
 
 def _with_histograms(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``__words``, their characters ``__chars``, and two histograms:
-    ``__classes``, shares of characters by class, and ``__common``, shares of words
-    by common word."""
+    """``docs`` with ``__words``, their characters ``__chars``, those that are not
+    lower-case letters ``__rare``, and two histograms: ``__classes``, shares of
+    characters by class, and ``__common``, shares of words by common word."""
     # One step per column: a step's value is computed once, however often it is used.
-    chars, words, found = F.col("__chars"), F.col("__words"), F.col("__found")
-    classes = [F.length(F.regexp_replace(chars, f"[^{c}]+", "")) for c in CHARACTER_CLASSES]
+    chars, words, rare, found = (F.col(f"__{c}") for c in ("chars", "words", "rare", "found"))
+    # Most characters are lower-case letters; the other classes are counted among the rest.
+    classes = [F.length(chars) - F.length(rare),
+               *(F.length(F.regexp_replace(rare, f"[^{c}]+", "")) for c in CHARACTER_CLASSES[1:])]
     counts = [F.size(found) - F.size(F.array_remove(found, w)) for w in COMMON_WORDS]
     text = F.coalesce("text", F.lit(""))
     return (docs
-            .withColumn("__words", F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""))
+            .withColumn("__words", F.array_remove(F.split(text, r"[ \t-\r]+"), ""))
             .withColumns({"__chars": F.array_join(words, ""),
                           "__found": F.filter(F.transform(words, F.lower),
                                               lambda w: w.isin(*COMMON_WORDS))})
+            .withColumn("__rare", F.regexp_replace(chars, f"[a-z{CHARACTER_CLASSES[0]}]+", ""))
             .withColumns({"__classes": F.array(*classes), "__common": F.array(*counts)})
             .withColumns({"__classes": _shares("__classes", F.length(chars)),
                           "__common": _shares("__common", F.size(words))})
@@ -75,9 +79,13 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
     reaches the caller, whatever the size of ``docs``. Texts too short to be
     judged do not count.
     """
+    return _references(_with_histograms(docs.select("lang", "text"))
+                       .withColumn("__n_words", F.size("__words")))
+
+
+def _references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     language = F.when(F.col("lang").isin(*LANGUAGES), F.col("lang")).otherwise("")
-    rows = _with_histograms(docs.select(language.alias("lang"), "text")).where(
-        F.size("__words") >= MIN_WORDS)
+    rows = measured.where(F.col("__n_words") >= MIN_WORDS).withColumn("lang", language)
     bins = [(name, i) for name, n in (("__classes", len(CHARACTER_CLASSES) + 1),
                                       ("__common", len(COMMON_WORDS) + 1)) for i in range(n)]
     shares = rows.select("lang", *(F.round(F.col(name)[i], 3).alias(f"{name}{i}") for name, i in bins))
@@ -114,6 +122,43 @@ def _repeated_words(hashes: Column, order: Column, window: int) -> Column:
     return F.when(order.isNull(), 0).otherwise(covered["n"])
 
 
+def _window_hashes(docs: DataFrame, window: int) -> DataFrame:
+    """``docs`` with ``__hashes``, a hash of every ``window`` consecutive ``__words``.
+
+    Hashes of 1, 2, 4, ... words are joined to longer ones, a step per column, so the
+    work per word does not depend on the text's length.
+    """
+    docs = docs.withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w)))
+    covered = 1
+    while covered < window:
+        step = min(covered, window - covered)
+        docs = docs.withColumn("__hashes", F.transform(
+            "__hashes", lambda h, i: F.xxhash64(h, F.get("__hashes", i + step))))
+        covered += step
+    # The last ones reach past the end.
+    whole = F.greatest(F.size("__words") - (window - 1), F.lit(0))
+    return docs.withColumn("__hashes", F.slice("__hashes", 1, whole))
+
+
+def _measured(docs: DataFrame, window: int) -> DataFrame:
+    """``docs`` with the numbers that references and verdicts are made from, in
+    columns that begin with ``__``."""
+    text = F.coalesce("text", F.lit(""))
+    # Only texts in which some window repeats are sorted.
+    order = F.when(F.size(F.array_distinct("__hashes")) < F.size("__hashes"), F.sort_array(
+        F.transform("__hashes", lambda h, i: F.struct(h.alias("h"), (i + 1).alias("i")))))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    return (_window_hashes(_with_histograms(docs), window)
+            .withColumns({"__lines": lines, "__order": order})
+            .withColumns({
+                "__n_words": F.size("__words"),
+                "__word_chars": F.length("__chars"),
+                "__n_symbols": F.length(F.regexp_replace("__rare", r"[^#*$%&|<>]+", "")),
+                "__n_dup_lines": F.size("__lines") - F.size(F.array_distinct("__lines")),
+                "__n_repeat_words": _repeated_words(F.col("__hashes"), F.col("__order"), window)})
+            .drop("__words", "__chars", "__rare", "__hashes", "__lines", "__order"))
+
+
 def judge(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]],
           window: int = 8) -> DataFrame:
     """``docs`` with a struct ``rules`` (an input column of that name is replaced).
@@ -127,6 +172,10 @@ def judge(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]
     ``kept``. A null text counts as empty and fails; a null or unknown language
     is compared with the pooled reference. Equal rows get equal verdicts.
     """
+    return _judged(_measured(docs, window), references)
+
+
+def _judged(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
     def reference(part: int) -> Column:
         value = F.lit(None).cast("array<double>")
         if _POOLED in references:
@@ -137,46 +186,30 @@ def judge(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]
                                F.array(*map(F.lit, histograms[part]))).otherwise(value)
         return value
 
-    text = F.coalesce("text", F.lit(""))
-    words = F.col("__words")
-    hashes = F.when(F.size(words) > window, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (window - 1)),
-        lambda i: F.xxhash64(F.slice(words, i, window))))
-    # Only texts in which some window repeats are sorted.
-    order = F.when(F.size(F.array_distinct("__hashes")) < F.size("__hashes"), F.sort_array(
-        F.transform("__hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    counted = (_with_histograms(docs)
-               .withColumns({"__hashes": hashes, "__lines": lines})
-               .withColumn("__order", order))
-    n_words = F.size(words)
-    n_repeat = F.col("__repeat")
+    n_words, n_repeat, word_chars = (F.col(f"__{c}") for c in ("n_words", "n_repeat_words", "word_chars"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
     far = ((F.coalesce("__class_distance", F.lit(0.0)) > MAX_CLASS_DISTANCE)
            | (F.coalesce("__word_distance", F.lit(0.0)) > MAX_WORD_DISTANCE))
-    word_chars = F.length("__chars")
-    return (counted
+    return (measured
             .withColumns({
-                "__repeat": _repeated_words(F.col("__hashes"), F.col("__order"), window),
                 "__class_distance": F.when(word_chars >= MIN_CHARACTERS, jensen_shannon(
                     F.col("__classes"), reference(0))),
                 "__word_distance": F.when(n_words >= MIN_WORDS, jensen_shannon(
                     F.col("__common"), reference(1)))})
             .withColumn("rules", F.struct(
-                n_words.cast("long").alias("n_words"),
-                word_chars.cast("long").alias("word_chars"),
-                F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-                (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-                n_repeat.cast("long").alias("n_repeat_words"),
+                *(F.col(f"__{c}").cast("long").alias(c) for c in counts),
                 failed.alias("base_failed"),
                 F.col("__class_distance").alias("class_distance"),
                 F.col("__word_distance").alias("word_distance"),
                 (~failed & ~far).alias("kept")))
-            .drop("__words", "__chars", "__classes", "__common", "__hashes", "__lines", "__order",
-                  "__repeat", "__class_distance", "__word_distance"))
+            .drop("__classes", "__common", "__class_distance", "__word_distance", *(f"__{c}" for c in counts)))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    return judge(docs, language_references(docs)).select("doc_id", "rules.*")
+    path = run_folder(spark, "quality_rules")
+    _measured(docs, 8).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    return _judged(measured, _references(measured)).select("doc_id", "rules.*")
