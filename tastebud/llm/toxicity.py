@@ -2,7 +2,7 @@
 
 Labels mark whole documents, so training words are labelled first: words, or word
 beginnings, far more frequent in toxic than in clean documents mark the toxic words
-of toxic documents. The field (two states per word, sequences of one line each) is
+of toxic documents. The field (two states per word, sequences within a line) is
 fitted to them on a bounded sample of labelled documents. Forward-backward then
 gives every word of every document its chance of being toxic; the document's score
 comes from their sum, and runs of likely words are returned as spans.
@@ -24,6 +24,8 @@ from tastebud.llm.words import TokenRun, token_runs
 # Labelled documents of each class that the field is fitted to, at most.
 SAMPLE_PER_CLASS = 1500
 PREFIXES = (4, 6, 7)
+# A longer line is several sequences. States a few words apart hardly depend on each other.
+SEQUENCE_WORDS = 64
 _SLOTS = 1 << 20
 _ROUNDS = 40
 
@@ -50,9 +52,13 @@ def _features(run: TokenRun) -> np.ndarray:
 
 
 def _sequences(run: TokenRun) -> np.ndarray:
-    """Where the run's sequences begin: at every text and every line with a word."""
+    """Where the run's sequences begin: at every text and every line with a word, and
+    inside long lines after every ``SEQUENCE_WORDS`` words."""
     breaks = np.concatenate([run.texts[:-1], np.flatnonzero(run.data == 10)])
-    return np.unique(np.concatenate([np.searchsorted(run.starts, breaks), run.bounds[:-1]]))
+    lines = np.unique(np.concatenate([np.searchsorted(run.starts, breaks), run.bounds[:-1]]))
+    word = np.arange(len(run.starts))
+    place = word - lines[np.searchsorted(lines, word, "right") - 1]
+    return np.flatnonzero(place % SEQUENCE_WORDS == 0)
 
 
 def marginals(toxic: np.ndarray, begins: np.ndarray, transitions: np.ndarray):
@@ -111,42 +117,36 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
     if not 0 < toxic.sum() < len(toxic):
         return field
     runs = list(token_runs(texts, _between_words()))
-    features = [_features(r) for r in runs]
+    first = np.cumsum([0] + [len(r.starts) for r in runs])
+    slots = np.concatenate([_features(r).reshape(-1, 1 + len(PREFIXES)) for r in runs])
+    begins = np.concatenate([_sequences(r) + at for r, at in zip(runs, first)])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(r.bounds) for r in runs]))])
     # Documents of each class that hold a feature.
     held = np.zeros((2, _SLOTS))
-    for run, slots in zip(runs, features):
-        for i, (a, b) in enumerate(zip(run.bounds[:-1], run.bounds[1:])):
-            held[int(toxic[run.first + i]), np.unique(slots[a:b])] += 1
+    for label, a, b in zip(toxic, bounds[:-1], bounds[1:]):
+        held[int(label), np.unique(slots[a:b])] += 1
     share = (held + [[0.5], [0.0]]) / np.array([[np.sum(toxic == 0)], [toxic.sum()]])
     marks = (held[1] >= 4) & (share[1] > 20 * share[0]) & (share[1] > 0.01)
-    labels = [marks[slots].any(1) & np.repeat(toxic[r.first:r.first + len(r.bounds) - 1] == 1, np.diff(r.bounds))
-              for r, slots in zip(runs, features)]
-    begins = [_sequences(r) for r in runs]
-    seen = np.zeros((2, 2))
-    for y, start in zip(labels, begins):
-        inner = np.ones(len(y), bool)
-        inner[start[start < len(y)]] = False
-        np.add.at(seen, (y[:-1].astype(int), y[1:].astype(int)), inner[1:] if len(y) else 0)
+    y = marks[slots].any(1) & np.repeat(toxic == 1, np.diff(bounds))
+    inner = np.ones(len(y), bool)
+    inner[begins] = False
+    seen = np.bincount(2 * y[:-1][inner[1:]] + y[1:][inner[1:]], minlength=4).reshape(2, 2)
     step = np.zeros(_SLOTS)
     bias = -3.0
     for _ in range(_ROUNDS):
-        gradient, pairs, offset = -0.01 * field.weights, np.zeros((2, 2)), 0.0
-        for slots, y, start in zip(features, labels, begins):
-            chance, expected = marginals(bias + field.weights[slots].sum(1), start, field.transitions)
-            miss = y - chance
-            offset += miss.sum()
-            pairs += expected
-            for column in slots.T:
-                gradient += np.bincount(column, miss, _SLOTS)
+        chance, pairs = marginals(bias + field.weights[slots].sum(1), begins, field.transitions)
+        miss = y - chance
+        gradient = -0.01 * field.weights
+        for column in slots.T:
+            gradient += np.bincount(column, miss, _SLOTS)
         step += gradient ** 2
         field.weights += 0.5 * gradient / np.sqrt(step + 1e-6)
-        bias += np.clip(offset / sum(map(len, labels)) * 10, -0.5, 0.5)
+        bias += np.clip(miss.sum() / max(1, len(y)) * 10, -0.5, 0.5)
         field.transitions += 0.5 * (seen - pairs) / (seen + pairs + 10)
     # A constant goes into the weights of the first feature, which every word has.
     field.transitions -= field.transitions[0, 0]
-    field.weights[:] += bias / features[0].shape[1]
-    evidence = np.concatenate([_evidence(marginals(
-        field.weights[s].sum(1), b, field.transitions)[0], r.bounds) for r, s, b in zip(runs, features, begins)])
+    field.weights[:] += bias / slots.shape[1]
+    evidence = _evidence(marginals(field.weights[slots].sum(1), begins, field.transitions)[0], bounds)
     for _ in range(25):  # Newton steps of a logistic regression
         p = 1 / (1 + np.exp(-np.clip(evidence @ field.scale, -30, 30)))
         hessian = (evidence * (p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(3)
