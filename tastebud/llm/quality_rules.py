@@ -7,8 +7,8 @@ when a histogram's Jensen-Shannon distance from the reference is too large, but
 only when the text is long enough for that histogram to mean something.
 
 Everything is built-in expressions: no Python runs on the executors. Texts are
-never shuffled or stored. The query reads them once: it writes each document's
-measures, a few dozen numbers, and takes references and verdicts from those.
+never shuffled, and measured once: each document's measures, a few dozen numbers,
+are written out, and references and verdicts are made from those.
 """
 
 from __future__ import annotations
@@ -79,8 +79,15 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
     reaches the caller, whatever the size of ``docs``. Texts too short to be
     judged do not count.
     """
-    return _references(_with_histograms(docs.select("lang", "text"))
-                       .withColumn("__n_words", F.size("__words")))
+    return _references(_stored(_with_histograms(docs.select("lang", "text"))
+                               .select("lang", F.size("__words").alias("__n_words"), "__classes", "__common")))
+
+
+def _stored(measured: DataFrame) -> DataFrame:
+    """``measured`` from a table in the shared folder, so that no text is measured twice."""
+    path = run_folder(measured.sparkSession, "quality_rules")
+    measured.write.parquet(path)
+    return measured.sparkSession.read.parquet(path)
 
 
 def _references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
@@ -206,10 +213,17 @@ def _judged(measured: DataFrame, references: dict[str, tuple[list[float], list[f
             .drop("__classes", "__common", "__class_distance", "__word_distance", *(f"__{c}" for c in counts)))
 
 
+def accepted(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, judged by the references of all of them.
+
+    Rows are stored with their measures: that costs less than measuring them again.
+    """
+    measured = _stored(_measured(docs, 8))
+    return _judged(measured, _references(measured)).where("rules.kept").select(*docs.columns)
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    path = run_folder(spark, "quality_rules")
-    _measured(docs, 8).drop("text").write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = _stored(_measured(docs, 8).drop("text"))
     return _judged(measured, _references(measured)).select("doc_id", "rules.*")
