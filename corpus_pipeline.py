@@ -8,7 +8,6 @@ and returns the documents it keeps. ``run`` applies them all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastebud.llm import decontamination, line_dedup, mixing, ngram_join, quality_rules
 from tastebud.llm.tables import read_table
@@ -17,11 +16,7 @@ from tastebud.session import run_folder
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    judged = quality_rules.judge(docs, quality_rules.language_references(docs))
-    # The row number keeps the optimizer from copying the rules' long expressions into
-    # the filter, once for every use, which planning does not survive.
-    numbered = judged.withColumn("__row", F.monotonically_increasing_id())
-    return numbered.where(F.col("rules.kept") & (F.col("__row") >= 0)).select(*docs.columns)
+    return quality_rules.accepted(docs)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
