@@ -12,6 +12,7 @@ a sliver of the documents' hashes out of the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,9 @@ from tastebud.llm.filters import bit_filter, passes
 from tastebud.llm.tables import keep, read_table
 from tastebud.llm.words import sequence_hashes, word_hashes
 
-# 1: the word counts; 0: it may be any word.
-MASKS = ("111010111", "110111011", "101101111")
+# 1: the word counts; 0: it may be any word. Wherever the differing words are, one of
+# these fits into every stretch of MIN_WORDS words or more with MIN_EQUAL of them equal.
+MASKS = ("1111011", "1110100011", "10011111", "111101001")
 MIN_WORDS = 13
 MIN_EQUAL = 0.8
 
@@ -53,12 +55,20 @@ def _seeds(masks: tuple[str, ...], bits: np.ndarray | None = None):
     return seeds
 
 
-def _best_stretch(equal: np.ndarray, min_equal: float) -> tuple[int, int]:
-    """The longest-scoring stretch whose share of equal words is ``min_equal`` at least."""
-    score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - min_equal, -min_equal))])
-    lowest = np.minimum.accumulate(score)
-    end = int(np.argmax(score - lowest))
-    return int(np.argmin(score[:end + 1])), end
+def _best_stretch(equal: np.ndarray, min_words: int, min_equal: float) -> tuple[int, int] | None:
+    """The highest-scoring stretch of ``min_words`` words or more with ``min_equal`` of them equal.
+
+    Equal words add to a stretch's score and others take from it, so that the score is
+    negative just when too few are equal.
+    """
+    if len(equal) < min_words:
+        return None
+    share = Fraction(str(min_equal))
+    score = np.concatenate([[0], np.cumsum(equal * share.denominator - share.numerator)])
+    begins = score[:len(score) - min_words]
+    gain = score[min_words:] - np.minimum.accumulate(begins)
+    last = int(np.argmax(gain))
+    return (int(np.argmin(begins[:last + 1])), last + min_words) if gain[last] >= 0 else None
 
 
 def _verified(min_words: int, min_equal: float):
@@ -79,8 +89,9 @@ def _verified(min_words: int, min_equal: float):
                 for shift in shifts:
                     low, high = max(0, -shift), min(len(asked), len(words) - shift)
                     equal = asked[low:high] == words[low + shift:high + shift]
-                    a, b = _best_stretch(equal, min_equal)
-                    if b - a >= min(min_words, len(asked)):
+                    found = _best_stretch(equal, min(min_words, len(asked)), min_equal)
+                    if found:
+                        a, b = found
                         best = max(best or (0,), (int(equal[a:b].sum()), -(low + a + shift), b - a))
                 if best:
                     rows.append((doc, item, -best[1], best[2], best[0]))

@@ -103,6 +103,17 @@ def test_benchmark_texts_are_found_despite_substitutions(spark, docs, empty):
     assert decontamination.benchmark_overlaps(empty, benchmark).count() == 0
 
 
+def test_benchmark_texts_are_found_wherever_words_differ(spark):
+    item = [f"word{k}" for k in range(13)]
+    places = [(a, b) for a in range(13) for b in range(a, 13)]
+    rows = [(i, " ".join("other" if k in gone else w for k, w in enumerate(item))) for i, gone in enumerate(places)]
+    rows.append((900, " ".join("other" if k in (2, 6, 10) else w for k, w in enumerate(item))))
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    got = {r["doc_id"]: (r["start"], r["n_words"], r["n_equal"]) for r in found.collect()}
+    assert got == {i: (0, 13, 13 - len(set(gone))) for i, gone in enumerate(places)}
+
+
 def test_word_frequency_scores_and_proper_probabilities(docs, empty):
     trains = F.col("doc_id") % 2 == 0
     tokens = {i: [*words(t), None] for i, t, *_ in ROWS}
