@@ -108,9 +108,11 @@ def _evidence(chance: np.ndarray, bounds: np.ndarray) -> np.ndarray:
                      np.log(100 * expected / np.maximum(n, 1) + 1e-3)], 1)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
+def fit(texts: pa.Array, toxic: np.ndarray, totals: tuple[int, int]) -> Field:
     """Fit a field to whole texts and their labels (1 toxic, 0 clean).
 
+    ``totals`` are the numbers of clean and toxic texts that these were drawn from.
+    Scores are chances among all of those, however many of each class were drawn.
     Without examples of both classes the field finds nothing toxic.
     """
     field = Field(np.zeros(_SLOTS), np.zeros((2, 2)), np.array([-10.0, 0.0, 0.0]))
@@ -147,10 +149,14 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Field:
     field.transitions -= field.transitions[0, 0]
     field.weights[:] += bias / slots.shape[1]
     evidence = _evidence(marginals(field.weights[slots].sum(1), begins, field.transitions)[0], bounds)
+    # A text counts for all of its class that it stands for; the mean weight is 1.
+    weight = (np.array(totals) / np.bincount(toxic, minlength=2))[toxic]
+    weight /= weight.mean()
+    field.scale = np.zeros(3)  # from far away, the steps may never settle
     for _ in range(25):  # Newton steps of a logistic regression
         p = 1 / (1 + np.exp(-np.clip(evidence @ field.scale, -30, 30)))
-        hessian = (evidence * (p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(3)
-        change = np.linalg.solve(hessian, evidence.T @ (toxic - p) - 0.1 * field.scale)
+        hessian = (evidence * (weight * p * (1 - p))[:, None]).T @ evidence + 0.1 * np.eye(3)
+        change = np.linalg.solve(hessian, evidence.T @ (weight * (toxic - p)) - 0.1 * field.scale)
         field.scale = field.scale + np.clip(change, -2, 2)
     return field
 
@@ -182,16 +188,23 @@ def toxic_words(docs: DataFrame, labelled: DataFrame, sample_per_class: int = SA
 
     ``labelled`` holds (doc_id, text, toxic); at most ``sample_per_class`` rows of
     each class, chosen by a hash of the id, are used. ``score`` is the chance that
-    the document is toxic; ``offsets`` are the byte places of words whose own chance
-    reaches ``threshold``. Null and empty texts score as texts without a toxic word.
+    the document is toxic, given the classes' shares in all of ``labelled``;
+    ``offsets`` are the byte places of words whose own chance reaches ``threshold``. Null and empty texts score as texts without a toxic word.
     """
-    samples = [labelled.where((F.col("toxic") == k) & F.col("text").isNotNull())
-               .select("doc_id", "text", "toxic")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class) for k in (0, 1)]
+    labelled = labelled.where("toxic in (0, 1) and text is not null").select("doc_id", "text", "toxic")
+    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    samples = []
+    for k in (0, 1):
+        # Ids are picked first, so that no other texts are moved.
+        own = labelled.where(F.col("toxic") == k)
+        picked = own.select(F.col("doc_id").alias("picked")).orderBy(F.xxhash64("picked"), "picked").limit(sample_per_class)
+        samples.append(own.join(F.broadcast(picked), F.col("doc_id").eqNullSafe(F.col("picked")), "left_semi")
+                       .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_class))
     found = [s.toArrow() for s in samples]
     table = pa.concat_tables(found)
     texts = table.column("text").cast(pa.large_string()).combine_chunks()
-    field = fit(texts, table.column("toxic").to_numpy().astype(int))
+    field = fit(texts, table.column("toxic").to_numpy().astype(int),
+                (totals.get(0, 0), totals.get(1, 0)))
     return docs.select("doc_id", "text").mapInArrow(
         _tagged(field, threshold), "doc_id long, score double, offsets array<long>")
 

@@ -40,6 +40,15 @@ def test_toxic_documents_and_their_words(spark):
     assert len(nothing) == len(got) and all(r["score"] < 0.3 for r in nothing)
 
 
+def test_toxicity_scores_follow_the_share_of_toxic_documents(spark):
+    rows = [(i, t, int(i % 10 == 0)) for i, t, _ in _texts(600, lambda own, draw: own)]
+    # Half of the toxic texts hold a bad word; the others look like clean ones.
+    for some in (rows, [(i, f"{t} {BAD[0]}" if i % 20 == 0 else t, y) for i, t, y in rows]):
+        labelled = spark.createDataFrame(some, "doc_id long, text string, toxic int")
+        scores = [r["score"] for r in toxicity.toxic_words(labelled, labelled, sample_per_class=60).collect()]
+        assert 0.07 < sum(scores) / len(scores) < 0.13
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rows = list(_texts(600, lambda own, draw: [w.upper() + "!!" for w in own]))
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(900, None), (901, "")], "doc_id long, text string")
