@@ -19,23 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tastebud.llm.tables import read_table
-from tastebud.llm.words import text_bytes
+from tastebud.llm.words import text_runs
 
 MARKS = (b"<P>", b"<S>", b"<M>")
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 _MARK = len(MARKS[0])
-# Texts are taken in runs of about this many bytes, so index arrays stay small.
-_RUN = 1 << 22
-
-
-def _runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive texts of a column: first and last index, their bytes and bounds."""
-    data, bounds = text_bytes(column)
-    first = 0
-    while first < len(bounds) - 1:
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _RUN, "right")) - 1)
-        yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
-        first = last
 
 
 def _marks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +137,7 @@ def rearrange(docs: DataFrame, seed: int = 1, plain_percent: int = 10, spm_perce
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.string()).fill_null("").to_pylist()
-            for first, last, data, bounds in _runs(batch.column("text")):
+            for first, last, data, bounds in text_runs(batch.column("text")):
                 draws = np.array([np.frombuffer(hashlib.sha256(f"{seed}:{i}".encode()).digest()[:16], ">u4")
                                   for i in ids[first:last]]).astype(np.int64)
                 out, sizes, form, n, cuts = _rearranged(data, bounds, draws, plain_percent, spm_percent)
@@ -172,7 +160,7 @@ def restore(rearranged: DataFrame) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             forms = np.array(batch.column("form").to_pylist(), object)
-            for first, last, out, bounds in _runs(batch.column("output")):
+            for first, last, out, bounds in text_runs(batch.column("output")):
                 yield _batch(batch.slice(first, last - first), schema,
                              {"restored": _texts(*_restored(out, bounds, forms[first:last]))})
 

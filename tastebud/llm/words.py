@@ -38,6 +38,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def text_runs(column: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Consecutive texts of a column, about ``size`` bytes at a time, so that arrays over
+    their bytes stay small: first and last index, the bytes and the texts' bounds in them."""
+    data, bounds = text_bytes(column)
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+        yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
+        first = last
+
+
 def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
