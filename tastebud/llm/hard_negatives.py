@@ -10,7 +10,6 @@ scores; for the others, the bounds are handed on to the next anchors of the tree
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -181,8 +180,10 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     vector. Missing last components are zero. Scores are exact up to 2**53.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    valid = (vectors.where("vec_id is not null and label is not null and vector is not null").where(finite)
-             .select(F.col("vec_id").cast("long"), F.struct(F.col("label").cast("long").alias("label"), "vector", anchors.alias("anchor")).alias("row"))
+    given = vectors.where("vec_id is not null and label is not null and vector is not null")
+    valid = (given.where(finite)
+             .select(F.col("vec_id").cast("long"), F.struct(
+                 F.col("label").cast("long").alias("label"), "vector", anchors.alias("anchor")).alias("row"))
              .groupBy("vec_id").agg(F.max("row").alias("row")).select("vec_id", "row.*"))
     rows = keep(valid)
     n, width, n_anchors = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1)),
@@ -207,7 +208,8 @@ def hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5, nega
     held = rows.select("vec_id", "label", "vector", part(chunks, 2, "chunk"))
     settings = (chunks, blocks, scale)
     target = "array<struct<id: long, score: long>>"
-    first = trees.withColumn("targets", F.array(F.struct(F.lit(None).alias("id"), F.lit(None).alias("score"))).cast(target))
+    anyone = F.array(F.struct(F.lit(None).alias("id"), F.lit(None).alias("score"))).cast(target)
+    first = trees.withColumn("targets", anyone)
     found = _scored(held, first, *settings, positives, True, low, high)
     targets = found.groupBy(F.col("anchor_id").alias("vec_id")).agg(
         F.collect_list(F.struct(F.col("found_id").alias("id"), "score")).alias("targets"))
