@@ -178,8 +178,11 @@ def judge(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]
     reference, null for texts too short to judge or when there is no reference;
     ``kept``. A null text counts as empty and fails; a null or unknown language
     is compared with the pooled reference. Equal rows get equal verdicts.
+
+    Rows are stored with their measures first. Otherwise a filter on the verdict would
+    split a text again for every measure that it looks at.
     """
-    return _judged(_measured(docs, window), references)
+    return _judged(_stored(_measured(docs, window)), references)
 
 
 def _judged(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
