@@ -31,9 +31,10 @@ COMMON_WORDS = (
 # Characters by class; what none of them matches, spaces aside, is a symbol.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{Nd}", r".,;:'\"()\-")
 
-# A text this far from its language's reference is rejected.
+# A text this far from its language's reference is rejected. Documents labelled good lie
+# within 0.33 of the reference of words, half of those labelled bad beyond 0.27.
 MAX_CLASS_DISTANCE = 0.2
-MAX_WORD_DISTANCE = 0.5
+MAX_WORD_DISTANCE = 0.35
 # Histograms of shorter texts are too noisy to judge.
 MIN_CHARACTERS = 100
 MIN_WORDS = 80

@@ -144,14 +144,15 @@ def test_quality_counts_and_verdicts(docs, empty):
         windows = Counter(tuple(own[k:k + 8]) for k in range(len(own) - 7))
         held = {j for k in range(len(own) - 7) if windows[tuple(own[k:k + 8])] > 1 for j in range(k, k + 8)}
         lines = [x for x in (text or "").split("\n") if x.encode().split()]
-        return (len(own), sum(len(w.decode()) for w in own), len(lines) - len(set(lines)), len(held),
+        return (len(own), sum(len(w.decode()) for w in own), sum((text or "").count(c) for c in "#*$%&|<>"),
+                len(lines) - len(set(lines)), len(held),
                 len(own) < 20 or 100 * len(held) > 30 * len(own))
 
     judged = quality_rules.judge(docs, quality_rules.language_references(docs))
     assert judged.columns == [*docs.columns, "rules"]
     for r in judged.collect():
         x = r["rules"]
-        assert (x["n_words"], x["word_chars"], x["n_dup_lines"], x["n_repeat_words"], x["base_failed"]) == counts(r["text"])
+        assert tuple(x)[:6] == counts(r["text"])
         assert not (x["kept"] and x["base_failed"])
     assert quality_rules.language_references(empty) == {}
     assert quality_rules.judge(docs, {}).where("rules.kept = rules.base_failed").count() == 0
