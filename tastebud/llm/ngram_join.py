@@ -10,6 +10,9 @@ Large clusters of near copies would still give a pair for any two members, so
 pairs come in rounds. First every node is compared with one leader per group and
 per shared shingle, which connects most of a cluster in linear work. Then only
 members of different components are compared, and all of those are.
+
+Before whole sets are compared, a sketch of a few bytes per set bounds their overlap.
+It rules out most of the pairs that are not similar, and never one that is.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.llm.filters import bit_filter, passes
-from tastebud.llm.tables import keep, read_table
+from tastebud.llm.tables import keep, read_table, release
 from tastebud.llm.words import mix, sequence_hashes, word_hashes
 from tastebud.operators.graph import connected_components
 
@@ -34,6 +37,8 @@ MIN_PERCENT = 80
 # Shingle frequencies are counted in this many buckets (2 MB), at any corpus size.
 _BUCKET_BITS = 18
 _BLOCKS = 64
+# 64-bit words in a set's sketch.
+_SKETCH = 16
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -93,6 +98,16 @@ def _ordered(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.sort((level << np.uint64(58)) | (mix(hashes) >> np.uint64(6)))
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of some slots, whether it holds an odd number of the tokens.
+
+    Tokens that two sets share cancel out, so the slots in which their sketches differ
+    are no more than the tokens that only one of them has.
+    """
+    slots = (tokens & np.uint64(64 * _SKETCH - 1)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=64 * _SKETCH) & 1 == 1).view(np.int64)
+
+
 def _prefixes(size: int, percent: int, levels: np.ndarray):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +117,13 @@ def _prefixes(size: int, percent: int, levels: np.ndarray):
                 n = len(tokens)
                 prefix = tokens[:n + (-percent * n // 100) + 1 if n else 0]
                 rows.append((n, *(hashlib.blake2b(x.tobytes(), digest_size=16).digest()
-                                  for x in (tokens, prefix)), prefix.view(np.int64)))
-            n, whole, start, prefix = zip(*rows) if rows else ([], [], [], [])
+                                  for x in (tokens, prefix)), prefix.view(np.int64), _sketch(tokens)))
+            n, whole, start, prefix, sketch = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(whole, pa.binary()),
-                 pa.array(start, pa.binary()), pa.array(prefix, pa.list_(pa.int64()))],
-                ["doc_id", "n", "whole", "start", "prefix"])
+                 pa.array(start, pa.binary()), pa.array(prefix, pa.list_(pa.int64())),
+                 pa.array(sketch, pa.list_(pa.int64()))],
+                ["doc_id", "n", "whole", "start", "prefix", "sketch"])
     return prefixes
 
 
@@ -166,11 +182,12 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     levels = frequency_levels(texts, size)
     rows = keep(texts.mapInArrow(
         _prefixes(size, percent, levels),
-        "doc_id long, n long, whole binary, start binary, prefix array<long>"))
+        "doc_id long, n long, whole binary, start binary, prefix array<long>, sketch array<long>"))
     filled = rows.where("n > 0")
-    nodes = filled.groupBy("n", "whole").agg(F.min("doc_id").alias("node"), F.first("start").alias("start"))
+    nodes = filled.groupBy("n", "whole").agg(F.min("doc_id").alias("node"),
+                                           *(F.first(c).alias(c) for c in ("start", "sketch")))
     groups = nodes.groupBy("n", "start").agg(F.min("node").alias("leader"))
-    members = keep(nodes.join(groups, ["n", "start"]).select("node", "n", "leader"))
+    members = keep(nodes.join(groups, ["n", "start"]).select("node", "n", "leader", "sketch"))
     leaders = members.where("node = leader").select("leader", "n")
 
     def common(tokens: DataFrame) -> DataFrame:
@@ -185,12 +202,20 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar. Only their documents' texts are read again."""
-        pairs = keep(pairs)
+        for s in "ab":
+            pairs = pairs.join(members.select(F.col("node").alias(s), F.col("n").alias(f"size_{s}"),
+                                              F.col("sketch").alias(f"sketch_{s}")), s)
+        differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                             F.lit(0), lambda total, n: total + n)
+        both = F.col("size_a") + F.col("size_b")
+        pairs = keep(pairs.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b"))
         wanted = bit_filter(pairs.select("a").union(pairs.select("b")))
         sets = texts.mapInArrow(_token_sets(size, wanted), "node long, tokens binary")
         sides = [sets.select(F.col("node").alias(s), F.col("tokens").alias(f"tokens_{s}")) for s in "ab"]
-        return keep(pairs.join(sides[0], "a").join(sides[1], "b")
-                    .mapInArrow(_similar(percent), "a long, b long"))
+        linked = keep(pairs.join(sides[0], "a").join(sides[1], "b")
+                      .mapInArrow(_similar(percent), "a long, b long"))
+        release(linked)
+        return linked
 
     def possible(n_a, at_a, n_b, at_b):
         """Whether sets whose first common shingle has these places can be similar."""
@@ -200,7 +225,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     def components(links: list[DataFrame]) -> DataFrame:
         edges = reduce(DataFrame.union, links)
         found = connected_components(edges, "a", "b")
-        return (members.join(found, "node", "left")
+        return (members.drop("sketch").join(found, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
 
     # Linear rounds: members with their group's leader, groups with one group for

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release(df: DataFrame) -> None:
+    """Have Spark delete shuffle and checkpoint files that nothing refers to any more.
+
+    It does so only when the driver collects garbage, which can take half an hour. A job
+    in rounds calls this after each, so that its rounds don't add up on disk.
+    """
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def fold(id_column: str, folds: int):
     """The fold of a row: crc32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds
