@@ -6,22 +6,23 @@ products in common.
 
 Finding affine pairs naively self-joins likes on product, which emits every
 pair of likers of every product: quadratic in the likers of the most popular
-product. Instead this module uses prefix filtering (Chaudhuri, Ganti and
-Kaushik, ICDE 2006; Vernica, Carey and Li, SIGMOD 2010):
+product. Instead users meet at *keys* chosen by prefix filtering (Chaudhuri,
+Ganti and Kaushik, ICDE 2006; Wang, Li and Feng, SIGMOD 2012):
 
 1. prune likes that cannot matter: products with one liker, then users with
    fewer than ``min_common`` likes left;
-2. order products globally from rarest to most popular and drop each user's
-   ``min_common - 1`` most popular likes; what remains is the user's prefix;
-3. two users sharing ``min_common`` products always share a prefix product
-   (the rarest of their common products is in both prefixes), so candidate
-   pairs come from a self-join of prefixes only. The most popular products are
-   never in a prefix, so the hot product generates no candidates at all;
-4. verify candidates by joining back each side's likes.
-
-Shared product sets are built from the verified pairs: triples and larger
-subsets per user over the products that user shares with some partner, and
-maximal sets by intersecting liked sets round by round.
+2. order products globally from rarest to most popular. Two users sharing three
+   products both like the rarest of these and, besides it, two more popular ones;
+3. if that rarest product has few likers, it is the key. Otherwise all their
+   common products are crowded, and the two rarest of them together are the key.
+   So no two users meet because of a single popular product;
+4. verify candidates by looking up the likes of the user with fewer of them.
+
+Sets of products that two or more users like grow from pairs of products. A
+user with very many likes would give a row for any two of them, nearly all
+useless. So every product's *busiest* liker sits out when its pairs are drawn up,
+and is looked up afterwards. No set is lost: of two users who like a set, one has
+fewer likes than the other and is not the busiest liker of any of its products.
 
 All steps are joins and aggregations; skewed join partitions (a user or product
 with very many rows) are split by adaptive execution.
@@ -59,8 +60,8 @@ def likes(reviews: DataFrame, min_score: int | None = 4) -> DataFrame:
     return reviews.where(cond).select("user_id", "product_id").distinct()
 
 
-def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def _count_by(df: DataFrame, keys: str | list[str], name: str) -> DataFrame:
+    return df.groupBy(keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
@@ -71,52 +72,55 @@ def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
     ``min_common`` likes; each round applies both rules once. Counts are
     aggregations joined back, never windows, so no product's or user's rows
     are gathered into one task. The kept likes carry ``popularity``, their
-    product's liker count, which orders products for candidate generation.
+    product's liker count, and ``n_likes``, their user's number of likes.
     """
     liked = liked.select("user_id", "product_id")
     for _ in range(rounds):
         shared = (_count_by(liked, "product_id", "popularity")
                   .where(F.col("popularity") >= min_likers))
         kept = liked.join(shared, "product_id")
-        active = _count_by(kept, "user_id", "n").where(F.col("n") >= min_common)
-        liked = materialize(kept.join(active.select("user_id"), "user_id", "left_semi")
-                            .select("user_id", "product_id", "popularity"))
+        active = _count_by(kept, "user_id", "n_likes").where(F.col("n_likes") >= min_common)
+        liked = materialize(kept.join(active, "user_id"))
     return liked
 
 
-def candidate_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
-    """User pairs (user_a < user_b) that share a prefix product; a superset of
-    the pairs sharing ``min_common`` products.
+def candidate_pairs(liked: DataFrame, min_common: int = 3, crowded: int = 64) -> DataFrame:
+    """(fewer, more): user pairs that meet at a key, a superset of those sharing
+    ``min_common`` products. ``fewer`` is the user with fewer likes (ties by id).
 
-    Products are ordered by ``popularity`` (counted here unless the likes
-    carry it), then by id; any fixed total order keeps the guarantee.
+    ``liked`` comes from :func:`prune_likes`. A product with up to ``crowded`` likers
+    is a key of its own; more popular ones count only two at a time. The result,
+    once verified, doesn't depend on ``crowded``.
     """
-    if "popularity" in liked.columns:
-        rated = liked
-    else:
-        rated = liked.join(_count_by(liked, "product_id", "popularity"), "product_id")
-    tail = top_n_per_group(rated, ["user_id"],
-                           [F.desc("popularity"), F.desc("product_id")],
-                           min_common - 1, "tail_rank")
-    prefix = rated.join(tail.select("user_id", "product_id"),
-                        ["user_id", "product_id"], "left_anti")
-    a = prefix.select(F.col("user_id").alias("user_a"), "product_id")
-    b = prefix.select(F.col("user_id").alias("user_b"), "product_id")
-    return (a.join(b, "product_id").where(F.col("user_a") < F.col("user_b"))
-             .select("user_a", "user_b").distinct())
+    # A common product with min_common - 1 more popular ones is not among a user's last.
+    last = top_n_per_group(liked, ["user_id"], [F.desc("popularity"), F.desc("product_id")],
+                           min_common - 1, "from_last").select("user_id", "product_id", "from_last")
+    ranked = liked.join(last, ["user_id", "product_id"], "left").withColumn(
+        "from_last", F.coalesce("from_last", F.lit(min_common)))
+    single = F.col("from_last") >= min_common
+    alone = (F.col("popularity") <= crowded) if min_common > 1 else F.lit(True)
+    keys = ranked.where(single & alone).select("user_id", "n_likes", F.array("product_id").alias("key"))
+    if min_common > 1:
+        busy = ranked.where((F.col("popularity") > crowded) & (F.col("from_last") >= min_common - 1))
+        second = busy.select("user_id", F.col("product_id").alias("second"))
+        keys = keys.unionByName(busy.join(second, "user_id").where("product_id < second").select(
+            "user_id", "n_likes", F.array("product_id", "second").alias("key")))
+    user = F.struct("n_likes", "user_id")
+    a, b = (keys.select("key", user.alias(side)) for side in ("fewer", "more"))
+    return (a.join(b, "key").where("fewer < more")
+             .select(F.col("fewer.user_id").alias("fewer"), F.col("more.user_id").alias("more")).distinct())
 
 
 def shared_products(pairs: DataFrame, liked: DataFrame, min_common: int = 3) -> DataFrame:
     """For candidate pairs, the sorted list of products both like, kept when it
-    holds at least ``min_common`` products."""
-    la = liked.select(F.col("user_id").alias("user_a"), "product_id")
-    lb = liked.select(F.col("user_id").alias("user_b"), "product_id")
-    common = pairs.join(la, "user_a").join(lb, ["user_b", "product_id"])
-    return (common.groupBy("user_a", "user_b")
-                  .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
-                  .withColumn("n_products", F.size("products").cast("int"))
-                  .where(F.col("n_products") >= min_common)
-                  .select("user_a", "user_b", "products", "n_products"))
+    holds at least ``min_common`` products; ``user_a`` is the smaller id."""
+    short = liked.select(F.col("user_id").alias("fewer"), "product_id")
+    long = liked.select(F.col("user_id").alias("more"), "product_id")
+    return (pairs.join(short, "fewer").join(long, ["more", "product_id"])
+                 .groupBy(F.least("fewer", "more").alias("user_a"), F.greatest("fewer", "more").alias("user_b"))
+                 .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+                 .withColumn("n_products", F.size("products").cast("int"))
+                 .where(F.col("n_products") >= min_common))
 
 
 def affine_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
@@ -125,6 +129,29 @@ def affine_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
     return shared_products(candidate_pairs(pruned, min_common), pruned, min_common)
 
 
+def _with_two_users(sets: DataFrame, keys: list[str]) -> DataFrame:
+    shared = _count_by(sets, keys, "n").where("n > 1")
+    return sets.join(shared.drop("n"), keys, "left_semi")
+
+
+def shared_pairs(liked: DataFrame) -> DataFrame:
+    """(first, second, user_id): every two products, first < second, that two or more
+    users like, with all these users. ``liked`` comes from :func:`prune_likes`."""
+    busiest = liked.groupBy("product_id").agg(F.max(F.struct("n_likes", "user_id"))["user_id"].alias("busiest"))
+    others = liked.join(busiest, "product_id").where("user_id <> busiest")
+    first, second = (others.select("user_id", F.col("product_id").alias(c), F.col("busiest").alias(f"busiest_{c}"))
+                     for c in ("first", "second"))
+    drawn = materialize(first.join(second, "user_id").where("first < second"))
+    # Who sat out for one of the products may like the other one too.
+    asked = drawn.select(
+        "first", "second", F.inline(F.array(
+            F.struct(F.col("busiest_first").alias("user_id"), F.col("second").alias("product_id")),
+            F.struct(F.col("busiest_second").alias("user_id"), F.col("first").alias("product_id"))))).distinct()
+    sat_out = (asked.join(liked, ["user_id", "product_id"], "left_semi")
+               .select("first", "second", "user_id").distinct())
+    return _with_two_users(drawn.select("first", "second", "user_id").union(sat_out), ["first", "second"])
+
+
 def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None) -> DataFrame:
     """(products, user_id) for every product set of at least ``min_size`` items that
     two or more users like, with all its likers.
@@ -135,24 +162,18 @@ def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None
     no user's list is too long. Without ``max_size`` the result holds every subset
     of a shared list and grows as fast as their number.
     """
-    pruned = prune_likes(liked, min_size).select("user_id", "product_id")
-
-    def kept(sets: DataFrame, keys: list[str]) -> DataFrame:
-        shared = sets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        return materialize(sets.join(shared.drop("n"), keys, "left_semi"))
-
-    last, following = (pruned.withColumnRenamed("product_id", c) for c in ("last", "following"))
-    pairs = kept(last.join(following, "user_id").where("last < following"), ["last", "following"])
-    sets = pairs.select("user_id", F.array("last", "following").alias("products"),
-                        F.col("following").alias("last"))
+    pairs = materialize(shared_pairs(prune_likes(liked, min_size)))
+    sets = pairs.select("user_id", F.array("first", "second").alias("products"), F.col("second").alias("first"))
     found, size = sets.select("products", "user_id").where(F.lit(min_size <= 2)), 2
     while max_size is None or size < max_size:
-        sets = kept(sets.join(pairs, ["user_id", "last"]).select(
-            "user_id", F.concat("products", F.array("following")).alias("products"),
-            F.col("following").alias("last")), ["products"])
+        sets = _with_two_users(sets.join(pairs, ["user_id", "first"]).select(
+            "user_id", F.concat("products", F.array("second")).alias("products"),
+            F.col("second").alias("first")), ["products"])
         size += 1
-        if sets.isEmpty():
-            break
+        if size != max_size:  # the next size starts from these
+            sets = materialize(sets)
+            if sets.isEmpty():
+                break
         if size >= min_size:
             found = found.union(sets.select("products", "user_id"))
     return found

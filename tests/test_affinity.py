@@ -5,10 +5,13 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 from collections import defaultdict
 
 import pytest
 
+from tastebud.operators.affinity import candidate_pairs, prune_likes, shared_pairs, shared_products
+from tastebud.operators.affinity import likes as likes_of
 from tastebud.plans import affinity
 from tastebud.schema import REVIEW_SCHEMA
 from tastebud.sources.tables import read_reviews
@@ -189,3 +192,35 @@ def test_maximal_sets_beyond_the_subset_limit(spark):
     got = {(tuple(r.products), tuple(r.users))
            for r in affinity.maximal_affinity_groups(liked(spark, rows)).collect()}
     assert got == {(tuple(prods), ("x", "y")), (tuple(prods[:4]), ("x", "y", "z"))}
+
+
+@pytest.mark.parametrize("crowded", [0, 2, 1000])
+def test_pairs_match_enumeration_whatever_counts_as_crowded(spark, crowded):
+    draw = random.Random(crowded)
+    rows = [(f"u{draw.randrange(60):02d}", f"p{min(draw.randrange(40), draw.randrange(40)):02d}", 5) for _ in range(700)]
+    likes = brute_force(rows)
+    pruned = prune_likes(likes_of(liked(spark, rows)))
+    found = shared_products(candidate_pairs(pruned, crowded=crowded), pruned)
+    want = {(a, b, tuple(sorted(likes[a] & likes[b]))) for a, b in itertools.combinations(sorted(likes), 2)
+            if len(likes[a] & likes[b]) >= 3}
+    assert {(r.user_a, r.user_b, tuple(r.products)) for r in found.collect()} == want
+    groups = {tuple(r.products): tuple(r.users) for r in affinity.affinity_groups(liked(spark, rows)).collect()}
+    assert groups == {s: u for s, u in all_shared_sets(likes).items() if len(s) == 3}
+
+
+def test_users_sharing_one_popular_product_never_meet(spark):
+    # 500 users like the popular product, and two products each that only one other user likes.
+    rows = [(f"u{i:03d}", p, 5) for i in range(500) for p in ("HOT", f"p{i // 2}", f"q{(i + 1) // 2}")]
+    rows += [(f"v{i:03d}", p, 5) for i in range(500) for p in ("HOT", "HOTTER", f"r{i // 2}", f"s{(i + 1) // 2}")]
+    pairs = candidate_pairs(prune_likes(likes_of(liked(spark, rows))))
+    assert pairs.count() <= 2 * 1000
+
+
+def test_a_user_with_ten_thousand_likes(spark):
+    rows = [("busy", f"p{i:05d}", 5) for i in range(10_000)]
+    rows += [(f"u{i:04d}", f"p{5 * i + k:05d}", 5) for i in range(2000) for k in range(5)]
+    pruned = prune_likes(likes_of(liked(spark, rows)))
+    assert shared_pairs(pruned).count() == 2000 * 10 * 2  # not the 50 million pairs of one user's likes
+    groups = affinity.affinity_groups(liked(spark, rows))
+    assert groups.where("n_users = 2 and array_contains(users, 'busy')").count() == groups.count() == 2000 * 10
+    assert affinity.affinity_pairs(liked(spark, rows)).count() == 2000
