@@ -30,10 +30,9 @@ with very many rows) are split by adaptive execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastebud.operators.ranking import top_n_per_group
 from tastebud.session import work_root
 
 
@@ -93,10 +92,8 @@ def candidate_pairs(liked: DataFrame, min_common: int = 3, crowded: int = 64) ->
     once verified, doesn't depend on ``crowded``.
     """
     # A common product with min_common - 1 more popular ones is not among a user's last.
-    last = top_n_per_group(liked, ["user_id"], [F.desc("popularity"), F.desc("product_id")],
-                           min_common - 1, "from_last").select("user_id", "product_id", "from_last")
-    ranked = liked.join(last, ["user_id", "product_id"], "left").withColumn(
-        "from_last", F.coalesce("from_last", F.lit(min_common)))
+    ranked = liked.withColumn("from_last", F.row_number().over(
+        Window.partitionBy("user_id").orderBy(F.desc("popularity"), F.desc("product_id"))))
     single = F.col("from_last") >= min_common
     alone = (F.col("popularity") <= crowded) if min_common > 1 else F.lit(True)
     keys = ranked.where(single & alone).select("user_id", "n_likes", F.array("product_id").alias("key"))
@@ -146,15 +143,17 @@ def shared_pairs(liked: DataFrame) -> DataFrame:
     asked = drawn.select(
         "first", "second", F.inline(F.array(
             F.struct(F.col("busiest_first").alias("user_id"), F.col("second").alias("product_id")),
-            F.struct(F.col("busiest_second").alias("user_id"), F.col("first").alias("product_id"))))).distinct()
-    sat_out = (asked.join(liked, ["user_id", "product_id"], "left_semi")
-               .select("first", "second", "user_id").distinct())
+            F.struct(F.col("busiest_second").alias("user_id"), F.col("first").alias("product_id")))),
+        (F.col("busiest_first") == F.col("busiest_second")).alias("same"))
+    asked = asked.where("product_id = second or not same").distinct()
+    sat_out = asked.join(liked, ["user_id", "product_id"], "left_semi").select("first", "second", "user_id")
     return _with_two_users(drawn.select("first", "second", "user_id").union(sat_out), ["first", "second"])
 
 
 def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None) -> DataFrame:
     """(products, user_id) for every product set of at least ``min_size`` items that
-    two or more users like, with all its likers.
+    two or more users like, with all its likers. Sets of ``max_size`` may also have a
+    single liker: :func:`group_users` drops them when it gathers a set's users.
 
     Sets grow by one product at a time: a set of k that two users like is extended,
     per user, by a product that forms a shared pair with its last one. A set that
@@ -166,12 +165,12 @@ def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None
     sets = pairs.select("user_id", F.array("first", "second").alias("products"), F.col("second").alias("first"))
     found, size = sets.select("products", "user_id").where(F.lit(min_size <= 2)), 2
     while max_size is None or size < max_size:
-        sets = _with_two_users(sets.join(pairs, ["user_id", "first"]).select(
+        sets = sets.join(pairs, ["user_id", "first"]).select(
             "user_id", F.concat("products", F.array("second")).alias("products"),
-            F.col("second").alias("first")), ["products"])
+            F.col("second").alias("first"))
         size += 1
         if size != max_size:  # the next size starts from these
-            sets = materialize(sets)
+            sets = materialize(_with_two_users(sets, ["products"]))
             if sets.isEmpty():
                 break
         if size >= min_size:
