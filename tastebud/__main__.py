@@ -3,9 +3,10 @@
     python -m tastebud top-product-words --input reviews.parquet --output out/
     spark-submit -m tastebud user-appreciation --input reviews.csv --output out/
 
-``--input`` is the review export as Parquet, or as CSV files with the ten
-declared columns (``--csv``); for ``ingest-csv`` it is a folder of delivered
-CSV files. The result replaces whatever ``--output`` held.
+``--input`` is the review export as Parquet, or a folder of CSV files with the ten
+declared columns in order (``--csv``, and ``--no-header`` if they have no header line);
+for ``ingest-csv`` and ``warehouse-affinity`` it is a folder of delivered CSV files. The
+result replaces whatever ``--output`` held.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastebud.operators.affinity import materialize
 from tastebud.plans import affinity, products, quality, synth, users
+from tastebud.schema import REVIEW_COLUMNS
 from tastebud.session import build_session
-from tastebud.sources import files, writers
-from tastebud.sources.tables import read_reviews
+from tastebud.sources import catalog, files, writers
+from tastebud.sources.tables import exists, read_feed, read_reviews
 
 
-def _read(spark: SparkSession, path: str, csv: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, csv: bool, header: bool) -> DataFrame:
     if csv:
-        return files.read_csv_declared(spark, path)
+        return files.read_review_csv(spark, path, header).select(*REVIEW_COLUMNS)
     return read_reviews(spark, path)
 
 
@@ -73,29 +76,43 @@ def ingest_csv(spark: SparkSession, folder: str, output: str) -> None:
         .write.mode("overwrite").parquet(f"{output}/rejects"))
 
 
-def merge_feed(spark: SparkSession, feed_path: str, sums_path: str, output: str) -> None:
-    """Update stored per-user sums with the feed's current reviews; write the
-    new sums (``output/sums``) and the ranking (``output/appreciation``)."""
-    from tastebud.sources.tables import read_feed
-
-    merged = users.merge_feed_sums(spark.read.parquet(sums_path), read_feed(spark, feed_path))
-    merged.write.mode("overwrite").parquet(f"{output}/sums")
-    stored = spark.read.parquet(f"{output}/sums")
+def merge_feed(spark: SparkSession, feed_path: str, start: str, output: str) -> None:
+    """Merge the feed into stored per-user sums.
+
+    ``start`` is what ``appreciation-sums`` wrote or the output of an earlier merge.
+    ``output`` gets the new sums (``sums``), the review versions they hold (``counted``)
+    and the ranking (``appreciation``). Merging a feed again changes nothing.
+    """
+    if exists(spark, f"{start}/counted"):
+        sums, counted = (spark.read.parquet(f"{start}/{name}") for name in ("sums", "counted"))
+    else:
+        sums, counted = spark.read.parquet(start), spark.createDataFrame([], users.COUNTED)
+    merged = materialize(users.merge_counted(counted, read_feed(spark, feed_path)))
+    stored = materialize(users.merge_sums(sums, merged))  # output may be where they came from
+    merged.drop("old_user_id", "old_ratio").write.mode("overwrite").parquet(f"{output}/counted")
+    stored.write.mode("overwrite").parquet(f"{output}/sums")
     _ranked_text(users.rank_users(users.appreciation_from_sums(stored)), f"{output}/appreciation")
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tastebud", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted([*COMMANDS, "ingest-csv", "merge-feed"]))
+    parser.add_argument("job", choices=sorted([*COMMANDS, "ingest-csv", "merge-feed",
+                                                    "unify-reviews", "warehouse-affinity"]))
     parser.add_argument("--input", required=True, help="review export (Parquet or CSV)")
     parser.add_argument("--output", help="output folder (replaced); for clean-reviews, "
                         "defaults to the input name with a _cleaned suffix")
-    parser.add_argument("--csv", action="store_true", help="the input is CSV with a header")
+    parser.add_argument("--csv", action="store_true", help="the input is CSV")
+    parser.add_argument("--no-header", action="store_true", help="the CSV files have no header line")
+    parser.add_argument("--ascending", action="store_true", help="user-appreciation: lowest first")
+    parser.add_argument("--feed", help="unify-reviews: the live feed (Parquet)")
+    parser.add_argument("--delivered", help="unify-reviews: folder of delivered CSV files")
+    parser.add_argument("--tables", default="affinity", help="warehouse-affinity: prefix of the table names")
+    parser.add_argument("--drop-tables", action="store_true", help="warehouse-affinity: drop the tables at the end")
     parser.add_argument("--tokenizer", choices=["spaced", "stripped", "raw"], default="spaced",
                         help="text cleaning for the word jobs")
     parser.add_argument("--require-tokens", action="store_true",
                         help="word jobs: drop reviews whose text yields no token")
-    parser.add_argument("--sums", help="merge-feed: folder of stored per-user sums")
+    parser.add_argument("--sums", help="merge-feed: stored per-user sums, or an earlier merge's output")
     args = parser.parse_args(argv)
     output = args.output
     if output is None:
@@ -111,12 +128,23 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("--sums is required")
         merge_feed(spark, args.input, args.sums, output)
         return 0
+    if args.job == "warehouse-affinity":
+        catalog.affinity_run(spark, args.input, args.tables, output, drop=args.drop_tables)
+        return 0
+    if args.job == "unify-reviews":
+        if not (args.feed and args.delivered):
+            parser.error("--feed and --delivered are required")
+        quality.unify_reviews(read_reviews(spark, args.input), files.read_delivered_lines(spark, args.delivered),
+                              read_feed(spark, args.feed), output)
+        return 0
     job, sink = COMMANDS[args.job]
+    if args.job == "user-appreciation":
+        job = partial(job, descending=not args.ascending)
     if args.job.startswith("top-product-words"):
         job = partial(job, tokenizer=args.tokenizer)
         if args.require_tokens and args.job == "top-product-words":
             job = partial(job, require_tokens=True)
-    sink(job(_read(spark, args.input, args.csv)), output)
+    sink(job(_read(spark, args.input, args.csv, not args.no_header)), output)
     return 0
 
 

@@ -47,6 +47,10 @@ def top_products_preview(spark: SparkSession, folder: str) -> DataFrame:
     return products.top_products_preview(_reviews(spark, folder))
 
 
+def liked_review_words(spark: SparkSession, folder: str) -> DataFrame:
+    return products.liked_review_words(_reviews(spark, folder))
+
+
 def product_year_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_year_review_counts(_reviews(spark, folder))
 
@@ -158,6 +162,14 @@ def affinity_groups_all_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.affinity_groups_all_sizes(_reviews(spark, folder))
 
 
+def affinity_groups_all_sizes_bounded(spark: SparkSession, folder: str, max_size: int | None = None) -> DataFrame:
+    return affinity.affinity_groups_all_sizes(_reviews(spark, folder), max_size=max_size)
+
+
+def also_liked_products(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.also_liked_products(_reviews(spark, folder))
+
+
 def maximal_affinity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.maximal_affinity_groups(_reviews(spark, folder))
 
@@ -220,6 +232,13 @@ def quarantine_review_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return delivered.quarantine_review_rejects(_lines(spark, folder))
 
 
+def unified_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{run_folder(spark, 'unified_reviews')}/reviews"
+    arrivals = read_feed(spark, table_path(folder, "review_stream"))
+    quality.unify_reviews(_reviews(spark, folder), _lines(spark, folder), arrivals, path)
+    return quality.read_unified(spark, path)
+
+
 # Approximate statistics.
 def approx_reviewers_per_product_year(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_reviewers_per_product_year(_reviews(spark, folder))
@@ -288,6 +307,11 @@ def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
                      feed.start_trending_products, feed.read_trending_products)
 
 
+def stream_trending_products_closed(spark: SparkSession, folder: str) -> DataFrame:
+    return _feed_job(spark, folder, "stream_trending_products_closed",
+                     feed.start_trending_products, feed.read_trending_closed)
+
+
 # Learned jobs.
 def liked_review_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model_path = f"{run_folder(spark, 'liked_review_classifier')}/model"

@@ -131,14 +131,21 @@ def _with_two_users(sets: DataFrame, keys: list[str]) -> DataFrame:
     return sets.join(shared.drop("n"), keys, "left_semi")
 
 
-def shared_pairs(liked: DataFrame) -> DataFrame:
+def shared_pairs(liked: DataFrame, worth: str = "true") -> DataFrame:
     """(first, second, user_id): every two products, first < second, that two or more
-    users like, with all these users. ``liked`` comes from :func:`prune_likes`."""
+    users like, with all these users. ``liked`` comes from :func:`prune_likes`.
+
+    ``worth`` leaves pairs out before their users are drawn up. It is a condition on the
+    columns of ``liked`` that describe a product, with ``_first`` or ``_second`` added.
+    """
+    about = [c for c in liked.columns if c not in ("user_id", "product_id", "n_likes")]
     busiest = liked.groupBy("product_id").agg(F.max(F.struct("n_likes", "user_id"))["user_id"].alias("busiest"))
     others = liked.join(busiest, "product_id").where("user_id <> busiest")
-    first, second = (others.select("user_id", F.col("product_id").alias(c), F.col("busiest").alias(f"busiest_{c}"))
+    first, second = (others.select("user_id", F.col("product_id").alias(c),
+                                   *(F.col(a).alias(f"{a}_{c}") for a in ["busiest", *about]))
                      for c in ("first", "second"))
-    drawn = materialize(first.join(second, "user_id").where("first < second"))
+    drawn = materialize(first.join(second, "user_id").where("first < second").where(worth)
+                        .select("first", "second", "user_id", "busiest_first", "busiest_second"))
     # Who sat out for one of the products may like the other one too.
     asked = drawn.select(
         "first", "second", F.inline(F.array(

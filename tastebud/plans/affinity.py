@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebud.operators.affinity import (
-    affine_pairs, candidate_pairs, closed_sets, group_users, likes, prune_likes,
-    shared_products, shared_sets)
+    affine_pairs, candidate_pairs, closed_sets, group_users, likes, materialize, prune_likes,
+    shared_pairs, shared_products, shared_sets)
 from tastebud.operators.graph import connected_components
-from tastebud.operators.ranking import with_position
+from tastebud.operators.ranking import top_n_per_group, with_position
 from tastebud.operators.sketches import lsh_candidates, minhash_bands
 
 
@@ -84,6 +84,42 @@ def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4,
                                                         "n_users")
 
 
+def also_liked_products(reviews: DataFrame, n: int = 10, min_score: int = 4) -> DataFrame:
+    """For every product, the ``n`` others most liked by the same users.
+
+    Products are compared by the cosine of their likers: common users over the root of
+    the product of both numbers of likers. It is at most the root of the smaller number
+    over the larger. So products of similar popularity are compared first. After that, a
+    product much more or less popular is only worth a look if this bound reaches the
+    last place in one of the two lists.
+    """
+    liked = prune_likes(likes(reviews, min_score), min_common=2)
+    likers = liked.select("product_id", "popularity").distinct()
+
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        sides = [likers.select(F.col("product_id").alias(c), F.col("popularity").alias(f"likers_{c}"))
+                 for c in ("first", "second")]
+        alike = (pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("common_users"))
+                 .join(sides[0], "first").join(sides[1], "second")
+                 .withColumn("similarity", F.col("common_users") / F.sqrt(
+                     F.col("likers_first").cast("double") * F.col("likers_second"))))
+        return alike.select(F.inline(F.array(*(
+            F.struct(F.col(a).alias("product_id"), F.col(b).alias("also_product_id"), "common_users", "similarity")
+            for a, b in (("first", "second"), ("second", "first"))))))
+
+    def best(found: DataFrame) -> DataFrame:
+        order = [F.desc(F.round("similarity", 9)), F.asc("also_product_id")]
+        return top_n_per_group(found, ["product_id"], order, n, "also_rank")
+
+    bound = "sqrt(least(popularity_first, popularity_second) / greatest(popularity_first, popularity_second))"
+    near = materialize(best(both_ways(shared_pairs(liked, f"{bound} >= 0.5"))))
+    last = near.where(F.col("also_rank") == n).select("product_id", F.col("similarity").alias("last"))
+    listed = liked.join(last, "product_id", "left").fillna(0.0, ["last"])
+    far = shared_pairs(listed, f"{bound} < 0.5 and {bound} >= least(last_first, last_second) - 1e-8")
+    return best(near.drop("also_rank").unionByName(both_ways(far))).select(
+        "product_id", F.col("also_rank").cast("int"), "also_product_id", "common_users", "similarity")
+
+
 def affinity_components(reviews: DataFrame, min_score: int = 4,
                         min_common: int = 3) -> DataFrame:
     """Connected components of the graph linking affine users.
@@ -175,3 +211,20 @@ FROM groups
 
 AFFINITY_GROUPS_SQL = _triple_groups_sql(4)
 AFFINITY_GROUPS_UNFILTERED_SQL = _triple_groups_sql(None)
+
+ALSO_LIKED_PRODUCTS_SQL = f"""
+WITH likes AS ({_likes_sql()}), sizes AS (
+  SELECT product_id, count(*) AS n FROM likes GROUP BY product_id
+), pairs AS (
+  SELECT a.product_id, b.product_id AS also_product_id, count(*) AS common_users
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.product_id <> b.product_id
+  GROUP BY ALL HAVING count(*) >= 2
+), compared AS (
+  SELECT p.*, common_users / sqrt(a.n * b.n) AS similarity
+  FROM pairs p JOIN sizes a USING (product_id) JOIN sizes b ON b.product_id = also_product_id
+)
+SELECT * FROM (
+  SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id
+           ORDER BY round(similarity, 9) DESC, also_product_id) AS INTEGER) AS also_rank,
+         also_product_id, common_users, similarity FROM compared) WHERE also_rank <= 10
+"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastebud.functions.calendar import epoch_year
 from tastebud.functions.text import long_words, spaced_text, stripped_text, tokenize
-from tastebud.operators.ranking import top_n_per_group
+from tastebud.operators.ranking import top_n_per_group, with_position
 
 KEYS = ["year", "product_id"]
 
@@ -211,6 +211,24 @@ def product_score_summary(reviews: DataFrame, min_score: int = 4) -> DataFrame:
                  F.avg("score").alias("mean_score"),
                  F.count_if(F.col("score") >= min_score).alias("liked")))
 
+def liked_review_words(reviews: DataFrame, min_score: int = 4, min_len: int = 4) -> DataFrame:
+    """Words ranked by how much more often liked reviews hold them than the others do.
+
+    A review counts once for each different word of ``min_len`` characters or more. Reviews
+    without a score or text are left out.
+    """
+    rated = reviews.where("score is not null and text is not null").select(
+        (F.col("score") >= min_score).alias("liked"), "text")
+    totals = rated.agg(F.count_if("liked"), F.count_if(~F.col("liked"))).first()
+    words = rated.select("liked", F.explode(F.array_distinct(long_words(tokenize("text"), min_len))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if("liked").alias("liked_reviews"),
+                                       F.count_if(~F.col("liked")).alias("other_reviews"))
+    shares = counts.withColumns({f"{kind}_share": F.col(f"{kind}_reviews") / F.lit(float(max(total, 1)))
+                                 for kind, total in zip(("liked", "other"), totals)})
+    lead = F.round(F.col("liked_share") - F.col("other_share"), 9)
+    return with_position(shares, [lead.desc(), F.asc("word")])
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the jobs above
 # return; the test suite runs it beside the Spark jobs. DuckDB's lower() maps
 # only single characters, so the full mappings Spark applies (dotted capital I
@@ -379,3 +397,22 @@ SELECT {_SQL_YEAR} AS year, product_id, count(*) AS reviews, count(score) AS sco
        avg(score) AS mean_score, count(*) FILTER (WHERE score >= 4) AS liked
 FROM food_reviews WHERE unix_time IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
 """
+
+LIKED_REVIEW_WORDS_SQL = f"""
+WITH rated AS (
+  SELECT score >= 4 AS liked, list_distinct({_sql_tokens("spaced")}) AS words
+  FROM food_reviews WHERE score IS NOT NULL AND text IS NOT NULL
+), totals AS (
+  SELECT greatest(count(*) FILTER (WHERE liked), 1) AS n_liked,
+         greatest(count(*) FILTER (WHERE NOT liked), 1) AS n_other FROM rated
+), counts AS (
+  SELECT word, count(*) FILTER (WHERE liked) AS liked_reviews,
+         count(*) FILTER (WHERE NOT liked) AS other_reviews
+  FROM (SELECT liked, unnest(words) AS word FROM rated) WHERE length(word) >= 4 GROUP BY word
+), shares AS (
+  SELECT word, liked_reviews, other_reviews, liked_reviews / n_liked AS liked_share,
+         other_reviews / n_other AS other_share FROM counts, totals
+)
+SELECT row_number() OVER (ORDER BY round(liked_share - other_share, 9) DESC, word) AS position, *
+FROM shares
+"""

@@ -6,12 +6,17 @@ column is equal or both null), which is what ``distinct`` and grouping do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tastebud.functions.text import strip_markup, trim_space
 from tastebud.functions.votes import valid_votes
-from tastebud.schema import REVIEW_COLUMNS
+from tastebud.plans.users import latest_versions
+from tastebud.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
+from tastebud.sources.delivered import ingest_review_csv
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
@@ -95,6 +100,29 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
                             for c in REVIEW_COLUMNS]).orderBy("review_id")
 
 
+def unify_reviews(reviews: DataFrame, lines: DataFrame, feed: DataFrame, path: str) -> None:
+    """Write one clean review table from the export, delivered CSV lines and the feed.
+
+    Of a feed review only its current version counts, and equal rows count once. Rows
+    that lack an id, votes, a score or a time are set aside. Both kinds are written in one
+    pass, as the two partitions of a Parquet table that replaces what ``path`` held;
+    :func:`read_unified` reads either.
+    """
+    needed = ["review_id", "helpful_num", "helpful_den", "score", "unix_time"]
+    sources = [reviews, latest_versions(feed), ingest_review_csv(lines)]
+    rows = reduce(DataFrame.unionAll, [s.select(*REVIEW_COLUMNS) for s in sources]).distinct()
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in needed])
+    (rows.withColumn("complete", complete).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("complete").parquet(path))
+
+
+def read_unified(spark: SparkSession, path: str, complete: bool = True) -> DataFrame:
+    """The clean reviews written by :func:`unify_reviews`, or those set aside."""
+    schema = T.StructType([*REVIEW_SCHEMA.fields, T.StructField("complete", T.BooleanType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col("complete") == complete).drop("complete")
+
+
 # Reference SQL (DuckDB dialect, tables as views) for the jobs above.
 DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM food_reviews"
 

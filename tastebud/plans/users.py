@@ -115,29 +115,50 @@ def latest_versions(feed: DataFrame) -> DataFrame:
                 .select("review_id", *[F.col("r")[c].alias(c) for c in cols]))
 
 
-def merge_feed_sums(stored_sums: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stored per-user (ratio_sum, valid_reviews) updated with the current
-    version of every review in ``feed``; only the feed is aggregated."""
-    current = latest_versions(feed).select("review_id", "user_id", "helpful_num",
-                                           "helpful_den")
-    delta = exact_sums(review_helpfulness_ratios(current))
-    stored = stored_sums.select("user_id", F.col("ratio_sum").cast(EXACT).alias("ratio_sum"),
-                                "valid_reviews")
-    return (stored.unionByName(delta).groupBy("user_id")
-            .agg(F.sum("ratio_sum").alias("ratio_sum"),
-                 F.sum("valid_reviews").alias("valid_reviews")))
-
-
-def user_appreciation_merged(reviews: DataFrame, feed: DataFrame,
-                             stored_sums: DataFrame | None = None) -> DataFrame:
+COUNTED = "review_id long, arrived_at timestamp, user_id string, ratio decimal(38,18)"
+
+
+def merge_counted(counted: DataFrame, feed: DataFrame) -> DataFrame:
+    """The versions of ``counted`` (see ``COUNTED``) brought up to date with ``feed``.
+
+    There is one row per review: the version whose ratio the sums hold, null where it has
+    none. A feed row replaces it only if it arrived later, so a feed merged again, or in
+    parts and in any order, changes nothing more. ``old_user_id`` and ``old_ratio`` are
+    what the sums held before; they are null for new reviews.
+    """
+    newest = latest_versions(feed.where("review_id is not null")).select(
+        "review_id", F.struct("arrived_at", "user_id", F.when(
+            F.col("user_id").isNotNull() & valid_votes(), helpfulness_ratio()).cast(EXACT).alias("ratio")).alias("new"))
+    held = counted.select("review_id", F.struct("arrived_at", "user_id", "ratio").alias("old"))
+    later = F.col("old").isNull() | (F.col("new.arrived_at") > F.col("old.arrived_at"))
+    return (held.join(newest, "review_id", "full")
+            .select("review_id", F.when(F.coalesce(later, F.lit(False)), F.col("new")).otherwise(F.col("old")).alias("now"),
+                    F.col("old.user_id").alias("old_user_id"), F.col("old.ratio").alias("old_ratio"))
+            .select("review_id", "now.*", "old_user_id", "old_ratio"))
+
+
+def merge_sums(stored_sums: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per-user (ratio_sum, valid_reviews) after :func:`merge_counted`: replaced ratios are
+    taken off and new ones added. Ratios that stay are not summed again."""
+    changed = merged.where("not (user_id <=> old_user_id and ratio <=> old_ratio)")
+    parts = [changed.where(f"{ratio} is not null").select(
+        F.col(user).alias("user_id"), (sign * F.col(ratio)).cast(EXACT).alias("ratio_sum"),
+        F.lit(sign).cast("long").alias("valid_reviews"))
+        for user, ratio, sign in (("user_id", "ratio", 1), ("old_user_id", "old_ratio", -1))]
+    stored = stored_sums.select("user_id", F.col("ratio_sum").cast(EXACT).alias("ratio_sum"), "valid_reviews")
+    return (stored.unionByName(parts[0]).unionByName(parts[1]).groupBy("user_id")
+            .agg(F.sum("ratio_sum").alias("ratio_sum"), F.sum("valid_reviews").alias("valid_reviews"))
+            .where("valid_reviews > 0"))
+
+
+def user_appreciation_merged(reviews: DataFrame, feed: DataFrame) -> DataFrame:
     """Appreciation over the export plus the current version of each feed review.
 
-    The export's per-user sums are the stored state (pass ``stored_sums`` to
-    reuse a saved table instead of aggregating the export again).
+    The export is reduced to per-user sums, and the feed is merged into these.
     """
-    base = stored_sums if stored_sums is not None else exact_sums(
-        review_helpfulness_ratios(reviews))
-    return rank_users(appreciation_from_sums(merge_feed_sums(base, feed)))
+    merged = merge_counted(feed.sparkSession.createDataFrame([], COUNTED), feed)
+    sums = exact_sums(review_helpfulness_ratios(reviews))
+    return rank_users(appreciation_from_sums(merge_sums(sums, merged)))
 
 
 # Reference SQL (DuckDB dialect, tables as views) for the jobs above.

@@ -9,13 +9,24 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastebud.sources.writers import flatten_arrays
+from tastebud.operators.affinity import affine_pairs, group_users, likes, shared_sets
+from tastebud.sources.files import load_reviews_table
+from tastebud.sources.writers import CSV_OPTIONS, flatten_arrays, write_delimited
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Store a result as a managed Parquet table and return the table."""
-    df.write.mode(mode).format("parquet").saveAsTable(name)
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", key: str | None = None) -> DataFrame:
+    """Store a result as a managed Parquet table and return the table.
+
+    With ``key``, rows are bucketed by it, one bucket for each of the session's shuffle
+    partitions. Joining or grouping the table by its key then needs no shuffle.
+    """
+    writer = df.write
+    if key:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.mode(mode).format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -42,11 +53,30 @@ def export_directory(spark: SparkSession, table: str, path: str, sep: str = ",")
     spark.catalog.dropTempView(view)
 
 
-def affinity_pairs_tables(spark: SparkSession, reviews_table: str, prefix: str,
-                          min_score: int = 4, min_common: int = 3) -> DataFrame:
-    """The affinity pairs as a warehouse script: the liked reviews and the pairs
-    are stored as tables ``<prefix>_likes`` and ``<prefix>_pairs``."""
-    from tastebud.operators.affinity import affine_pairs, likes
+def affinity_run(spark: SparkSession, folder: str, prefix: str, output: str, min_score: int = 4,
+                 drop: bool = False) -> DataFrame:
+    """The affinity job as a warehouse runs it: from a folder of CSV files to an export.
+
+    Stores the tables ``<prefix>_reviews``, ``<prefix>_likes`` and ``<prefix>_pairs`` (users
+    who like three or more common products), exports the product triples with their users
+    to ``output`` as delimited text, and returns them as read back. All of it replaces
+    what an earlier run left; ``drop`` removes the tables at the end.
+    """
+    names = [f"{prefix}_{kind}" for kind in ("reviews", "likes", "pairs")]
+    reviews = load_reviews_table(spark, folder, names[0])
+    liked = save_table(likes(reviews, min_score), names[1], key="user_id")
+    save_table(affine_pairs(liked), names[2], key="user_a")
+    groups = group_users(shared_sets(liked, 3, 3))
+    # A list becomes one JSON text, so that ids may hold any character.
+    write_delimited(groups.select(F.to_json("users").alias("users"),
+                                  *(F.col("products")[i].alias(f"product{i + 1}") for i in range(3))), output)
+    if drop:
+        drop_tables(spark, names)
+    return read_exported_groups(spark, output)
+
 
-    liked = save_table(likes(spark.table(reviews_table), min_score), f"{prefix}_likes")
-    return save_table(affine_pairs(liked, min_common), f"{prefix}_pairs")
+def read_exported_groups(spark: SparkSession, path: str) -> DataFrame:
+    """The groups that :func:`affinity_run` exported, their users as an array again."""
+    text = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(
+        path, schema="users string, product1 string, product2 string, product3 string")
+    return text.withColumn("users", F.from_json("users", "array<string>"))

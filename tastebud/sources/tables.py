@@ -34,3 +34,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """The Parquet file or folder of table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

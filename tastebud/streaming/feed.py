@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -421,6 +421,9 @@ _FIRSTS = T.StructType([T.StructField("review_id", T.LongType()),
                         T.StructField("arrived_at", T.TimestampType())])
 
 
+_HOURS = T.StructType([T.StructField(c, T.TimestampType()) for c in ("hour_start", "first", "last")])
+
+
 def start_trending_products(feed: DataFrame, out: str, checkpoint: str, n: int = 3,
                             available_now: bool = True) -> StreamingQuery:
     """Log each batch's earliest arrival per review id, and emit the top
@@ -431,16 +434,19 @@ def start_trending_products(feed: DataFrame, out: str, checkpoint: str, n: int =
     ``out/emitted``, by the batch that closes it.
     """
     spark = feed.sparkSession
-    firsts_log, emitted = f"{out}/firsts", f"{out}/emitted"
+    firsts_log, hours_log, emitted = f"{out}/firsts", f"{out}/hours", f"{out}/emitted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = (batch.where(F.col("product_id").isNotNull()).groupBy("review_id")
                   .agg(F.min_by("product_id", "arrived_at").alias("product_id"),
                        F.min("arrived_at").alias("arrived_at")))
         write_batch(firsts, firsts_log, batch_id)
+        write_batch(batch.groupBy(hour_start("arrived_at").alias("hour_start")).agg(
+            F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")), hours_log, batch_id)
         log = read_log(spark, firsts_log, _FIRSTS).where(F.col("batch_id") <= batch_id)
-        bounds = log.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("arrived_at")))
-                         .alias("before"), F.max("arrived_at").alias("now")).first()
+        hours = read_log(spark, hours_log, _HOURS).where(F.col("batch_id") <= batch_id)
+        bounds = hours.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("last"))).alias("before"),
+                           F.max("last").alias("now")).first()
         if bounds.now is None:
             return
         end = hour_start("arrived_at") + F.expr("INTERVAL 1 HOUR")
@@ -485,6 +491,14 @@ def read_trending_products(spark: SparkSession, out: str, n: int = 3) -> DataFra
     return trending(firsts, n)
 
 
+def read_trending_closed(spark: SparkSession, out: str, n: int = 3) -> DataFrame:
+    """Every hour's top products with ``closed_at``, the arrival that moved the feed past
+    the hour; it is null while the hour is open. There is one row per hour to look through."""
+    hours = read_log(spark, f"{out}/hours", _HOURS).groupBy("hour_start").agg(F.min("first").alias("first"))
+    closed = hours.select("hour_start", F.lead("first").over(Window.orderBy("hour_start")).alias("closed_at"))
+    return read_trending_products(spark, out, n).join(closed, "hour_start", "left")
+
+
 def read_trending_emitted(spark: SparkSession, out: str) -> DataFrame:
     """The closed hours, as the stream emitted them."""
     return read_log(spark, f"{out}/emitted", _TRENDING).drop("batch_id")
@@ -548,4 +562,10 @@ SELECT hour_start, CAST(product_rank AS INTEGER) AS product_rank, product_id, re
     AS product_rank FROM counts) WHERE product_rank <= 3
 """
 
+STREAM_TRENDING_PRODUCTS_CLOSED_SQL = f"""
+SELECT t.*, (SELECT min(arrived_at) FROM review_stream
+             WHERE epoch(arrived_at) >= epoch(hour_start) + 3600) AS closed_at
+FROM ({STREAM_TRENDING_PRODUCTS_SQL}) t
+"""
+
 STREAM_TOP_PRODUCT_WORDS_SQL = top_product_words_sql(source=f"({_SQL_LATEST})")

@@ -224,3 +224,20 @@ def test_a_user_with_ten_thousand_likes(spark):
     groups = affinity.affinity_groups(liked(spark, rows))
     assert groups.where("n_users = 2 and array_contains(users, 'busy')").count() == groups.count() == 2000 * 10
     assert affinity.affinity_pairs(liked(spark, rows)).count() == 2000
+
+
+def test_also_liked_lists_skip_only_hopeless_pairs(spark):
+    draw = random.Random(6)
+    # A popular product, and others liked by a few users up to half of them.
+    rows = [(f"u{u:03d}", f"p{p:02d}", 5) for p in range(60) for u in range(300) if draw.random() < 0.5 * 0.93 ** p]
+    rows += [(f"u{u:03d}", "HOT", 5) for u in range(300)]
+    likers = defaultdict(set)
+    for u, p, _ in rows:
+        likers[p].add(u)
+    want = set()
+    for p in likers:
+        alike = [(-round(len(likers[p] & likers[q]) / (len(likers[p]) * len(likers[q])) ** 0.5, 9), q, len(likers[p] & likers[q]))
+                 for q in likers if q != p and len(likers[p] & likers[q]) > 1]
+        want |= {(p, rank, q, n) for rank, (_, q, n) in enumerate(sorted(alike)[:4], 1)}
+    got = affinity.also_liked_products(liked(spark, rows), n=4)
+    assert {(r.product_id, r.also_rank, r.also_product_id, r.common_users) for r in got.collect()} == want
