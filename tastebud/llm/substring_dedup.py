@@ -7,7 +7,8 @@ that anchor and travel as one segment. Three facts then settle every window:
 * an anchor that occurs once has no repeated window;
 * a segment equal to an earlier one is repeated as a whole;
 * the first of several different segments with one anchor is compared with the others
-  through a suffix array over their bytes, in which equal windows are neighbours.
+  through a suffix array over their bytes, in which equal windows are neighbours. Only
+  stretches of windows whose hash recurs under the anchor get there, each text once.
 
 Only the last needs texts, and only of those segments. Filters of fixed size keep the
 rest of the corpus out of each step, whatever its size.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tastebud.llm.filters import bit_filter, passes
 from tastebud.llm.suffixes import suffix_array
-from tastebud.llm.tables import keep, read_table
+from tastebud.llm.tables import keep, read_table, release
 from tastebud.llm.words import mix, text_bytes
 
 WINDOW = 100
@@ -129,25 +130,64 @@ def repeated_windows(texts: list[bytes], window: int = WINDOW) -> list[np.ndarra
     return result
 
 
-def _compared(window: int):
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by anchor, then by place in the corpus."""
-        def spans(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
-            for (doc, start, _), repeated in zip(group, repeated_windows([g[2] for g in group], window)):
+def _recurring(groups: list[list[tuple]], window: int) -> Iterator[list[tuple[int, int, bytes, bool]]]:
+    """For each group of segments, the stretches whose windows may occur twice in it.
+
+    Each comes with its document, place and bytes, and whether a window may recur inside it.
+    """
+    segments = [row for group in groups for row in group]
+    group = np.repeat(np.arange(len(groups)), [len(g) for g in groups])
+    lengths = np.array([len(row[2]) for row in segments])
+    data = np.frombuffer(b"".join(row[2] for row in segments), np.uint8)
+    owner, begin = np.repeat(np.arange(len(segments)), lengths), np.cumsum(lengths) - lengths
+    at = np.flatnonzero(owner[:len(data) - window + 1] == owner[window - 1:])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
+        mix(np.arange(1, 257, dtype=np.uint64))[data] * _powers(_STEP, len(data)))])
+    hashes = (sums[at + window] - sums[at]) * _powers(pow(_STEP, -1, 1 << 64), len(data))[at]
+    _, kind, n = np.unique(mix(hashes) + mix(group[owner[at]].astype(np.uint64)), return_inverse=True, return_counts=True)
+    again = np.flatnonzero(n[kind] > 1)
+    at, kind = at[again], kind[again]
+    edges = np.append(np.flatnonzero(np.diff(at, prepend=-9) != 1), len(at))
+    found: list = [[] for _ in groups]
+    for a, b in zip(edges[:-1], edges[1:]):
+        k = owner[at[a]]
+        doc, start, _ = segments[k]
+        found[group[k]].append((doc, start + int(at[a] - begin[k]), data[at[a]:at[b - 1] + window].tobytes(),
+                                len(set(kind[a:b].tolist())) < b - a))
+    yield from found
+
+
+def _compared(window: int, chunk: int = 1 << 20):
+    def spans(groups: list[list[tuple]]) -> Iterator[tuple[int, int, int]]:
+        for stretches in _recurring(groups, window):
+            different: dict[bytes, tuple] = {}
+            for doc, start, text, inside in stretches:
+                if text in different:
+                    yield doc, start, start + len(text)
+                else:
+                    different[text] = doc, start, inside
+            if len(different) < 2 and not any(inside for *_, inside in different.values()):
+                continue
+            for (doc, start, _), repeated in zip(different.values(), repeated_windows(list(different), window)):
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
                 for a, b in zip(edges[::2], edges[1::2]):
                     yield doc, start + int(a), start + int(b) - 1 + window
 
-        anchor, group, rows = None, [], []
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by anchor, then by place in the corpus."""
+        anchor, groups, held = None, [], 0
         for batch in batches:
             for key, *row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "doc", "start", "bytes"))):
                 if key != anchor:
-                    rows += spans(group) if len(group) > 1 else ()
-                    anchor, group = key, []
-                group.append(tuple(row))
-            yield _span_batch(rows)
-            rows = []
-        yield _span_batch(list(spans(group)) if len(group) > 1 else [])
+                    if held > chunk:
+                        yield _span_batch(list(spans(groups)))
+                        groups, held = [], 0
+                    anchor = key
+                    groups.append([])
+                groups[-1].append(tuple(row))
+                held += len(row[2])
+        if groups:
+            yield _span_batch(list(spans(groups)))
     return compare
 
 
@@ -176,6 +216,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .select("doc", "start", (F.col("start") + F.col("size")).alias("stop")))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     firsts = keep(contents.join(several, "anchor").select("anchor", "content", "first.doc", "first.start"))
+    release(firsts)
     fetched = texts.mapInArrow(_filed(bit_filter(firsts.select("content")), True), _SEGMENT + ", bytes binary")
     partly = (fetched.join(firsts, ["anchor", "content", "doc", "start"])
               .select("anchor", "doc", "start", "bytes")
