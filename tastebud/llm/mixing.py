@@ -36,8 +36,12 @@ def leaf_budgets(tokens: Mapping[tuple, int], budget: float,
     """Tokens for each leaf (a path through the tree) out of ``budget``.
 
     ``tokens`` holds what each leaf has in one epoch. A leaf never gets more than
-    ``max_epochs`` times that; what nobody can take stays unspent.
+    ``max_epochs`` times that; what nobody can take stays unspent. Nodes of weight 0
+    get nothing, and what lies below them counts as no room.
     """
+    def open_leaf(leaf: tuple) -> bool:
+        return all(weights.get(leaf[:k], 1) > 0 for k in range(1, len(leaf) + 1))
+
     result: dict[tuple, float] = {}
 
     def share(path: tuple, leaves: list[tuple], amount: float) -> None:
@@ -47,9 +51,9 @@ def leaf_budgets(tokens: Mapping[tuple, int], budget: float,
         children: dict[tuple, list[tuple]] = {}
         for leaf in leaves:
             children.setdefault(leaf[:len(path) + 1], []).append(leaf)
-        room = {c: max_epochs * sum(tokens[x] for x in own) for c, own in children.items()}
+        room = {c: max_epochs * sum(tokens[x] for x in own if open_leaf(x)) for c, own in children.items()}
         amount, given = min(amount, sum(room.values())), {}
-        open_ = {c for c in children if weights.get(c, 1) > 0}
+        open_ = {c for c in children if room[c] > 0}
         while open_:
             total = sum(weights.get(c, 1) for c in open_)
             full = {c for c in open_ if room[c] <= amount * weights.get(c, 1) / total}

@@ -174,6 +174,9 @@ def test_shortages_go_to_siblings_first():
     assert got == {("a", "x"): 20, ("a", "y"): 180, ("b", "z"): 200}
     got = mixing.leaf_budgets({("a", "x"): 10, ("b", "z"): 1000}, 400, {}, max_epochs=2)
     assert got == {("a", "x"): 20, ("b", "z"): 380}
+    # Nothing fits below a node of weight 0, so its share goes to those beside it.
+    tokens = {("a", "x"): 1000, ("a", "y"): 10, ("b", "z"): 1000}
+    assert mixing.leaf_budgets(tokens, 1000, {("a", "x"): 0}, 2) == {("a", "x"): 0, ("a", "y"): 20, ("b", "z"): 980}
 
 
 def test_mixture_meets_its_budgets(docs, empty):
