@@ -3,11 +3,16 @@
 ``STAGES`` lists the stages in order. Each takes (spark, docs, folder), where
 ``docs`` is what the stage before it kept and ``folder`` holds the other tables,
 and returns the documents it keeps. ``run`` applies them all.
+
+Null and empty texts fail the quality rules. Rows without an id pass the later stages by
+their text and source alone; line dedup leaves them unchanged. Empty tables stay empty, and
+columns that a stage doesn't need travel along.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastebud.llm import decontamination, line_dedup, mixing, ngram_join, quality_rules
 from tastebud.llm.tables import read_table
@@ -25,9 +30,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class: the one with the smallest id."""
+    """One document of each near-duplicate class: the one with the smallest id.
+
+    Rows without an id stay as they are. Of rows that are equal in all columns one stays.
+    """
     classes = ngram_join.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    first = docs.join(classes.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    once = first.withColumn("__row", F.xxhash64(*docs.columns)).dropDuplicates(["doc_id", "__row"])
+    return once.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
