@@ -208,16 +208,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     often = (texts.mapInArrow(_anchors, "anchor long, n long")
              .groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select("anchor"))
     passing = bit_filter(often)
+    del often  # files of tables that are done with go before the next ones come
+    release(texts)
     filed = keep(texts.mapInArrow(_filed(passing, False), _SEGMENT))
     place = F.struct("doc", "start")
     contents = keep(filed.groupBy("anchor", "content").agg(
         F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
+    release(contents)
     copies = keep(filed.join(contents.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
               .where(place != F.col("first"))
               .select("doc", "start", (F.col("start") + F.col("size")).alias("stop")))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     firsts = keep(contents.join(several, "anchor").select("anchor", "content", "first.doc", "first.start"))
-    del often, filed, contents, several  # their files go before segments are fetched with their bytes
+    del filed, contents, several
     release(firsts)
     fetched = texts.mapInArrow(_filed(bit_filter(firsts.select("content")), True), _SEGMENT + ", bytes binary")
     partly = (fetched.join(firsts, ["anchor", "content", "doc", "start"])
