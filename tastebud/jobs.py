@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastebud.plans import affinity, approx, learn, products, quality, synth, users
+from tastebud.plans import affinity, approx, history, learn, products, quality, synth, users
 from tastebud.sources import delivered
 from tastebud.session import run_folder
 from tastebud.sources.tables import read_feed, read_lines, read_reviews, table_path
@@ -137,7 +137,25 @@ def user_appreciation_merged(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_appreciation_merged(_reviews(spark, folder), feed)
 
 
+# Products and reviewers over time.
+def reviews_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.reviews_with_history(_reviews(spark, folder))
+
+
+def product_score_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_score_shifts(_reviews(spark, folder))
+
+
+def product_families(spark: SparkSession, folder: str) -> DataFrame:
+    return history.product_families(_reviews(spark, folder))
+
+
 # Affinity.
+def affinity_group_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.affinity_group_changes(
+        _reviews(spark, folder), read_feed(spark, table_path(folder, "review_stream")))
+
+
 def user_liked_products(spark: SparkSession, folder: str) -> DataFrame:
     return affinity.user_liked_products(_reviews(spark, folder))
 

@@ -20,6 +20,7 @@ from tastebud.operators.affinity import (
 from tastebud.operators.graph import connected_components
 from tastebud.operators.ranking import top_n_per_group, with_position
 from tastebud.operators.sketches import lsh_candidates, minhash_bands
+from tastebud.plans.users import latest_versions
 
 
 def user_liked_products(reviews: DataFrame, min_score: int = 4) -> DataFrame:
@@ -84,6 +85,27 @@ def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4,
                                                         "n_users")
 
 
+def affinity_group_changes(reviews: DataFrame, feed: DataFrame, min_score: int = 4) -> DataFrame:
+    """The product triples whose groups of users formed or grew through the feed.
+
+    Of a feed review only its current version counts. ``new_users`` did not like all three
+    products before; ``formed`` tells whether fewer than two users did.
+    """
+    old = likes(reviews, min_score)
+    fresh = materialize(likes(latest_versions(feed), min_score).join(old, ["user_id", "product_id"], "left_anti"))
+    sets = materialize(shared_sets(old.union(fresh), 3, 3))
+    # Who needed a like from the feed for one of the three products is new.
+    new = (sets.select("products", "user_id", F.explode("products").alias("product_id"))
+           .join(fresh, ["user_id", "product_id"], "left_semi")
+           .select("products", "user_id", F.lit(True).alias("new")).distinct())
+    return (sets.join(new.select("products").distinct(), "products", "left_semi")
+            .join(new, ["products", "user_id"], "left").groupBy("products")
+            .agg(F.array_sort(F.collect_set("user_id")).alias("users"),
+                 F.array_sort(F.collect_set(F.when(F.col("new"), F.col("user_id")))).alias("new_users"))
+            .where(F.size("users") > 1)
+            .withColumn("formed", F.size("users") - F.size("new_users") < 2))
+
+
 def also_liked_products(reviews: DataFrame, n: int = 10, min_score: int = 4) -> DataFrame:
     """For every product, the ``n`` others most liked by the same users.
 
@@ -228,3 +250,21 @@ SELECT * FROM (
            ORDER BY round(similarity, 9) DESC, also_product_id) AS INTEGER) AS also_rank,
          also_product_id, common_users, similarity FROM compared) WHERE also_rank <= 10
 """
+
+AFFINITY_GROUP_CHANGES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM review_stream QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrived_at DESC) = 1
+), old AS ({_likes_sql()}), likes AS (
+  SELECT user_id, product_id FROM old UNION
+  SELECT user_id, product_id FROM latest WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND score >= 4
+), flagged AS (
+  SELECT l.*, o.user_id IS NULL AS fresh FROM likes l LEFT JOIN old o USING (user_id, product_id)
+), groups AS (
+  SELECT [a.product_id, b.product_id, c.product_id] AS products, list_sort(list(user_id)) AS users,
+         coalesce(list_sort(list(user_id) FILTER (WHERE a.fresh OR b.fresh OR c.fresh)), []) AS new_users
+  FROM flagged a JOIN flagged b USING (user_id) JOIN flagged c USING (user_id)
+  WHERE a.product_id < b.product_id AND b.product_id < c.product_id
+  GROUP BY products HAVING count(*) >= 2
+)
+SELECT *, len(users) - len(new_users) < 2 AS formed FROM groups WHERE len(new_users) > 0
+"""

@@ -11,6 +11,8 @@ The error settings follow the allowed error of each statistic:
   tolerance is five standard errors; small groups are counted almost exactly
   by the sketch's linear-counting range;
 * active users per year: relative standard error 1% against a 3% tolerance;
+* top products per year: 10,000 products tracked, so counts are within 0.035% of the
+  year's reviews;
 * percentiles: accuracy 10,000, a rank error of at most 1/10,000.
 """
 
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastebud.functions.calendar import epoch_year
-from tastebud.plans.products import KEYS, TOP_PRODUCTS_PER_YEAR_SQL, top_products
+from tastebud.plans.products import KEYS
 from tastebud.plans.users import appreciation_from_sums, exact_sums, review_helpfulness_ratios
 
 
@@ -40,18 +42,18 @@ def approx_users_per_year(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("year").agg(F.approx_count_distinct("user_id", rsd).alias("users")))
 
 
-def approx_top_products_per_year(reviews: DataFrame, n_products: int = 10) -> DataFrame:
-    """The most-reviewed products per year with their counts.
+def approx_top_products_per_year(reviews: DataFrame, n_products: int = 10,
+                                 tracked: int = 10_000) -> DataFrame:
+    """The most-reviewed products per year with estimated counts.
 
-    Counting is exact: map-side partial aggregation already reduces each task
-    to one row per (year, product) it saw, and the per-year top-k keeps only
-    ``n_products`` rows per task before the final shuffle, so the exact answer
-    costs no more than a sketch would and has no error at all.
+    Each year has one frequent-items sketch. It follows ``tracked`` products at a time,
+    however many there are, and merges on the map side. A count is off by at most
+    3.5 / ``tracked`` of the year's reviews.
     """
-    counts = (reviews.where(epoch_year("unix_time").isNotNull() & F.col("product_id").isNotNull())
-              .withColumn("year", epoch_year("unix_time"))
-              .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("review_count")))
-    return top_products(counts, n_products).select("year", "product_id", "review_count")
+    top = F.expr(f"approx_top_k(product_id, {n_products}, {tracked})")
+    return (reviews.where(epoch_year("unix_time").isNotNull() & F.col("product_id").isNotNull())
+            .groupBy(epoch_year("unix_time").alias("year")).agg(top.alias("top"))
+            .select("year", F.inline("top").alias("product_id", "review_count")))
 
 
 def approx_appreciation_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -62,9 +64,3 @@ def approx_appreciation_quantiles(reviews: DataFrame, accuracy: int = 10000) ->
         F.percentile_approx("appreciation", levels, accuracy).alias("values"))
     return values.select(F.posexplode("values").alias("i", "appreciation")).select(
         (F.col("i") + 1).cast("int").alias("percentile"), "appreciation")
-
-
-# Reference SQL (DuckDB dialect): the exact top products, which the job returns.
-APPROX_TOP_PRODUCTS_PER_YEAR_SQL = f"""
-SELECT year, product_id, review_count FROM ({TOP_PRODUCTS_PER_YEAR_SQL})
-"""
