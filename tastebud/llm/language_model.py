@@ -6,13 +6,13 @@ saw it, an escape leads to the next shorter one, where the bytes just ruled out
 excluded. A text's score is the log10 probability of its words in order, lower-cased
 and separated by single blanks, and of its end.
 
-Counts cover all training texts. The model keeps contexts and bytes that make up at
-least one in ``CAPACITY`` of the corpus, so it has at most that many entries per order
-and fits into every worker at any corpus size.
+Counts cover all contexts of all training texts. They grow with the corpus, so no task
+holds them all. Texts are dealt into blocks, and a block lists its different byte sequences.
+Those that share the last two bytes of their contexts are scored together, by a model of
+these contexts alone, and each block receives the chances of its own sequences.
 
 For comparison every text also gets the score of a smoothed word-frequency model,
-with exact counts of all words. The vocabulary grows with the corpus, so it is never
-gathered: texts are dealt into blocks, and each block receives the counts of its own words.
+with exact counts of all words, which reach the blocks in the same way.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.llm.tables import fold, keep, read_table
+from tastebud.llm.tables import fold, read_table, release, stored
 from tastebud.llm.words import TokenRun, token_runs
 
 ORDER = 6
-CAPACITY = 1 << 21
 # Text that one task scores at once.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
 _END = np.uint64(0x9D5C1E2B7F4A6D31)  # stands for the end of a text among word hashes
 _NEWLINE, _BLANK = 10, 32
@@ -87,46 +86,30 @@ class _Tally:
         return self.keys, self.counts
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes with their longest contexts, counted over a partition."""
-    tally = _Tally()
-    for batch in batches:
-        for run in token_runs(batch.column("text")):
-            tally.add(*np.unique(_symbols(run)[0], return_counts=True))
-    grams, counts = tally.total()
-    for at in range(0, len(grams), 100_000):
-        part = slice(at, at + 100_000)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(grams[part].view(np.int64)), pa.array(counts[part])], ["gram", "n"])
-
-
-def _all_orders(least: float):
-    """From all counts that share a last pair of bytes: every order, rare entries left out."""
-    def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
-        for batch in batches:
-            tally.add(batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy())
-        grams, counts = tally.total()
-        for order in range(ORDER, -1, -1):
-            grams, counts = _merged(grams & _mask(order + 1), counts)
-            often = counts >= (least if order else 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(often.sum(), order, np.int32)),
-                 pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["k", "gram", "n"])
-    return orders
-
-
 def _mask(n_bytes: int) -> np.uint64:
     return np.uint64((1 << (8 * n_bytes)) - 1)
 
 
-def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
+    return keys[order], values[order]
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = _sorted(keys, counts)
     starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+def orders(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """From counts of bytes after their longest contexts, sorted counts for every order."""
+    found = [_merged(grams, counts)]
+    for order in range(ORDER - 1, -1, -1):
+        grams, counts = found[-1]
+        found.append(_merged(grams & _mask(order + 1), counts))
+    return found[::-1]
+
+
 class ByteModel:
     """Logarithms for every context and byte of each order, looked up by binary search.
 
@@ -134,35 +117,23 @@ class ByteModel:
     an entry of one order must also be there, shortened, in the next lower one.
     """
 
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], total: int):
+    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         self.orders = []
         for k, (grams, n) in enumerate(counts):
             contexts, starts = np.unique(grams >> np.uint64(8), return_index=True)
             seen = np.add.reduceat(n, starts) if len(starts) else n
             kinds = np.diff(starts, append=len(grams))
-            # What followed a context but is too rare for the model counts as unseen.
-            if k:
-                shorter, n_shorter = counts[k - 1]
-                often = n_shorter[np.searchsorted(shorter, contexts)]
-            else:
-                often = np.full(len(contexts), total)
-            unseen = np.maximum(often - seen, 0)
-            level = {"grams": grams, "log_n": np.log10(n), "contexts": contexts}
-            level |= self._logs("first", seen, unseen + kinds + 1)
+            level = {"grams": grams, "log_n": np.log10(n), "contexts": contexts, "seen": seen, "kinds": kinds}
+            level |= self._logs("first", seen, kinds + 1)
             if k:
                 # The same for the shorter context, without the bytes this one has seen.
-                below = self.orders[k - 1]
+                below, (shorter, n_shorter) = self.orders[k - 1], counts[k - 1]
                 parent = np.searchsorted(below["contexts"], contexts & _mask(k - 1))
                 excluded = np.add.reduceat(n_shorter[np.searchsorted(shorter, grams & _mask(k))],
                                            starts) if len(starts) else n
-                level |= self._logs("next", below["seen"][parent] - excluded,
-                                    below["unseen"][parent] + below["kinds"][parent] - kinds + 1)
-            self.orders.append(level | {"seen": seen, "unseen": unseen, "kinds": kinds})
-        known = len(counts[0][0])
-        self.log_unknown = -np.log10(max(1, 256 - known))
-        for level in self.orders:
-            for name in ("seen", "unseen", "kinds"):
-                del level[name]
+                level |= self._logs("next", below["seen"][parent] - excluded, below["kinds"][parent] - kinds + 1)
+            self.orders.append(level)
+        self.log_unknown = -np.log10(max(1, 256 - len(counts[0][0])))
 
     @staticmethod
     def _logs(name: str, seen: np.ndarray, escape: np.ndarray) -> dict[str, np.ndarray]:
@@ -194,26 +165,6 @@ class ByteModel:
         return result
 
 
-def train(texts: DataFrame, size: int, capacity: int = CAPACITY) -> ByteModel:
-    """A model of the ``text`` column of ``texts``, from counts over all of it.
-
-    ``size`` is the number of bytes in the texts; entries seen less often than once
-    in ``size / capacity`` bytes are left out.
-    """
-    pair = F.col("gram").bitwiseAND(0xFFFF)
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Counts of one order add up to the number of bytes, which bounds the rows.
-    table = (texts.select("text").mapInArrow(_gram_counts, "gram long, n long")
-             .repartition(parts, pair).mapInArrow(_all_orders(size / capacity), "k int, gram long, n long")
-             .toArrow())
-    k, gram, n = (table.column(c).to_numpy() for c in ("k", "gram", "n"))
-    counts = [_merged(gram[k == order].view(np.uint64), n[k == order]) for order in range(ORDER + 1)]
-    total = int(counts[0][1].sum())
-    often = counts[0][1] >= size / capacity
-    counts[0] = counts[0][0][often], counts[0][1][often]
-    return ByteModel(counts, total)
-
-
 def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All word hashes of a table's texts, ends included, and each text's bounds."""
     parts, sizes = [], []
@@ -224,12 +175,36 @@ def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])) if parts else none
 
 
-def _count_words(table: pa.Table) -> pa.Table:
+def _count(table: pa.Table) -> pa.Table:
+    """A block's different words and byte sequences, each with its number in training texts."""
+    trains = table.column("trains").to_numpy().astype(np.int64)
     words, bounds = _block_words(table)
-    trains = np.repeat(table.column("trains").to_numpy(), np.diff(bounds))
-    words, n = _merged(words, trains.astype(np.int64))
-    block = np.full(len(words), table.column("block")[0].as_py(), np.int64)
-    return pa.table({"block": block, "word": words.view(np.int64), "n": n})
+    words, n_words = _merged(words, np.repeat(trains, np.diff(bounds)))
+    tally = _Tally()
+    for run in token_runs(table.column("text").combine_chunks()):
+        grams, edges = _symbols(run)
+        tally.add(*_merged(grams, np.repeat(trains[run.first:run.first + len(edges) - 1], np.diff(edges))))
+    grams, n_grams = tally.total()
+    return pa.table({"block": np.full(len(words) + len(grams), table.column("block")[0].as_py(), np.int64),
+                     "key": np.concatenate([words, grams]).view(np.int64), "n": np.concatenate([n_words, n_grams]),
+                     "gram": np.arange(len(words) + len(grams)) >= len(words)})
+
+
+def _chances(found: DataFrame, parts: int) -> DataFrame:
+    """(key, value): log10 of the chance of every byte sequence in ``found`` (key, n)."""
+    pairs = found.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).where("n > 0")
+    short = pairs.toArrow()  # a row for every two bytes at most
+    short = orders(short.column("pair").to_numpy().view(np.uint64), short.column("n").to_numpy())[:2]
+
+    def chances(table: pa.Table) -> pa.Table:
+        grams, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
+        model = ByteModel([*short, *orders(grams[n > 0], n[n > 0])[2:]])
+        return pa.table({"key": table.column("key"), "value": model.log_probability(grams)})
+
+    # All contexts that end in the same two bytes are in one part.
+    part = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(parts))
+    return (found.groupBy("key").agg(F.sum("n").alias("n")).groupBy(part.alias("part"))
+            .applyInArrow(lambda table: chances(table.select(["key", "n"])), "key long, value double"))
 
 
 def score_texts(docs: DataFrame, trains) -> DataFrame:
@@ -245,30 +220,33 @@ def score_texts(docs: DataFrame, trains) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(trains, F.lit(False)).alias("trains"))
     length = F.octet_length("text").cast("long")
-    size, trained = texts.agg(F.sum(length), F.sum(F.when(F.col("trains"), length))).first()
-    size = size or 0
-    model = train(texts.where("trains"), trained or 0)
-    blocks = texts.withColumn("block", F.pmod(
-        F.xxhash64("doc_id", F.length("text")), F.lit(size // BLOCK_BYTES + 1)))
-    words = keep(blocks.groupBy("block").applyInArrow(_count_words, "block long, word long, n long"))
-    counts = words.groupBy("word").agg(F.sum("n").alias("count")).where("count > 0")
-    n_train, n_kinds = counts.agg(F.sum("count"), F.count("word")).first()
+    n_blocks = (texts.agg(F.sum(length)).first()[0] or 0) // BLOCK_BYTES + 1
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_blocks)))
+    found = stored(blocks.groupBy("block").applyInArrow(_count, "block long, key long, n long, gram boolean"),
+                   "language_model")
+    release(found)
+    words, grams = found.where("not gram"), found.where("gram")
+    counts = words.groupBy("key").agg(F.sum("n").cast("double").alias("value")).where("value > 0")
+    n_train, n_kinds = counts.agg(F.sum("value").cast("long"), F.count("key")).first()
     n_train = n_train or 0
-    answers = words.join(counts, "word").select("block", "word", "count")
+    answers = words.join(counts, "key").union(grams.join(_chances(grams.select("key", "n"), n_blocks), "key")).select(
+        "block", "key", "value", "gram")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         words, bounds = _block_words(table)
-        order = np.argsort(known.column("word").to_numpy())
-        keys = np.append(known.column("word").to_numpy()[order], 0)
-        values = np.append(known.column("count").to_numpy()[order], 0)
-        at = np.searchsorted(keys[:-1], words.view(np.int64))
-        found = np.where(keys[at] == words.view(np.int64), values[at], 0)
+        is_gram = known.column("gram").to_numpy()
+        (grams, chances), (keys, values) = (
+            _sorted(known.column("key").to_numpy()[rows].view(np.uint64), known.column("value").to_numpy()[rows])
+            for rows in (is_gram, ~is_gram))
+        keys, values = np.append(keys, np.uint64(0)), np.append(values, 0)
+        at = np.searchsorted(keys[:-1], words)
+        found = np.where(keys[at] == words, values[at], 0)
         base = np.log10(found + 0.1) - np.log10(n_train + 0.1 * (n_kinds + 1))
         scores = []
         for run in token_runs(table.column("text").combine_chunks()):
-            grams, edges = _symbols(run)
-            distinct, which = np.unique(grams, return_inverse=True)
-            scores.append(np.add.reduceat(model.log_probability(distinct)[which], edges[:-1]))
+            own, edges = _symbols(run)
+            distinct, which = np.unique(own, return_inverse=True)
+            scores.append(np.add.reduceat(chances[np.searchsorted(grams, distinct)][which], edges[:-1]))
         return pa.table({
             "doc_id": table.column("doc_id"), "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat((found > 0).astype(np.int64), bounds[:-1]),

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.llm.tables import read_table
-from tastebud.session import run_folder
+from tastebud.llm.tables import read_table, stored
 
 # Languages that get a reference of their own; all others share the pooled one.
 LANGUAGES = ("en", "de", "fr", "es")
@@ -80,15 +79,8 @@ def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[fl
     reaches the caller, whatever the size of ``docs``. Texts too short to be
     judged do not count.
     """
-    return _references(_stored(_with_histograms(docs.select("lang", "text"))
-                               .select("lang", F.size("__words").alias("__n_words"), "__classes", "__common")))
-
-
-def _stored(measured: DataFrame) -> DataFrame:
-    """``measured`` from a table in the shared folder, so that no text is measured twice."""
-    path = run_folder(measured.sparkSession, "quality_rules")
-    measured.write.parquet(path)
-    return measured.sparkSession.read.parquet(path)
+    return _references(stored(_with_histograms(docs.select("lang", "text")).select(
+        "lang", F.size("__words").alias("__n_words"), "__classes", "__common"), "quality_rules"))
 
 
 def _references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
@@ -183,7 +175,7 @@ def judge(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]
     Rows are stored with their measures first. Otherwise a filter on the verdict would
     split a text again for every measure that it looks at.
     """
-    return _judged(_stored(_measured(docs, window)), references)
+    return _judged(stored(_measured(docs, window), "quality_rules"), references)
 
 
 def _judged(measured: DataFrame, references: dict[str, tuple[list[float], list[float]]]) -> DataFrame:
@@ -222,12 +214,12 @@ def accepted(docs: DataFrame) -> DataFrame:
 
     Rows are stored with their measures: that costs less than measuring them again.
     """
-    measured = _stored(_measured(docs, 8))
+    measured = stored(_measured(docs, 8), "quality_rules")
     return _judged(measured, _references(measured)).where("rules.kept").select(*docs.columns)
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    measured = _stored(_measured(docs, 8).drop("text"))
+    measured = stored(_measured(docs, 8).drop("text"), "quality_rules")
     return _judged(measured, _references(measured)).select("doc_id", "rules.*")

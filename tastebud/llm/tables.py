@@ -7,7 +7,7 @@ import gc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.session import work_root
+from tastebud.session import run_folder, work_root
 
 # Code points that separate words and are stripped from line ends.
 SPACE = " \t\n\x0b\f\r"
@@ -28,6 +28,16 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` on the shared storage, and read from there.
+
+    Parquet packs long tables far tighter than a checkpoint does.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def release(df: DataFrame) -> None:
     """Have Spark delete shuffle and checkpoint files that nothing refers to any more.
 

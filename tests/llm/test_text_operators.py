@@ -129,13 +129,41 @@ def test_word_frequency_scores_and_proper_probabilities(docs, empty):
     assert language_model.score_texts(empty, trains).count() == 0
 
 
-def test_chances_after_any_context_add_up_to_one(docs):
-    import numpy as np
-
-    model = language_model.train(docs.select(F.coalesce("text", F.lit("")).alias("text")), 30_000)
-    for context in (b"\n" * 6, b"abcabc", b"zzzzzz", b"line o"):
-        grams = [int.from_bytes(context + bytes([b]), "big") for b in range(256)]
-        assert (10 ** model.log_probability(np.array(grams, np.uint64))).sum() == pytest.approx(1)
+def _byte_model(texts):
+    """Chances by plain counting: a function of the bytes before and the byte."""
+    order, counts = language_model.ORDER, defaultdict(Counter)
+    for text in texts:
+        data = b"\n" * order + b" ".join(words(text)) + b"\n"
+        for at in range(order, len(data)):
+            for k in range(order + 1):
+                counts[data[at - k:at]][data[at]] += 1
+
+    def chance(before, byte):
+        result, excluded = 1.0, set()
+        for k in range(order, -1, -1):
+            seen = counts.get(before[len(before) - k:])
+            if not seen:
+                continue
+            open_ = {b: n for b, n in seen.items() if b not in excluded}
+            total = sum(open_.values()) + len(open_) + 1
+            if byte in open_:
+                return result * open_[byte] / total
+            result *= (len(open_) + 1) / total
+            excluded = set(seen)
+        return result / max(1, 256 - len(counts.get(b"", ())))
+    return chance
+
+
+@pytest.mark.parametrize("block_bytes", [16 << 20, 5_000])
+def test_byte_scores_count_every_context(docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", block_bytes)
+    chance = _byte_model([t for i, t, *_ in ROWS if i % 2 == 0])
+    for before in (b"\n" * 6, b"abcabc", b"zzzzzz", b"line o"):
+        assert sum(chance(before, b) for b in range(256)) == pytest.approx(1)
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
+    for i, text, *_ in ROWS:
+        data = b"\n" * 6 + b" ".join(words(text)) + b"\n"
+        assert got[i] == pytest.approx(sum(math.log10(chance(data[at - 6:at], data[at])) for at in range(6, len(data))))
 
 
 def test_quality_counts_and_verdicts(docs, empty):
