@@ -17,8 +17,6 @@ with exact counts of all words, which reach the blocks in the same way.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
