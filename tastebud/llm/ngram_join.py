@@ -34,8 +34,9 @@ from tastebud.operators.graph import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# Shingle frequencies are counted in this many buckets (2 MB), at any corpus size.
-_BUCKET_BITS = 18
+# Shingle frequencies are counted in 2^20 buckets (8 MB), at any corpus size.
+_BUCKET_BITS = 20
+_REST_BITS = np.uint64(64 - _BUCKET_BITS)
 _BLOCKS = 64
 # 64-bit words in a set's sketch.
 _SKETCH = 16
@@ -61,41 +62,49 @@ def _count_buckets(size: int):
         for batch in batches:
             sets = list(_shingle_sets(batch.column(0), size))
             if sets:
-                bucket = np.concatenate(sets) >> np.uint64(64 - _BUCKET_BITS)
+                bucket = np.concatenate(sets) >> _REST_BITS
                 counts += np.bincount(bucket.astype(np.int64), minlength=len(counts))
         yield _as_blocks(counts.reshape(_BLOCKS, -1), range(_BLOCKS))
     return count
 
 
 def _as_blocks(counts: np.ndarray, blocks) -> pa.RecordBatch:
+    """Rows of counts in the narrowest integers that hold them."""
+    narrow = [c.astype(np.min_scalar_type(c.max())) for c in counts]
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(blocks), pa.int32()),
-         pa.array([c.tobytes() for c in counts], pa.binary())], ["block", "counts"])
+        [pa.array(list(blocks), pa.int32()), pa.array([c.itemsize for c in narrow], pa.int32()),
+         pa.array([c.tobytes() for c in narrow], pa.binary())], ["block", "width", "counts"])
+
+
+def _from_block(width: int, counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, f"u{width}").astype(np.int64)
 
 
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+        for block, width, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            sums[block] = sums.get(block, 0) + _from_block(width, counts)
     yield _as_blocks(np.array(list(sums.values())), sums)
 
 
-def frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """A level from 0 (rare) to 63 for each bucket of shingle hashes, over all texts."""
-    schema = "block int, counts binary"
+def frequency_ranks(docs: DataFrame, size: int) -> np.ndarray:
+    """The place of each bucket of shingle hashes when the rarest come first, over all texts."""
+    schema = "block int, width int, counts binary"
     summed = (docs.select("text").mapInArrow(_count_buckets(size), schema)
               .repartition(_BLOCKS, "block").mapInArrow(_sum_blocks, schema))
     counts = np.zeros((_BLOCKS, (1 << _BUCKET_BITS) // _BLOCKS), np.int64)
     for row in summed.collect():  # a fixed number of rows
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
-    return np.minimum(63, 2 * np.log2(counts.ravel() + 1)).astype(np.uint64)
+        counts[row["block"]] = _from_block(row["width"], row["counts"])
+    ranks = np.empty(counts.size, np.uint32)
+    ranks[np.argsort(counts, axis=None, kind="stable")] = np.arange(counts.size, dtype=np.uint32)
+    return ranks
 
 
-def _ordered(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Shingles as numbers that sort by frequency level first."""
-    level = levels[(hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)]
-    return np.sort((level << np.uint64(58)) | (mix(hashes) >> np.uint64(6)))
+def _ordered(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Shingles as numbers that sort by their bucket's frequency first."""
+    rank = ranks[(hashes >> _REST_BITS).astype(np.int64)].astype(np.uint64)
+    return np.sort((rank << _REST_BITS) | (hashes & ((np.uint64(1) << _REST_BITS) - np.uint64(1))))
 
 
 def _sketch(tokens: np.ndarray) -> np.ndarray:
@@ -108,12 +117,12 @@ def _sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(slots, minlength=64 * _SKETCH) & 1 == 1).view(np.int64)
 
 
-def _prefixes(size: int, percent: int, levels: np.ndarray):
+def _prefixes(size: int, percent: int, ranks: np.ndarray):
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for hashes in _shingle_sets(batch.column(1), size):
-                tokens = _ordered(hashes, levels)
+                tokens = _ordered(hashes, ranks)
                 n = len(tokens)
                 prefix = tokens[:n + (-percent * n // 100) + 1 if n else 0]
                 rows.append((n, *(hashlib.blake2b(x.tobytes(), digest_size=16).digest()
@@ -179,9 +188,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     left out; rows that share an id are one document.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    levels = frequency_levels(texts, size)
+    ranks = frequency_ranks(texts, size)
     rows = keep(texts.mapInArrow(
-        _prefixes(size, percent, levels),
+        _prefixes(size, percent, ranks),
         "doc_id long, n long, whole binary, start binary, prefix array<long>, sketch array<long>"))
     filled = rows.where("n > 0")
     nodes = filled.groupBy("n", "whole").agg(F.min("doc_id").alias("node"),
