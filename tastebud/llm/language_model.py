@@ -8,26 +8,34 @@ and separated by single blanks, and of its end.
 
 Counts cover all contexts of all training texts. They grow with the corpus, so no task
 holds them all. Texts are dealt into blocks, and a block lists its different byte sequences.
-Those that share the last two bytes of their contexts are scored together, by a model of
-these contexts alone, and each block receives the chances of its own sequences.
+Sequences whose contexts end in the same bytes meet in one part, which scores them by a
+model of these contexts alone and answers every block with the chances of its own list.
+Only the counts of the shortest sequences are shared by all parts. Lists travel packed, one
+row for each block and part.
 
 For comparison every text also gets the score of a smoothed word-frequency model,
-with exact counts of all words, which reach the blocks in the same way.
+with exact counts of all words, which travel in the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastebud.llm.tables import fold, read_table, release, stored
-from tastebud.llm.words import TokenRun, token_runs
+from tastebud.llm.tables import fold, read_table
+from tastebud.llm.words import TokenRun, mix, token_runs
 
 ORDER = 6
 # Text that one task scores at once.
 BLOCK_BYTES = 16 << 20
+# Bytes of the sequences whose counts every part holds: at most 2^24 numbers, far fewer in real text.
+SHARED = 3
+# Beyond so many parts a block's lists would get too short to pack well.
+MOST_PARTS = 1 << 14
 
 _END = np.uint64(0x9D5C1E2B7F4A6D31)  # stands for the end of a text among word hashes
 _NEWLINE, _BLANK = 10, 32
@@ -173,36 +181,76 @@ def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])) if parts else none
 
 
-def _count(table: pa.Table) -> pa.Table:
-    """A block's different words and byte sequences, each with its number in training texts."""
-    trains = table.column("trains").to_numpy().astype(np.int64)
-    words, bounds = _block_words(table)
-    words, n_words = _merged(words, np.repeat(trains, np.diff(bounds)))
-    tally = _Tally()
-    for run in token_runs(table.column("text").combine_chunks()):
-        grams, edges = _symbols(run)
-        tally.add(*_merged(grams, np.repeat(trains[run.first:run.first + len(edges) - 1], np.diff(edges))))
-    grams, n_grams = tally.total()
-    return pa.table({"block": np.full(len(words) + len(grams), table.column("block")[0].as_py(), np.int64),
-                     "key": np.concatenate([words, grams]).view(np.int64), "n": np.concatenate([n_words, n_grams]),
-                     "gram": np.arange(len(words) + len(grams)) >= len(words)})
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes grouped by place, which compresses well."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _chances(found: DataFrame, parts: int) -> DataFrame:
-    """(key, value): log10 of the chance of every byte sequence in ``found`` (key, n)."""
-    pairs = found.groupBy(F.col("key").bitwiseAND(0xFFFF).alias("pair")).agg(F.sum("n").alias("n")).where("n > 0")
-    short = pairs.toArrow()  # a row for every two bytes at most
-    short = orders(short.column("pair").to_numpy().view(np.uint64), short.column("n").to_numpy())[:2]
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(kind).ravel()
 
-    def chances(table: pa.Table) -> pa.Table:
-        grams, n = table.column("key").to_numpy().view(np.uint64), table.column("n").to_numpy()
-        model = ByteModel([*short, *orders(grams[n > 0], n[n > 0])[2:]])
-        return pa.table({"key": table.column("key"), "value": model.log_probability(grams)})
 
-    # All contexts that end in the same two bytes are in one part.
-    part = F.pmod(F.xxhash64(F.shiftright("key", 8).bitwiseAND(0xFFFF)), F.lit(parts))
-    return (found.groupBy("key").agg(F.sum("n").alias("n")).groupBy(part.alias("part"))
-            .applyInArrow(lambda table: chances(table.select(["key", "n"])), "key long, value double"))
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each sequence of ``SHARED`` bytes occurs."""
+    tally = _Tally()
+    for batch in batches:
+        for run in token_runs(batch.column(0)):
+            grams, n = np.unique((_symbols(run)[0] & _mask(SHARED)).astype(np.uint32), return_counts=True)
+            tally.add(grams.astype(np.uint64), n)
+    grams, n = tally.total()
+    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+
+def _lists(parts: int):
+    """A block's different words and byte sequences by part, each with its number in training texts."""
+    def split(keys: np.ndarray, n: np.ndarray, owner: np.ndarray) -> list[list[bytes]]:
+        part = (mix(owner) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        return [[_pack(column[order[a:b]]) for a, b in zip(bounds[:-1], bounds[1:])] for column in (keys, n)]
+
+    def lists(table: pa.Table) -> pa.Table:
+        trains = table.column("trains").to_numpy().astype(np.int64)
+        words, bounds = _block_words(table)
+        words, n_words = _merged(words, np.repeat(trains, np.diff(bounds)))
+        tally = _Tally()
+        for run in token_runs(table.column("text").combine_chunks()):
+            grams, edges = _symbols(run)
+            tally.add(*_merged(grams, np.repeat(trains[run.first:run.first + len(edges) - 1], np.diff(edges))))
+        grams, n_grams = tally.total()
+        columns = split(words, n_words, words) + split(grams, n_grams, grams >> np.uint64(8) & _mask(SHARED))
+        return pa.table([pa.array(np.full(parts, table.column("block")[0].as_py(), np.int64)),
+                         pa.array(np.arange(parts)), *(pa.array(c, pa.binary()) for c in columns)],
+                        ["block", "part", "words", "n_words", "grams", "n_grams"])
+    return lists
+
+
+def _answers(short: list[tuple[np.ndarray, np.ndarray]]):
+    """For a part's lists: each word's count and each byte sequence's chance (log10) in training texts."""
+    def summed(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+        tally = _Tally()
+        for keys, n in zip(table.column(name), table.column(f"n_{name}")):
+            tally.add(_unpack(keys.as_py(), np.uint64), _unpack(n.as_py(), np.int64))
+        return tally.total()
+
+    def looked_up(table: pa.Table, name: str, keys: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.array([_pack(values[np.searchsorted(keys, _unpack(own.as_py(), np.uint64))])
+                         for own in table.column(name)], pa.binary())
+
+    def answers(table: pa.Table) -> pa.Table:
+        words, n_words = summed(table, "words")
+        grams, n = summed(table, "grams")
+        model = ByteModel([*short, *orders(grams[n > 0], n[n > 0])[SHARED:]])
+        rows = table.num_rows
+        return pa.table({
+            "block": table.column("block"), "words": table.column("words"),
+            "counts": looked_up(table, "words", words, n_words), "grams": table.column("grams"),
+            "chances": looked_up(table, "grams", grams, model.log_probability(grams)),
+            "n_train": np.full(rows, n_words.sum()), "n_kinds": np.full(rows, np.count_nonzero(n_words))})
+    return answers
 
 
 def score_texts(docs: DataFrame, trains) -> DataFrame:
@@ -220,25 +268,25 @@ def score_texts(docs: DataFrame, trains) -> DataFrame:
     length = F.octet_length("text").cast("long")
     n_blocks = (texts.agg(F.sum(length)).first()[0] or 0) // BLOCK_BYTES + 1
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(n_blocks)))
-    found = stored(blocks.groupBy("block").applyInArrow(_count, "block long, key long, n long, gram boolean"),
-                   "language_model")
-    release(found)
-    words, grams = found.where("not gram"), found.where("gram")
-    counts = words.groupBy("key").agg(F.sum("n").cast("double").alias("value")).where("value > 0")
-    n_train, n_kinds = counts.agg(F.sum("value").cast("long"), F.count("key")).first()
-    n_train = n_train or 0
-    answers = words.join(counts, "key").union(grams.join(_chances(grams.select("key", "n"), n_blocks), "key")).select(
-        "block", "key", "value", "gram")
+    n_parts = min(n_blocks, MOST_PARTS)
+    short = (texts.where("trains").select("text").mapInArrow(_short_counts, "gram long, n long")
+             .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
+    short = orders(short.column("gram").to_numpy().view(np.uint64), short.column("n").to_numpy())[:SHARED]
+    lists = blocks.groupBy("block").applyInArrow(
+        _lists(n_parts), "block long, part long, words binary, n_words binary, grams binary, n_grams binary")
+    answers = lists.groupBy("part").applyInArrow(
+        _answers(short), "block long, words binary, counts binary, grams binary, chances binary, "
+                         "n_train long, n_kinds long")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         words, bounds = _block_words(table)
-        is_gram = known.column("gram").to_numpy()
-        (grams, chances), (keys, values) = (
-            _sorted(known.column("key").to_numpy()[rows].view(np.uint64), known.column("value").to_numpy()[rows])
-            for rows in (is_gram, ~is_gram))
-        keys, values = np.append(keys, np.uint64(0)), np.append(values, 0)
-        at = np.searchsorted(keys[:-1], words)
-        found = np.where(keys[at] == words, values[at], 0)
+        (keys, values), (grams, chances) = (
+            _sorted(*(np.concatenate([_unpack(x.as_py(), kind) for x in known.column(name)])
+                      for name, kind in columns))
+            for columns in ((("words", np.uint64), ("counts", np.int64)), (("grams", np.uint64), ("chances", np.float64))))
+        found = values[np.searchsorted(keys, words)]
+        # Every part answers every block, so their totals are those of all training texts.
+        n_train, n_kinds = (int(np.sum(known.column(c).to_numpy())) for c in ("n_train", "n_kinds"))
         base = np.log10(found + 0.1) - np.log10(n_train + 0.1 * (n_kinds + 1))
         scores = []
         for run in token_runs(table.column("text").combine_chunks()):
