@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tastebud.__main__ import main
 from tastebud.schema import CSV_HEADER, REVIEW_COLUMNS
 from tastebud.sources import files
+from tastebud.streaming.files import read_file_ingest, start_file_ingest
 
 from tests.csv_reference import parse
+from tests.plans import plan_text
 
 # Made-up deliveries with quoted newlines, stray quotes, blank lines and both line ends.
 RECORDS = ['{n},P{n},U1,"Doe, ""J""\nand ""K""",1,2,5,100,"two\n\nlines, and\n",end', '{n},P"{n}",U2,n,1,2,5,7,a"b,c', "",
@@ -61,3 +65,15 @@ def test_command_ranks_users_of_headerless_files_lowest_first(spark, tmp_path):
     for order, want in ((["--ascending"], ["U2,0.5", "U1,1.0"]), ([], ["U1,1.0", "U2,0.5"])):
         assert main(["user-appreciation", "--input", str(tmp_path / "in"), "--csv", "--no-header", *order, "--output", out]) == 0
         assert [r.value for r in spark.read.text(out).collect()] == want
+
+
+def test_a_small_delivery_is_read_once_and_appended_as_one_file(spark, folder, tmp_path_factory):
+    path, lines = folder
+    out = tmp_path_factory.mktemp("ingested")
+    start_file_ingest(spark, path, f"{out}/log", f"{out}/progress").awaitTermination()
+    assert read_file_ingest(spark, f"{out}/log").count() == len(parse(lines))
+    assert len(list(out.glob("log/reviews/batch_id=0/*.parquet"))) == 1
+    # Each line goes through the record reader once, and once more to sum up its block.
+    delivered = spark.createDataFrame(lines, "file_name string, line_no long, line string").localCheckpoint()
+    plan = plan_text(files.delivered.assign_records(delivered)).split("Initial Plan")[0]
+    assert len(re.findall(r"^[^(]*Scan ExistingRDD", plan, re.M)) == 2
