@@ -7,6 +7,10 @@ gradients for logistic regression, blocked least squares for ALS).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
@@ -102,6 +106,90 @@ def fit_recommender(reviews: DataFrame, rank: int = 10, max_iter: int = 10,
     return model, ratings, users, items
 
 
+class _Best:
+    """The ``k`` best items so far of a group of users; equal scores go to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, factors: np.ndarray, k: int):
+        self.ids, self.factors, self.k = ids, factors, k
+        self.norms = np.linalg.norm(factors, axis=1)
+        self.items = np.full((len(ids), k), -1, np.int64)
+        self.scores = np.full((len(ids), k), -np.inf, np.float32)
+
+    def offer(self, items: np.ndarray, factors: np.ndarray, users_at_once: int = 4096) -> None:
+        # No score exceeds the product of the two norms (with room for rounding).
+        reach = self.norms * np.linalg.norm(factors, axis=1).max() * 1.0001 + 1e-6
+        open_users = np.flatnonzero(reach >= self.scores[:, -1])
+        for at in range(0, len(open_users), users_at_once):
+            users = open_users[at:at + users_at_once]
+            scores = self.factors[users] @ factors.T
+            bar = self.scores[users, -1]
+            if len(items) >= self.k and np.isneginf(bar).any():
+                bar = np.maximum(bar, np.partition(scores, -self.k, axis=1)[:, -self.k])
+            row, col = np.nonzero(scores >= bar[:, None])
+            if len(row):
+                self._keep(users, row, items[col], scores[row, col])
+
+    def _keep(self, users: np.ndarray, row: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
+        changed, row = np.unique(row, return_inverse=True)
+        users = users[changed]
+        row = np.concatenate([np.repeat(np.arange(len(users)), self.k), row])
+        items = np.concatenate([self.items[users].ravel(), items])
+        scores = np.concatenate([self.scores[users].ravel(), scores])
+        order = np.lexsort((items, -scores, row))
+        first = np.searchsorted(row[order], np.arange(len(users)))
+        best = order[first[:, None] + np.arange(self.k)]
+        self.items[users], self.scores[users] = items[best], scores[best]
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(self.ids), 4096):
+            items, scores = self.items[at:at + 4096], self.scores[at:at + 4096]
+            user, place = np.nonzero(items >= 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.ids[at + user], pa.int32()), pa.array(items[user, place], pa.int32()),
+                 pa.array(scores[user, place], pa.float32())], names=["u", "i", "predicted"])
+
+
+def best_items(users: DataFrame, items: DataFrame, k: int, group_size: int = 1 << 15) -> DataFrame:
+    """(u, i, predicted): per user, the ``k`` items with the largest product of factors.
+
+    Both tables hold ``id`` and ``features``. Users are dealt into groups, and every
+    group reads all items once, those with the largest norms first. A task holds one
+    group's users and their best items so far; a user is done when the norms of the
+    items left are too small to change the list.
+    """
+    group_size = max(1, min(group_size, (1 << 22) // k))
+    groups = -(-users.count() // group_size) or 1
+    norm = F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x)
+    dealt = users.select(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"),
+                         F.lit(0.0).alias("turn"), "id", "features")
+    copied = items.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"),
+                          (1 / (norm + 1e-30)).alias("turn"), "id", "features")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, waiting, best = None, [], None
+        for batch in batches:
+            parts, turns, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in range(3))
+            factors = batch.column(3).flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+            # Runs of rows of one group and kind, in slices that keep the scores small.
+            kind = parts * 2 + (turns > 0)
+            cuts = np.union1d(np.flatnonzero(np.diff(kind)) + 1, np.arange(0, len(ids), 2048))
+            for a, b in zip(cuts, [*cuts[1:], len(ids)]):
+                if parts[a] != part:
+                    if best:
+                        yield from best.rows()
+                    part, waiting, best = parts[a], [], None
+                if turns[a] == 0:
+                    waiting.append((ids[a:b], factors[a:b]))
+                elif waiting:
+                    best = best or _Best(*map(np.concatenate, zip(*waiting)), k)
+                    best.offer(ids[a:b], factors[a:b])
+        if best:
+            yield from best.rows()
+
+    return (dealt.union(copied).repartition(groups, "part").sortWithinPartitions("part", "turn")
+            .mapInArrow(search, "u int, i int, predicted float"))
+
+
 def recommend(model, reviewed: DataFrame, users: DataFrame, items: DataFrame,
               n: int = 10) -> DataFrame:
     """Per user, the ``n`` products outside ``reviewed`` (``u``, ``i``) that score highest.
@@ -117,10 +205,9 @@ def recommend(model, reviewed: DataFrame, users: DataFrame, items: DataFrame,
     k = n + 10
     while True:
         asked = min(k, n_items)
-        recs = (model.recommendForUserSubset(pending, asked)
-                .select("u", F.explode("recommendations").alias("r"))
-                .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("predicted")))
-        fresh = recs.join(seen, ["u", "i"], "left_anti")
+        factors = model.userFactors.join(pending.select(F.col("u").alias("id")), "id", "left_semi")
+        recs = best_items(factors, model.itemFactors, asked)
+        fresh = materialize(recs.join(seen, ["u", "i"], "left_anti"))
         if asked >= n_items:
             chunks.append(fresh)
             break

@@ -126,3 +126,19 @@ def test_recommendations_are_the_best_unrated_products(spark, reviews):
         best = sorted(((-s, i) for s, i in zip(scores, item_ids) if i not in seen[u]))[:10]
         assert all(i not in seen[u] for _, i, _ in rows)
         assert np.allclose([p for _, _, p in rows], [-s for s, _ in best], atol=1e-4)
+
+
+def test_best_items_come_from_small_groups_without_losing_any(spark):
+    import numpy as np
+
+    draw = np.random.default_rng(3)  # made-up factors on a coarse grid, so that scores tie
+    users, items = draw.integers(-4, 5, (300, 4)) / 2, draw.integers(-4, 5, (5000, 4)) / 2
+    tables = [spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(t)], "id int, features array<float>")
+              for t in (users, items)]
+    for k, n_items in ((7, 5000), (12, 9)):
+        got = {}
+        for r in learn.best_items(tables[0], tables[1].where(f"id < {n_items}"), k, group_size=40).collect():
+            got.setdefault(r.u, []).append((-r.predicted, r.i))
+        scores = users @ items[:n_items].T
+        assert {u: sorted(rows) for u, rows in got.items()} == {
+            u: sorted((-s, i) for i, s in enumerate(row))[:k] for u, row in enumerate(scores)}
