@@ -67,10 +67,13 @@ def top_product_reviews(reviews: DataFrame, n_products: int = 10) -> DataFrame:
         "review_id", "year", "product_id", "text")
 
 
-def count_words(dated: DataFrame, tokenizer: str = "spaced", min_len: int = 4) -> DataFrame:
-    """Occurrences of each long word per (year, product)."""
+def count_words(dated: DataFrame, tokenizer: str = "spaced", min_len: int = 4,
+                tasks: int | None = None) -> DataFrame:
+    """Occurrences of each long word per (year, product), counted in ``tasks`` tasks if given."""
     words = dated.select(*KEYS, F.explode(long_words(tokenize("text", tokenizer), min_len))
                          .alias("word"))
+    if tasks:
+        words = words.repartition(tasks, *KEYS, "word")
     return words.groupBy(*KEYS, "word").agg(F.count(F.lit(1)).alias("word_count"))
 
 
@@ -82,9 +85,15 @@ def top_words(word_counts: DataFrame, n_words: int = 5) -> DataFrame:
 
 
 def product_year_word_counts(reviews: DataFrame, tokenizer: str = "spaced",
-                             min_len: int = 4) -> DataFrame:
-    """Word counts for every product and year."""
-    return count_words(dated_reviews(reviews), tokenizer, min_len)
+                             min_len: int = 4, reviews_per_task: int = 1 << 15) -> DataFrame:
+    """Word counts for every product and year.
+
+    Nearly every review brings new (year, product, word) keys, so counting before the
+    shuffle saves little and holds a whole input split's keys in memory. Words are dealt
+    out first instead, to more tasks when there are more reviews.
+    """
+    tasks = -(-reviews.count() // reviews_per_task)
+    return count_words(dated_reviews(reviews), tokenizer, min_len, tasks)
 
 
 def top_words_per_product_year(reviews: DataFrame, n_words: int = 5,

@@ -104,3 +104,11 @@ def test_nested_equals_flat_result(spark, sf001):
             nested.add((r.year, r.product_id, k, w.word, w.word_count, r.product_rank,
                         r.review_count))
     assert nested == flat
+
+
+def test_word_counts_take_more_tasks_for_more_reviews(spark, rows=120):
+    reviews = spark.range(rows).select(F.col("id").alias("review_id"), F.lit("P").alias("product_id"),
+                                       F.lit(1325376000).alias("unix_time"), F.lit("good good tea, word").alias("text"))
+    counts = products.product_year_word_counts(reviews, reviews_per_task=10)
+    assert f", {rows // 10}), REPARTITION_BY_NUM" in plan_text(counts)
+    assert {tuple(r) for r in counts.collect()} == {(2012, "P", "good", 2 * rows), (2012, "P", "word", rows)}
