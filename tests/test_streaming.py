@@ -173,3 +173,27 @@ def test_a_changed_review_text_is_retracted(spark):
     got = {(r.product_id, r.review_count, r.word, r.word_count)
            for r in feed.read_top_product_words(spark, out).collect()}
     assert got == {("P2", 2, "gamma", 1), ("P2", 2, "omega", 1)}
+
+
+@pytest.mark.parametrize("start", [feed.start_top_product_words, feed.start_user_appreciation])
+def test_current_versions_need_no_python_call_per_review(spark, feed_files, tmp_path, start):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    deliver(str(landing), feed_files[2], 1)
+    q = start(feed.feed_stream(spark, str(landing)), str(tmp_path / "out"), str(tmp_path / "progress"))
+    q.awaitTermination()
+    assert q.exception() is None and "Pandas" not in q._jsq.explainInternal(False)
+
+
+def test_version_changes_replace_only_what_differs(spark, tmp_path):
+    def changes(batch_id, *rows):
+        batch = spark.createDataFrame([(i, datetime.datetime(2013, 1, day), v) for i, day, v in rows],
+                                      "review_id long, arrived_at timestamp, v string")
+        return sorted(map(tuple, feed._version_changes(batch, str(tmp_path / "versions"), batch_id).collect()))
+
+    assert changes(0, (1, 2, "a"), (1, 1, "z"), (2, 2, "b"), (None, 2, "n")) == [("a", 1), ("b", 1), ("n", 1)]
+    # An older version, one of the same time and an unchanged one replace nothing.
+    assert changes(1, (1, 1, "y"), (2, 2, "c"), (None, 3, "n")) == []
+    for _ in range(2):  # a batch that runs again gives the same changes
+        assert changes(2, (1, 3, "d"), (2, 3, "e"), (3, 3, "f")) == [
+            ("a", -1), ("b", -1), ("d", 1), ("e", 1), ("f", 1)]
