@@ -77,3 +77,19 @@ def test_a_small_delivery_is_read_once_and_appended_as_one_file(spark, folder, t
     delivered = spark.createDataFrame(lines, "file_name string, line_no long, line string").localCheckpoint()
     plan = plan_text(files.delivered.assign_records(delivered)).split("Initial Plan")[0]
     assert len(re.findall(r"^[^(]*Scan ExistingRDD", plan, re.M)) == 2
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, 50])
+def test_records_join_inside_their_block_and_across_blocks(spark, folder, block_lines):
+    _, lines = folder
+    delivered = spark.createDataFrame(lines, "file_name string, line_no long, line string").localCheckpoint()
+    found = {(r.file_name, r.line_no): [r[c] for c in REVIEW_COLUMNS]
+             for r in files.delivered.record_fields(delivered, block_lines).collect()}
+    assert found == {(f, n): (own + [None] * 10)[:10] for f, n, _, own in parse(lines)}
+    plan = plan_text(files.delivered.records(delivered, block_lines))
+    assert re.search(r"Keys \[3\]: \[file_name#\d+, block#\d+L, record_line#\d+L\]", plan)
+
+
+def test_lines_are_numbered_without_a_shuffle_of_their_text(spark, folder):
+    plan = plan_text(files.read_delivered_lines(spark, folder[0]))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
