@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastebud.llm.filters import bit_filter, passes
@@ -87,13 +87,19 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["anchor", "n"])
 
 
+def _one_place() -> Column:
+    """A key of one segment, which its copies elsewhere don't share."""
+    return F.col("content").bitwiseXOR(F.col("doc")).bitwiseXOR(F.shiftleft("start", 13))
+
+
 def _filed(bits: np.ndarray, with_bytes: bool):
-    """Segments whose anchor (or, to fetch their bytes, content) is in ``bits``."""
+    """Segments whose anchor (or, to fetch their bytes, :func:`_one_place`) is in ``bits``."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for anchor, content, text, start, size, run, begin in _segments(batch.column("text")):
-                hit = np.flatnonzero(passes(bits, content if with_bytes else anchor))
+                place = content ^ ids[text] ^ (start << 13)
+                hit = np.flatnonzero(passes(bits, place if with_bytes else anchor))
                 columns = [pa.array(anchor[hit]), pa.array(content[hit]), pa.array(ids[text[hit]], pa.int64()),
                            pa.array(start[hit]), pa.array(size[hit].astype(np.int32))]
                 names = ["anchor", "content", "doc", "start", "size"]
@@ -221,7 +227,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     firsts = keep(contents.join(several, "anchor").select("anchor", "content", "first.doc", "first.start"))
     release(firsts)
-    fetched = texts.mapInArrow(_filed(bit_filter(firsts.select("content")), True), _SEGMENT + ", bytes binary")
+    fetched = texts.mapInArrow(_filed(bit_filter(firsts.select(_one_place().alias("place"))), True), _SEGMENT + ", bytes binary")
     partly = (fetched.join(firsts, ["anchor", "content", "doc", "start"])
               .select("anchor", "doc", "start", "bytes")
               .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "anchor")

@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tastebud.llm import (decontamination, language_model, line_dedup, mixing, ngram_join,
+from tastebud.llm import (decontamination, filters, language_model, line_dedup, mixing, ngram_join,
                           quality_rules, substring_dedup)
 from tastebud.llm.suffixes import suffix_array
 from tests.llm.rows import LONG_LINE, SCHEMA, documents, words
@@ -223,3 +225,17 @@ def test_mixture_meets_its_budgets(docs, empty):
         assert budget - 1e-6 <= taken[leaf] <= budget + max(size.values())
     assert len({(r["doc_id"], r["epoch"]) for r in rows}) == len(rows)
     assert mixing.mix(empty, levels=("lang",)).count() == 0
+
+
+def test_only_one_copy_of_a_segment_is_fetched():
+    # Made-up text, the same in every document.
+    text = "".join(chr(97 + i * i % 23) for i in range(400))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": [text] * 50})
+    every = np.full(1 << (filters.BITS - 6), ~np.uint64(0))
+    segments = pa.Table.from_batches(substring_dedup._filed(every, False)([batch])).to_pandas()
+    wanted = segments[segments.doc == 7]
+    bits = np.zeros_like(every)
+    places = (wanted.content ^ wanted.doc ^ (wanted.start.to_numpy() << 13)).to_numpy() & ((1 << filters.BITS) - 1)
+    np.bitwise_or.at(bits, places >> 6, np.uint64(1) << (places & 63).astype(np.uint64))
+    fetched = pa.Table.from_batches(substring_dedup._filed(bits, True)([batch])).to_pandas()
+    assert set(fetched.doc) == {7} and len(fetched) == len(wanted)
