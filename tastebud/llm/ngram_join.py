@@ -177,37 +177,51 @@ def _similar(percent: int):
     return similar
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
-                    percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document with an id.
+def _indexed(texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the rounds of comparisons need, without the prefixes that it is made from.
 
-    Two documents link when their sets of distinct ``size``-word shingles overlap
-    by ``percent`` of their union or more; ``component_id`` is the smallest id
-    reachable by links. A text with fewer words is one shingle. Null texts and
-    texts without words have none and link with nothing. Rows without an id are
-    left out; rows that share an id are one document.
+    (doc_id, n, node) of every document; (node, n, leader, sketch) of every node; and
+    (token, leader, n, at) of every prefix shingle that several groups share.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     ranks = frequency_ranks(texts, size)
-    rows = keep(texts.mapInArrow(
+    sets = keep(texts.mapInArrow(
         _prefixes(size, percent, ranks),
         "doc_id long, n long, whole binary, start binary, prefix array<long>, sketch array<long>"))
-    filled = rows.where("n > 0")
+    filled = sets.where("n > 0")
     nodes = filled.groupBy("n", "whole").agg(F.min("doc_id").alias("node"),
                                            *(F.first(c).alias(c) for c in ("start", "sketch")))
     groups = nodes.groupBy("n", "start").agg(F.min("node").alias("leader"))
     members = keep(nodes.join(groups, ["n", "start"]).select("node", "n", "leader", "sketch"))
     leaders = members.where("node = leader").select("leader", "n")
+    rows = keep(sets.select("doc_id", "n", "whole")
+                .join(nodes.select("n", "whole", "node"), ["n", "whole"], "left").select("doc_id", "n", "node"))
+    release(rows)
 
     def common(tokens: DataFrame) -> DataFrame:
         return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1").select("token")
 
     # Most shingles occur once; a filter drops them before their rows are shuffled.
     seen = bit_filter(common(filled.select(F.explode("prefix").alias("token"))))
+    release(rows)
     tokens = (filled.select("doc_id", "n", "prefix")
               .mapInArrow(_shared_tokens(seen), "leader long, n long, at int, token long")
               .join(leaders, ["leader", "n"]))
-    entries = keep(tokens.join(common(tokens), "token"))
+    return rows, members, keep(tokens.join(common(tokens), "token"))
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
+                    percent: int = MIN_PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document with an id.
+
+    Two documents link when their sets of distinct ``size``-word shingles overlap
+    by ``percent`` of their union or more; ``component_id`` is the smallest id
+    reachable by links. A text with fewer words is one shingle. Null texts and
+    texts without words have none and link with nothing. Rows without an id are
+    left out; rows that share an id are one document.
+    """
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    rows, members, entries = _indexed(texts, size, percent)
+    release(entries)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar. Only their documents' texts are read again."""
@@ -218,6 +232,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
                              F.lit(0), lambda total, n: total + n)
         both = F.col("size_a") + F.col("size_b")
         pairs = keep(pairs.where((100 + percent) * (both - differ) >= 2 * percent * both).select("a", "b"))
+        release(pairs)
         wanted = bit_filter(pairs.select("a").union(pairs.select("b")))
         sets = texts.mapInArrow(_token_sets(size, wanted), "node long, tokens binary")
         sides = [sets.select(F.col("node").alias(s), F.col("tokens").alias(f"tokens_{s}")) for s in "ab"]
@@ -274,9 +289,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS,
     links.append(verified(rest[0].union(rest[1]).distinct()))
 
     # A document belongs to its node's component.
-    linked = components(links).select("node", "component")
-    by_node = nodes.select("n", "whole", "node").join(linked, "node")
-    labelled = rows.select("doc_id", "n", "whole").join(by_node, ["n", "whole"], "left")
+    labelled = rows.join(components(links).select("node", "component"), "node", "left")
     return (labelled.groupBy("doc_id")
             .agg(F.max("n").alias("n_shingles"), F.coalesce(F.min("component"), F.first("doc_id")).alias("component_id")))
 
