Compare users where they meet and sets only with partners

Symptom: maximal_affinity_groups shuffles five times as much as its review table holds, nearly all of it for users who turn out to share a single product, and for every liker of any product of a shared set.
Evidence: On ten times the sf0.1 reviews (280,000 rows) it wrote 256 MB of shuffle data and read 275 MB, at 909 task seconds a GB. 695,000 pairs of users were looked up product by product, and 5,632 of them shared three products.
Fix: A key at which users meet now carries their more popular likes (at most 64), so pairs without enough in common end there. A shared set is compared with the partners of one user who likes all of it, instead of with all likers of its products.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1058 -> 457 s, shuffle 4.28 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 304 -> 185 MB; at 6 GB of input CPU 3984 -> 944 s, shuffle 27.46 -> 3.61 GB, spill 6.31 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 158 -> 12 s, peak JVM execution memory of a task 671 -> 406 MB.

@@ -16,7 +16,9 @@ Ganti and Kaushik, ICDE 2006; Wang, Li and Feng, SIGMOD 2012):
 3. if that rarest product has few likers, it is the key. Otherwise all their
    common products are crowded, and the two rarest of them together are the key.
    So no two users meet because of a single popular product;
-4. verify candidates by looking up the likes of the user with fewer of them.
+4. where two users meet, compare what they like beyond the key, and go on only with
+   those who share enough of it;
+5. verify candidates by looking up the likes of the user with fewer of them.
 
 Sets of products that two or more users like grow from pairs of products. A
 user with very many likes would give a row for any two of them, nearly all
@@ -83,47 +85,53 @@ def prune_likes(liked: DataFrame, min_common: int = 3, min_likers: int = 2,
     return liked
 
 
-def candidate_pairs(liked: DataFrame, min_common: int = 3, crowded: int = 64) -> DataFrame:
+def candidate_pairs(liked: DataFrame, min_common: int = 3, crowded: int = 64, compared: int = 64) -> DataFrame:
     """(fewer, more): user pairs that meet at a key, a superset of those sharing
     ``min_common`` products. ``fewer`` is the user with fewer likes (ties by id).
 
     ``liked`` comes from :func:`prune_likes`. A product with up to ``crowded`` likers
-    is a key of its own; more popular ones count only two at a time. The result,
-    once verified, doesn't depend on ``crowded``.
+    is a key of its own; more popular ones count only two at a time. Most users who
+    meet share nothing but the key. So a key comes with the user's more popular likes,
+    if these are fewer than ``compared``, and two such lists must have the missing
+    products in common. The result, once verified, depends on neither number.
     """
     # A common product with min_common - 1 more popular ones is not among a user's last.
-    ranked = liked.withColumn("from_last", F.row_number().over(
-        Window.partitionBy("user_id").orderBy(F.desc("popularity"), F.desc("product_id"))))
+    last_first = Window.partitionBy("user_id").orderBy(F.desc("popularity"), F.desc("product_id"))
+    ranked = liked.withColumn("from_last", F.row_number().over(last_first)).withColumn("later", F.when(
+        F.col("from_last") <= compared, F.collect_list("product_id").over(last_first.rowsBetween(-compared, -1))))
     single = F.col("from_last") >= min_common
     alone = (F.col("popularity") <= crowded) if min_common > 1 else F.lit(True)
-    keys = ranked.where(single & alone).select("user_id", "n_likes", F.array("product_id").alias("key"))
+    keys = ranked.where(single & alone).select("user_id", "n_likes", F.array("product_id").alias("key"), "later")
     if min_common > 1:
         busy = ranked.where((F.col("popularity") > crowded) & (F.col("from_last") >= min_common - 1))
-        second = busy.select("user_id", F.col("product_id").alias("second"))
-        keys = keys.unionByName(busy.join(second, "user_id").where("product_id < second").select(
-            "user_id", "n_likes", F.array("product_id", "second").alias("key")))
+        second = busy.select("user_id", F.col("product_id").alias("second"), F.col("from_last").alias("place"), "later")
+        keys = keys.unionByName(busy.drop("later").join(second, "user_id").where("from_last > place").select(
+            "user_id", "n_likes", F.array("product_id", "second").alias("key"), "later"))
     user = F.struct("n_likes", "user_id")
-    a, b = (keys.select("key", user.alias(side)) for side in ("fewer", "more"))
+    a, b = (keys.select("key", user.alias(side), F.col("later").alias(f"{side}_later")) for side in ("fewer", "more"))
+    common = F.array_size(F.array_intersect("fewer_later", "more_later"))  # null if a list is missing
     return (a.join(b, "key").where("fewer < more")
+             .where(F.coalesce(common >= min_common - F.size("key"), F.lit(True)))
              .select(F.col("fewer.user_id").alias("fewer"), F.col("more.user_id").alias("more")).distinct())
 
 
 def shared_products(pairs: DataFrame, liked: DataFrame, min_common: int = 3) -> DataFrame:
     """For candidate pairs, the sorted list of products both like, kept when it
-    holds at least ``min_common`` products; ``user_a`` is the smaller id."""
+    holds at least ``min_common`` products; ``user_a`` is the smaller id and ``fewer``
+    the user with fewer likes."""
     short = liked.select(F.col("user_id").alias("fewer"), "product_id")
     long = liked.select(F.col("user_id").alias("more"), "product_id")
     return (pairs.join(short, "fewer").join(long, ["more", "product_id"])
-                 .groupBy(F.least("fewer", "more").alias("user_a"), F.greatest("fewer", "more").alias("user_b"))
-                 .agg(F.array_sort(F.collect_list("product_id")).alias("products"))
-                 .withColumn("n_products", F.size("products").cast("int"))
+                 .groupBy("fewer", "more").agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+                 .select(F.least("fewer", "more").alias("user_a"), F.greatest("fewer", "more").alias("user_b"),
+                         "products", F.size("products").cast("int").alias("n_products"), "fewer")
                  .where(F.col("n_products") >= min_common))
 
 
 def affine_pairs(liked: DataFrame, min_common: int = 3) -> DataFrame:
     """Every user pair sharing at least ``min_common`` liked products."""
     pruned = prune_likes(liked, min_common)
-    return shared_products(candidate_pairs(pruned, min_common), pruned, min_common)
+    return shared_products(candidate_pairs(pruned, min_common), pruned, min_common).drop("fewer")
 
 
 def _with_two_users(sets: DataFrame, keys: list[str]) -> DataFrame:
@@ -193,40 +201,49 @@ def group_users(sets: DataFrame, min_users: int = 2) -> DataFrame:
                 .where(F.col("n_users") >= min_users))
 
 
-def set_likers(sets: DataFrame, liked: DataFrame) -> DataFrame:
-    """(products, user_id, common): for each product set, every user liking at
-    least one of its products, with the sorted products of the set they like."""
-    items = sets.select("products", F.explode("products").alias("product_id"))
-    return (items.join(liked, "product_id")
-                 .groupBy("products", "user_id")
-                 .agg(F.array_sort(F.collect_list("product_id")).alias("common")))
+def set_likers(sets: DataFrame, partners: DataFrame, min_size: int = 3) -> DataFrame:
+    """(products, liker, user_id, common): for each product set, every user liking at
+    least ``min_size`` of its products, with the sorted products of the set they like.
+
+    ``liker`` is a user who likes the whole set. Whoever likes ``min_size`` of its products
+    shares these with the liker, so only the liker's ``partners`` (liker, user_id, shared)
+    are compared with the set, not all the users who like one of its products.
+    """
+    own = sets.select("products", "liker", F.col("liker").alias("user_id"), F.col("products").alias("common"))
+    others = sets.join(partners, "liker").select(
+        "products", "liker", "user_id", F.array_intersect("products", "shared").alias("common"))
+    return own.unionByName(others.where(F.size("common") >= min_size))
 
 
-def closed_sets(pairs: DataFrame, liked: DataFrame, min_size: int = 3) -> DataFrame:
+def closed_sets(pairs: DataFrame, min_size: int = 3) -> DataFrame:
     """Every product set of ``min_size`` or more that is exactly what its
     likers (two or more) all like: the maximal shared sets, with their users.
 
-    Such sets are intersections of the liked sets of two or more users. The
-    pairs' shared lists are the intersections of two users; every further one
-    is an intersection X ∩ L(w) of a known set X with the likes of a user w who
-    likes some but not all of X. Each round finds, for the sets new in the last
-    round, the users sharing at least ``min_size`` of their products, and keeps
-    the intersections not seen before; rounds stop when none is new. Each
+    ``pairs`` comes from :func:`shared_products`. Such sets are intersections of the
+    liked sets of two or more users. The pairs' shared lists are the intersections of
+    two users; every further one is an intersection X ∩ L(w) of a known set X with the
+    likes of a user w who likes some but not all of X. Each round finds, for the sets
+    new in the last round, the users sharing at least ``min_size`` of their products,
+    and keeps the intersections not seen before; rounds stop when none is new. Each
     round's sets are checkpointed to the shared folder.
     """
-    known = materialize(pairs.select("products").distinct())
+    pairs = materialize(pairs.select("user_a", "user_b", "products", "fewer"))
+    known = materialize(pairs.groupBy("products").agg(F.min("fewer").alias("liker")))
+    partners = pairs.select(F.col("products").alias("shared"), F.inline(F.array(*(
+        F.struct(F.col(a).alias("liker"), F.col(b).alias("user_id"))
+        for a, b in (("user_a", "user_b"), ("user_b", "user_a"))))))
+    partners = materialize(partners.join(known, "liker", "left_semi"))
     frontier = known
     while True:
-        hits = set_likers(frontier, liked)
-        grown = (hits.where((F.size("common") >= min_size)
-                            & (F.size("common") < F.size("products")))
-                 .select(F.col("common").alias("products")).distinct())
+        hits = set_likers(frontier, partners, min_size)
+        grown = (hits.where(F.size("common") < F.size("products"))
+                 .groupBy(F.col("common").alias("products")).agg(F.min("liker").alias("liker")))
         fresh = materialize(grown.join(known, "products", "left_anti"))
         if fresh.limit(1).count() == 0:
             break
         known = materialize(known.unionByName(fresh))
         frontier = fresh
-    members = (set_likers(known, liked)
+    members = (set_likers(known, partners, min_size)
                .where(F.size("common") == F.size("products")).select("products", "user_id"))
     return (group_users(members)
             .select("products", F.size("products").cast("int").alias("n_products"),

@@ -81,7 +81,7 @@ def maximal_affinity_groups(reviews: DataFrame, min_score: int = 4,
     """
     pruned = prune_likes(likes(reviews, min_score), min_size)
     pairs = shared_products(candidate_pairs(pruned, min_size), pruned, min_size)
-    return closed_sets(pairs, pruned, min_size).select("products", "users", "n_products",
+    return closed_sets(pairs, min_size).select("products", "users", "n_products",
                                                         "n_users")
 
 

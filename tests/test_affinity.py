@@ -241,3 +241,32 @@ def test_also_liked_lists_skip_only_hopeless_pairs(spark):
         want |= {(p, rank, q, n) for rank, (_, q, n) in enumerate(sorted(alike)[:4], 1)}
     got = affinity.also_liked_products(liked(spark, rows), n=4)
     assert {(r.product_id, r.also_rank, r.also_product_id, r.common_users) for r in got.collect()} == want
+
+
+def odd_reviews(seed):
+    """Random reviews, with repeated ones, low scores, and nulls in every column."""
+    draw = random.Random(seed)
+    rows = [(f"u{draw.randrange(50):02d}", f"p{min(draw.randrange(30), draw.randrange(30)):02d}", draw.choice([2, 4, 5, 5]))
+            for _ in range(700)]
+    return rows + rows[:50] + [(None, p, s) for _, p, s in rows[:20]] + [(u, None, s) for u, _, s in rows[:20]] + [
+        (u, p, None) for u, p, _ in rows[20:40]]
+
+
+@pytest.mark.parametrize("compared", [1, 3, 64])
+def test_users_who_meet_go_on_only_with_enough_in_common(spark, compared):
+    rows = odd_reviews(1)
+    likes = brute_force(rows)
+    want = {frozenset(p) for p in itertools.combinations(likes, 2) if len(likes[p[0]] & likes[p[1]]) >= 3}
+    pruned = prune_likes(likes_of(liked(spark, rows)))
+    found = {frozenset(r) for r in candidate_pairs(pruned, compared=compared).collect()}
+    assert found >= want
+    assert found == want or compared < 64
+
+
+def test_maximal_sets_of_odd_reviews(spark):
+    rows = odd_reviews(2)
+    likes = brute_force(rows)
+    want = {(s, us) for s, us in all_shared_sets(likes).items() if len(s) == len(set.intersection(*(likes[u] for u in us)))}
+    got = affinity.maximal_affinity_groups(liked(spark, rows)).collect()
+    assert len(got) == len(want) and {(tuple(r.products), tuple(r.users)) for r in got} == want
+    assert affinity.maximal_affinity_groups(liked(spark, rows[:2])).count() == 0
