Look up one absent user per product pair and grow sets from rare products

Symptom: affinity_groups_unfiltered shuffles several times its review table, mostly questions whether a product's busiest user also likes a second product, nearly all answered no.
Evidence: On ten times the sf0.1 reviews (280,000 rows) it wrote 273 MB of shuffle data and read 429 MB, at 901 task seconds a GB. 2.6 million such questions were shuffled twice and found 28,000 likes.
Fix: Of two products' busiest users only the lesser can like both without sitting out for both, so only that one is looked up, and duplicates are removed after the lookup. Sets now grow from their rarest product, so a popular one no longer brings unrelated products together. Groups are stored before they are numbered, because sorting reads its input twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 706 s, shuffle 3.58 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 455 -> 455 MB; at 6 GB of input CPU 3788 -> 2510 s, shuffle 21.46 -> 13.76 GB, spill 4.23 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 1107 -> 805 MB; with hot keys, at 1 GB of input CPU 726 -> 594 s, shuffle 2.62 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 455 -> 455 MB.

@@ -140,28 +140,30 @@ def _with_two_users(sets: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def shared_pairs(liked: DataFrame, worth: str = "true") -> DataFrame:
-    """(first, second, user_id): every two products, first < second, that two or more
-    users like, with all these users. ``liked`` comes from :func:`prune_likes`.
+    """(first, second, user_id): every two products that two or more users like, with all
+    these users. ``first`` has fewer likers (ties by id). ``liked`` comes from :func:`prune_likes`.
 
     ``worth`` leaves pairs out before their users are drawn up. It is a condition on the
     columns of ``liked`` that describe a product, with ``_first`` or ``_second`` added.
     """
     about = [c for c in liked.columns if c not in ("user_id", "product_id", "n_likes")]
-    busiest = liked.groupBy("product_id").agg(F.max(F.struct("n_likes", "user_id"))["user_id"].alias("busiest"))
-    others = liked.join(busiest, "product_id").where("user_id <> busiest")
+    busiest = liked.groupBy("product_id").agg(F.max(F.struct("n_likes", "user_id")).alias("busiest"))
+    others = liked.join(busiest, "product_id").where("user_id <> busiest.user_id")
     first, second = (others.select("user_id", F.col("product_id").alias(c),
                                    *(F.col(a).alias(f"{a}_{c}") for a in ["busiest", *about]))
                      for c in ("first", "second"))
-    drawn = materialize(first.join(second, "user_id").where("first < second").where(worth)
-                        .select("first", "second", "user_id", "busiest_first", "busiest_second"))
-    # Who sat out for one of the products may like the other one too.
-    asked = drawn.select(
-        "first", "second", F.inline(F.array(
-            F.struct(F.col("busiest_first").alias("user_id"), F.col("second").alias("product_id")),
-            F.struct(F.col("busiest_second").alias("user_id"), F.col("first").alias("product_id")))),
-        (F.col("busiest_first") == F.col("busiest_second")).alias("same"))
-    asked = asked.where("product_id = second or not same").distinct()
-    sat_out = asked.join(liked, ["user_id", "product_id"], "left_semi").select("first", "second", "user_id")
+    rarer_first = "popularity_first < popularity_second or popularity_first = popularity_second and first < second"
+    # Who sat out for one of the products may like the other one too. Of both products'
+    # busiest likers only the lesser can: the greater would have sat out for both.
+    drawn = materialize(first.join(second, "user_id").where(rarer_first).where(worth).select(
+        "first", "second", "user_id", F.least("busiest_first", "busiest_second")["user_id"].alias("absent"),
+        F.expr("busiest_first > busiest_second").alias("likes_second")))
+    asked = drawn.select(F.col("absent").alias("user_id"), "likes_second",
+                         F.expr("if(likes_second, first, second)").alias("product_id"),
+                         F.expr("if(likes_second, second, first)").alias("liked"))
+    sat_out = materialize(asked.join(liked, ["user_id", "product_id"], "left_semi").select(
+        F.expr("if(likes_second, product_id, liked)").alias("first"),
+        F.expr("if(likes_second, liked, product_id)").alias("second"), "user_id").distinct())
     return _with_two_users(drawn.select("first", "second", "user_id").union(sat_out), ["first", "second"])
 
 
@@ -171,26 +173,27 @@ def shared_sets(liked: DataFrame, min_size: int = 3, max_size: int | None = None
     single liker: :func:`group_users` drops them when it gathers a set's users.
 
     Sets grow by one product at a time: a set of k that two users like is extended,
-    per user, by a product that forms a shared pair with its last one. A set that
+    per user, by a product that forms a shared pair with its rarest one. That one stands
+    first, the others follow by id, so every set comes up once per user. A set that
     only one user likes is dropped at once, so no pair of users is ever formed and
     no user's list is too long. Without ``max_size`` the result holds every subset
     of a shared list and grows as fast as their number.
     """
     pairs = materialize(shared_pairs(prune_likes(liked, min_size)))
-    sets = pairs.select("user_id", F.array("first", "second").alias("products"), F.col("second").alias("first"))
-    found, size = sets.select("products", "user_id").where(F.lit(min_size <= 2)), 2
+    sets = pairs.select("user_id", F.array("first", "second").alias("products"))
+    found, size = sets.where(F.lit(min_size <= 2)), 2
     while max_size is None or size < max_size:
-        sets = sets.join(pairs, ["user_id", "first"]).select(
-            "user_id", F.concat("products", F.array("second")).alias("products"),
-            F.col("second").alias("first"))
+        sets = (sets.withColumn("first", F.element_at("products", 1)).join(pairs, ["user_id", "first"])
+                .where(F.col("second") > F.element_at("products", -1))
+                .select("user_id", F.concat("products", F.array("second")).alias("products")))
         size += 1
         if size != max_size:  # the next size starts from these
             sets = materialize(_with_two_users(sets, ["products"]))
             if sets.isEmpty():
                 break
         if size >= min_size:
-            found = found.union(sets.select("products", "user_id"))
-    return found
+            found = found.unionByName(sets)
+    return found.select(F.array_sort("products").alias("products"), "user_id")
 
 
 def group_users(sets: DataFrame, min_users: int = 2) -> DataFrame:

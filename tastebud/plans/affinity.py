@@ -45,7 +45,8 @@ def affinity_pairs(reviews: DataFrame, min_score: int | None = 4,
 
 def _ordered_groups(groups: DataFrame) -> DataFrame:
     order = [F.col("users").getItem(0).asc(), F.col("products").asc()]
-    return with_position(groups, order).select("position", "products", "users", "n_users")
+    # Sorting reads its input twice: once to find the ranges, once to sort.
+    return with_position(materialize(groups), order).select("position", "products", "users", "n_users")
 
 
 def affinity_groups(reviews: DataFrame, min_score: int | None = 4) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from tastebud.operators.affinity import candidate_pairs, prune_likes, shared_pairs, shared_products
+from tastebud.operators.affinity import candidate_pairs, prune_likes, shared_pairs, shared_products, shared_sets
 from tastebud.operators.affinity import likes as likes_of
 from tastebud.plans import affinity
 from tastebud.schema import REVIEW_SCHEMA
@@ -270,3 +270,29 @@ def test_maximal_sets_of_odd_reviews(spark):
     got = affinity.maximal_affinity_groups(liked(spark, rows)).collect()
     assert len(got) == len(want) and {(tuple(r.products), tuple(r.users)) for r in got} == want
     assert affinity.maximal_affinity_groups(liked(spark, rows[:2])).count() == 0
+
+
+def test_shared_pairs_of_odd_reviews_name_the_rarer_product_first(spark):
+    rows = odd_reviews(3)
+    pruned = prune_likes(likes_of(liked(spark, rows)))
+    likers = defaultdict(set)
+    for r in pruned.collect():
+        likers[r.product_id].add(r.user_id)
+    want = [(a, b, u) for a, b in itertools.permutations(likers, 2) if (len(likers[a]), a) < (len(likers[b]), b)
+            for u in likers[a] & likers[b] if len(likers[a] & likers[b]) > 1]
+    assert sorted(tuple(r) for r in shared_pairs(pruned).select("first", "second", "user_id").collect()) == sorted(want)
+
+
+def test_unfiltered_groups_of_odd_reviews(spark):
+    rows = odd_reviews(4)
+    links = brute_force([(u, p, 5) for u, p, _ in rows])
+    got = affinity.affinity_groups_unfiltered(liked(spark, rows)).collect()
+    want = sorted((us[0], s, us) for s, us in all_shared_sets(links).items() if len(s) == 3)
+    assert [(r.users[0], tuple(r.products), tuple(r.users)) for r in sorted(got, key=lambda r: r.position)] == want
+    assert sorted(r.position for r in got) == list(range(1, len(want) + 1))
+
+
+def test_a_popular_product_does_not_bring_unrelated_ones_together(spark):
+    # Every user shares each product with someone, but no two of them share "a..." and "z...".
+    rows = [(f"u{i:02d}", p, 5) for i in range(40) for p in (f"a{i // 2:02d}", "m", f"z{(i + 1) // 2:02d}")]
+    assert shared_sets(likes_of(liked(spark, rows)), 3, 3).count() == 0
