@@ -92,19 +92,17 @@ def affinity_group_changes(reviews: DataFrame, feed: DataFrame, min_score: int =
     Of a feed review only its current version counts. ``new_users`` did not like all three
     products before; ``formed`` tells whether fewer than two users did.
     """
-    old = likes(reviews, min_score)
-    fresh = materialize(likes(latest_versions(feed), min_score).join(old, ["user_id", "product_id"], "left_anti"))
-    sets = materialize(shared_sets(old.union(fresh), 3, 3))
+    old = materialize(likes(reviews, min_score))
+    current = latest_versions(feed.select("review_id", "arrived_at", "user_id", "product_id", "score"))
+    fresh = materialize(likes(current, min_score).join(old, ["user_id", "product_id"], "left_anti"))
+    groups = materialize(group_users(shared_sets(old.union(fresh), 3, 3)))
     # Who needed a like from the feed for one of the three products is new.
-    new = (sets.select("products", "user_id", F.explode("products").alias("product_id"))
+    new = (groups.select("products", F.explode("users").alias("user_id"))
+           .select("products", "user_id", F.explode("products").alias("product_id"))
            .join(fresh, ["user_id", "product_id"], "left_semi")
-           .select("products", "user_id", F.lit(True).alias("new")).distinct())
-    return (sets.join(new.select("products").distinct(), "products", "left_semi")
-            .join(new, ["products", "user_id"], "left").groupBy("products")
-            .agg(F.array_sort(F.collect_set("user_id")).alias("users"),
-                 F.array_sort(F.collect_set(F.when(F.col("new"), F.col("user_id")))).alias("new_users"))
-            .where(F.size("users") > 1)
-            .withColumn("formed", F.size("users") - F.size("new_users") < 2))
+           .groupBy("products").agg(F.array_sort(F.collect_set("user_id")).alias("new_users")))
+    return groups.join(new, "products").select(
+        "products", "users", "new_users", (F.size("users") - F.size("new_users") < 2).alias("formed"))
 
 
 def also_liked_products(reviews: DataFrame, n: int = 10, min_score: int = 4) -> DataFrame:

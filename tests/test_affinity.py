@@ -3,6 +3,7 @@ brute-force enumeration in plain Python."""
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import os
 import random
@@ -13,7 +14,7 @@ import pytest
 from tastebud.operators.affinity import candidate_pairs, prune_likes, shared_pairs, shared_products, shared_sets
 from tastebud.operators.affinity import likes as likes_of
 from tastebud.plans import affinity
-from tastebud.schema import REVIEW_SCHEMA
+from tastebud.schema import FEED_SCHEMA, REVIEW_SCHEMA
 from tastebud.sources.tables import read_reviews
 
 from tests.plans import plan_text
@@ -296,3 +297,21 @@ def test_a_popular_product_does_not_bring_unrelated_ones_together(spark):
     # Every user shares each product with someone, but no two of them share "a..." and "z...".
     rows = [(f"u{i:02d}", p, 5) for i in range(40) for p in (f"a{i // 2:02d}", "m", f"z{(i + 1) // 2:02d}")]
     assert shared_sets(likes_of(liked(spark, rows)), 3, 3).count() == 0
+
+
+def test_group_changes_of_odd_reviews_look_up_groups_not_single_likers(spark):
+    rows, extra = odd_reviews(5), odd_reviews(6)[::4]
+    # Of each feed review an earlier version, of another product, doesn't count.
+    feed = [(i, p, u, "n", 1, 1, s, 0, "s", "t", datetime.datetime(2024, 1, day)) for i, (u, p, s) in enumerate(extra)
+            for day, p in ((1, "p00"), (2, p))]
+    old, both = brute_force(rows), brute_force(rows + extra)
+    want = set()
+    for s, users in all_shared_sets(both).items():
+        new = tuple(u for u in users if not set(s) <= old.get(u, set()))
+        if len(s) == 3 and new:
+            want.add((s, users, new, len(users) - len(new) < 2))
+    changes = affinity.affinity_group_changes(liked(spark, rows), spark.createDataFrame(feed, FEED_SCHEMA))
+    # One join with the likes of the feed, and one to put the new users beside the groups.
+    assert plan_text(changes).split("\n\n\n")[0].count("Join") <= 2
+    got = changes.collect()
+    assert {(tuple(r.products), tuple(r.users), tuple(r.new_users), r.formed) for r in got} == want and len(got) == len(want)
